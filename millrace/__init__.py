@@ -11,3 +11,14 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship this package's functions inside task closures, so pandas UDFs and
+    # mapInPandas steps work on executors where the package is not installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:  # older cloudpickle: the package must be installed on executors
+    pass
