@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import table
-from millrace.operators import weblog
+from millrace.operators import combined, weblog
 from millrace.session import run_dir
 from millrace.sources.sinks import key_value_text, write_ordered_text, write_text
 from millrace.sources.text import scan_counts, scan_lines
@@ -202,3 +202,39 @@ def run_beacon_hits(spark: SparkSession, source, out: str) -> None:
     hits = weblog.parse_beacon_log(_lines(spark, source))
     (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "hour").parquet(out))
+
+
+# --- combined access logs ------------------------------------------------------
+
+def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "combined_lines").select("file_path", "line")
+
+
+def combined_hits(spark, data_dir):
+    """Combined log lines parsed into typed hits."""
+    return combined.parse_combined_log(_combined(spark, data_dir))
+
+
+def combined_page_views(spark, data_dir):
+    """Valid combined-log hits per requested page."""
+    return combined.page_views(_combined(spark, data_dir))
+
+
+def combined_hourly_views(spark, data_dir):
+    """Valid combined-log hits per clock hour."""
+    return combined.hourly_views(_combined(spark, data_dir))
+
+
+def combined_agent_views(spark, data_dir):
+    """Valid combined-log hits per user agent (first two agent tokens)."""
+    return combined.agent_views(_combined(spark, data_dir))
+
+
+def combined_distinct_ips(spark, data_dir):
+    """Distinct client addresses per page in combined logs."""
+    return combined.distinct_ips(_combined(spark, data_dir))
+
+
+def combined_referrer_domain_views(spark, data_dir):
+    """Valid combined-log hits per referring domain."""
+    return combined.referrer_domain_views(_combined(spark, data_dir))

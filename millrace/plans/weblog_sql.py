@@ -113,3 +113,32 @@ BEACON_FILE_LINE_COUNTS_SQL = (
     "SELECT file_path, any_value(day) AS day, any_value(hour) AS hour, count(*) AS lines, "
     "count(*) FILTER (WHERE line = '') AS empty, count(*) FILTER (WHERE valid) AS valid "
     f"FROM ({BEACON_HITS_SQL}) GROUP BY file_path")
+
+# Combined log lines: split on single spaces; a hit has 13 or more tokens and
+# an integer status (token 8).
+COMBINED_HITS_SQL = r"""
+WITH t AS (SELECT string_split(line, ' ') AS tok FROM combined_lines)
+SELECT tok[1] AS remote_addr, tok[2] AS remote_user,
+       try_strptime(substr(tok[4], 2), '%d/%b/%Y:%H:%M:%S') AS ts,
+       tok[7] AS page, TRY_CAST(tok[9] AS INTEGER) AS status,
+       CASE WHEN regexp_full_match(tok[10], '[+-]?[0-9]+') THEN TRY_CAST(tok[10] AS BIGINT) END AS body_bytes,
+       tok[11] AS referrer, tok[12] || ' ' || tok[13] AS agent,
+       TRY_CAST(tok[9] AS INTEGER) < 400 AS valid
+FROM t
+WHERE len(tok) >= 13 AND regexp_full_match(tok[9], '[+-]?[0-9]+') AND TRY_CAST(tok[9] AS INTEGER) IS NOT NULL
+"""
+
+_COMBINED_VALID = f"(SELECT * FROM ({COMBINED_HITS_SQL}) WHERE valid)"
+
+COMBINED_PAGE_VIEWS_SQL = f"SELECT page, count(*) AS n FROM {_COMBINED_VALID} GROUP BY page"
+
+COMBINED_HOURLY_VIEWS_SQL = (f"SELECT strftime(ts, '%Y%m%d%H') AS hour, count(*) AS n FROM {_COMBINED_VALID} "
+                             "WHERE ts IS NOT NULL GROUP BY 1")
+
+COMBINED_AGENT_VIEWS_SQL = f"SELECT agent, count(*) AS n FROM {_COMBINED_VALID} GROUP BY agent"
+
+COMBINED_DISTINCT_IPS_SQL = f"SELECT page, count(DISTINCT remote_addr) AS n FROM {_COMBINED_VALID} GROUP BY page"
+
+COMBINED_REFERRER_DOMAIN_VIEWS_SQL = (
+    f"SELECT {_DOMAIN} AS domain, count(*) AS n FROM (SELECT *, replace(replace(replace(referrer, '\"', ''), "
+    f"'http://', ''), 'https://', '') AS s FROM {_COMBINED_VALID}) GROUP BY 1")
