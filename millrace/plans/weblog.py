@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import table
+from millrace.functions.paths import access_day
 from millrace.operators import combined, weblog
 from millrace.session import run_dir
 from millrace.sources.sinks import key_value_text, write_ordered_text, write_text
@@ -238,3 +239,67 @@ def combined_distinct_ips(spark, data_dir):
 def combined_referrer_domain_views(spark, data_dir):
     """Valid combined-log hits per referring domain."""
     return combined.referrer_domain_views(_combined(spark, data_dir))
+
+
+# --- incremental ingest of hour folders --------------------------------------
+
+INGEST_COLUMNS = ["file_path", "line", "valid", "day", "hour"]
+
+
+def folder_of(path_col):
+    """The folder holding a file (the path without its last segment)."""
+    return F.regexp_replace(path_col, "/[^/]*$", "")
+
+
+def ingest_beacon_folders(spark: SparkSession, lines: DataFrame, table_path: str, folders: list[str],
+                          batch_id: int) -> None:
+    """Load whole hour folders into the hits table, replacing any earlier load of them.
+
+    The table is partitioned by path day and hour (one partition per hour
+    folder), written with dynamic partition overwrite, so a folder sent again
+    replaces its rows instead of adding to them.  The folders are then
+    recorded in ``<table>/_manifest`` with the batch id, which tells a
+    restarted run what is already loaded.
+    """
+    batch = lines.where(folder_of(F.col("file_path")).isin(folders))
+    hits = weblog.parse_beacon_log(batch).select(*INGEST_COLUMNS)
+    (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "hour").parquet(f"{table_path}/hits"))
+    (spark.createDataFrame([(f, batch_id) for f in folders], "folder string, batch int")
+          .write.mode("append").parquet(f"{table_path}/_manifest"))
+
+
+def loaded_folders(spark: SparkSession, table_path: str) -> set[str]:
+    """Folders recorded as loaded (empty for a new table)."""
+    try:
+        rows = spark.read.parquet(f"{table_path}/_manifest").select("folder").distinct().collect()
+    except Exception:
+        return set()
+    return {r["folder"] for r in rows}
+
+
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    return (spark.read.schema("file_path string, line string, valid boolean, day string, hour string")
+                 .parquet(f"{table_path}/hits").select(*INGEST_COLUMNS))
+
+
+def incremental_beacon_ingest(spark, data_dir):
+    """Load the beacon hour folders two path days per batch, then send the first batch again."""
+    lines = _beacon(spark, data_dir)
+    table_path = run_dir(spark, "incremental_beacon_ingest")
+    per_folder = (lines.select(folder_of(F.col("file_path")).alias("folder"),
+                               access_day(F.col("file_path")).alias("day")).distinct().collect())
+    days = sorted({r["day"] for r in per_folder})
+    batches = []
+    for i in range(0, len(days), 2):
+        chosen = set(days[i:i + 2])
+        batches.append(sorted(r["folder"] for r in per_folder if r["day"] in chosen))
+    if batches:
+        batches.append(batches[0])
+    done = loaded_folders(spark, table_path)
+    for k, folders in enumerate(batches):
+        resend = k == len(batches) - 1
+        todo = folders if resend else [f for f in folders if f not in done]
+        if todo:
+            ingest_beacon_folders(spark, lines, table_path, todo, k)
+    return read_ingested(spark, table_path)

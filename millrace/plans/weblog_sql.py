@@ -142,3 +142,11 @@ COMBINED_DISTINCT_IPS_SQL = f"SELECT page, count(DISTINCT remote_addr) AS n FROM
 COMBINED_REFERRER_DOMAIN_VIEWS_SQL = (
     f"SELECT {_DOMAIN} AS domain, count(*) AS n FROM (SELECT *, replace(replace(replace(referrer, '\"', ''), "
     f"'http://', ''), 'https://', '') AS s FROM {_COMBINED_VALID}) GROUP BY 1")
+
+INCREMENTAL_BEACON_INGEST_SQL = f"SELECT file_path, line, valid, day, hour FROM ({BEACON_HITS_SQL})"
+
+STREAMING_HOURLY_VIEWS_SQL = (f"SELECT date_trunc('hour', ts) AS window_start, count(*) AS n FROM {_VALID} "
+                              "WHERE ts IS NOT NULL GROUP BY 1")
+
+STREAMING_DAILY_DISTINCT_IPS_SQL = (f"SELECT strftime(ts, '%Y-%m-%d') AS day, count(DISTINCT remote_addr) AS n "
+                                    f"FROM {_VALID} WHERE ts IS NOT NULL GROUP BY 1")
