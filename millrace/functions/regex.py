@@ -73,9 +73,15 @@ def _skip_class(p: str, i: int) -> int:
     return -1
 
 
+def _unquote(pattern: str) -> str:
+    """Replace Java ``\\Q...\\E`` quoted sections by escaped text."""
+    return re.sub(r"\\Q(.*?)(?:\\E|$)", lambda m: re.escape(m.group(1)), pattern, flags=re.S)
+
+
 def _compiles(pattern: str) -> bool:
     # Java named groups (?<name>) and possessive quantifiers are accepted by
     # the third-party ``regex`` module; fall back to ``re`` without it.
+    pattern = _unquote(pattern)
     try:
         if _regex is not None:
             _regex.compile(pattern)

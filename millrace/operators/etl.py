@@ -247,7 +247,7 @@ def apply_parser(labelled: DataFrame, parser: LineParser) -> DataFrame:
     """Run a Python line parser in place of the rules, in Arrow batches.
 
     ``parser(line, log_name, file_day, file_hour)`` returns ``[mark, field,
-    ...]`` or None.  A None, an empty result or an exception drops that line
+    ...]`` (the mark and the output fields) or None.  A None, an empty result or an exception drops that line
     only.  The result has the same record columns as ``extract_records``.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -105,19 +106,17 @@ def chat_word_count(spark, data_dir):
 
 
 def marked_line_parser(line, log_name, file_day, file_hour):
-    """Example user parser: ``<mark> <a>,<b>|<c>...`` into ``[mark, a, b, c, ..., '']``.
+    """Example user parser: ``<mark> <a>,<b>|<c>...`` into ``[mark, a, b, c, ...]``.
 
-    The text after the mark is split on commas, pipes and tabs, a trailing
-    semicolon is dropped, and an empty last element stands for the never
-    output last group.  Lines without a mark give None.
+    The text after the mark is split on commas, pipes and tabs and a
+    trailing semicolon is dropped.  Lines without a mark give None.
     """
     text = line.strip(" \t\r\n")
     if not text.startswith("s_ln=") or " " not in text:
         return None
     mark, rest = text.split(" ", 1)
     rest = rest.rstrip(";")
-    import re
-    return [mark, *re.split(r"[,|\t]", rest), ""]
+    return [mark, *re.split(r"[,|\t]", rest)]
 
 
 def custom_parser_etl(spark, data_dir):
@@ -210,11 +209,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def daily_records_upsert(spark, data_dir):
-    """Merge each file hour's records into a daily table, hours arriving in reverse order."""
+def daily_records_upsert(spark, data_dir, hours_per_delivery: int = 6):
+    """Merge file hours' records into a daily table, deliveries arriving latest hour first.
+
+    Hours are grouped into deliveries of ``hours_per_delivery``; the merge
+    keeps the first stored copy of a key, so the final table does not depend
+    on the order or grouping of deliveries.
+    """
     records = etl.dedupe_hourly(_records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{run_dir(spark, 'daily_records_upsert')}/daily"
     hours = sorted((r["file_hour"] for r in records.select("file_hour").distinct().collect()), reverse=True)
-    for hour in hours:
-        upsert_daily(spark, path, records.where(F.col("file_hour") == F.lit(hour)))
+    try:
+        for i in range(0, len(hours), hours_per_delivery):
+            delivery = hours[i:i + hours_per_delivery]
+            upsert_daily(spark, path, records.where(F.col("file_hour").isin(delivery)))
+    finally:
+        records.unpersist()
     return read_daily(spark, path)
