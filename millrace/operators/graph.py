@@ -144,6 +144,15 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select(F.col("position").cast("int"), "id", "rank")
 
 
+RANKS_SCHEMA = "id bigint, rank double, wsum double"
+CHANGE_SCHEMA = RANKS_SCHEMA + ", change double"
+
+
+def read_ranks(spark: SparkSession, path: str, with_change: bool = False) -> DataFrame:
+    """Ranks written by a step, read with their known schema (no footer inference)."""
+    return spark.read.schema(CHANGE_SCHEMA if with_change else RANKS_SCHEMA).parquet(path)
+
+
 def run_steps(spark: SparkSession, graph: RankGraph, steps: int, state_dir: str,
               normalise_each: bool = True) -> DataFrame:
     """Apply ``steps`` rank steps from ranks of one, keeping every finished step.
@@ -156,12 +165,12 @@ def run_steps(spark: SparkSession, graph: RankGraph, steps: int, state_dir: str,
     """
     done = _finished_steps(spark, state_dir)
     start = max([s for s in done if s <= steps], default=0)
-    ranks = graph.initial() if start == 0 else spark.read.parquet(f"{state_dir}/step={start}")
+    ranks = graph.initial() if start == 0 else read_ranks(spark, f"{state_dir}/step={start}")
     st = graph.stats(ranks)
     for k in range(start + 1, steps + 1):
         path = f"{state_dir}/step={k}"
         st = graph.write_step(ranks, st, path, normalise=normalise_each)
-        ranks = spark.read.parquet(path)
+        ranks = read_ranks(spark, path)
     return ranks.select("id", "rank")
 
 
@@ -180,7 +189,7 @@ def run_until_stable(spark: SparkSession, graph: RankGraph, state_dir: str, tol:
     for k in range(1, max_steps + 1):
         path = f"{state_dir}/step={k}"
         st = graph.write_step(ranks, st, path, normalise=True, with_change=True)
-        ranks = spark.read.parquet(path).drop("change")
+        ranks = read_ranks(spark, path, with_change=True).drop("change")
         steps = k
         if st["change"] < tol:
             break
