@@ -150,9 +150,16 @@ def rejected_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("log_name", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def line_counts(records: DataFrame) -> DataFrame:
-    """Records per log name before any de-duplication."""
-    return records.groupBy("log_name").agg(F.count(F.lit(1)).alias("n"))
+def line_counts(records: DataFrame, exclude: str | None = None) -> DataFrame:
+    """Records per log name before any de-duplication.
+
+    With ``exclude``, records whose fields contain that text are not counted
+    (a log name whose records are all excluded keeps a count of 0).
+    """
+    if exclude is None:
+        return records.groupBy("log_name").agg(F.count(F.lit(1)).alias("n"))
+    hit = F.exists(F.col("fields"), lambda f: F.contains(f, F.lit(exclude)))
+    return records.groupBy("log_name").agg(F.count_if(~hit).alias("n"))
 
 
 def count_report(counts: DataFrame) -> DataFrame:

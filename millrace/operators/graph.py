@@ -51,10 +51,14 @@ def node_degrees(links: DataFrame) -> DataFrame:
 
 
 def dangling_pages(links: DataFrame) -> DataFrame:
-    """Ids linked to but never linking, with the number of links reaching them."""
-    sources = links.select(F.col("src").alias("dst")).distinct()
-    return (links.join(sources, "dst", "left_anti")
-                 .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links")))
+    """Ids linked to but never linking, with the number of links reaching them.
+
+    Links are counted per target first (hub targets collapse to one row
+    each before any shuffle), then targets that are also sources are removed.
+    """
+    in_counts = links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
+    sources = links.select(F.col("src").alias("id")).distinct()
+    return in_counts.join(sources, "id", "left_anti")
 
 
 class RankGraph:
@@ -131,11 +135,17 @@ class RankGraph:
         return new
 
 
-def normalise(ranks: DataFrame) -> DataFrame:
-    """Divide every rank by the total (one-row total broadcast to all rows)."""
+def normalise(ranks: DataFrame, scale: int | None = None) -> DataFrame:
+    """Divide every rank by the total (one-row total broadcast to all rows).
+
+    With ``scale`` the result is rounded half-even to that many decimals
+    (six gives the classic text output); by default it is not rounded.
+    """
     total = ranks.agg(F.sum("rank").alias("_total"))
-    return (ranks.crossJoin(F.broadcast(total))
-                 .select("id", F.try_divide(F.col("rank"), F.col("_total")).alias("rank")))
+    rank = F.try_divide(F.col("rank"), F.col("_total"))
+    if scale is not None:
+        rank = F.bround(rank, scale)
+    return ranks.crossJoin(F.broadcast(total)).select("id", rank.alias("rank"))
 
 
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from millrace.operators import weblog
 from millrace.plans import etl as etl_plans
 from millrace.plans import weblog as weblog_plans
-from millrace.sources.text import scan_lines
+from millrace.operators.sets import tagged_union
+from millrace.sources.text import scan_counts, scan_delimited, scan_dense_matrix, scan_lines
 from millrace.streaming import jobs
 
 # Invented beacon lines for two hour folders.
@@ -97,3 +98,30 @@ def test_stream_distinct_ips_and_hours(spark, tmp_out):
     assert got == {1: 3, 2: 1, 3: 1}
     batch = weblog.hourly_views(scan_lines(spark, f"{src}/logs")).select(F.col("n")).collect()
     assert sorted(r.n for r in batch) == [1, 1, 3]
+
+
+def test_dense_matrix_from_text(spark, tmp_out):
+    path = os.path.join(tmp_out, "m1.csv")
+    with open(path, "w") as f:
+        f.write("1,0,2\n-1\t3,1\n")
+    got = [(r.i, r.vals) for r in scan_dense_matrix(spark, path).orderBy("i").collect()]
+    assert got == [(1, [1, 0, 2]), (2, [-1, 3, 1])]
+
+
+def test_delimited_and_counts(spark, tmp_out):
+    lines = spark.createDataFrame([("a", "1,101,5.0"), ("a", "2\t102,x"), ("a", "3,103,2.5,,")],
+                                  "file_path string, line string")
+    got = scan_delimited(lines, [("user_id", "bigint"), ("item_id", "bigint"), ("pref", "double")]).collect()
+    assert [(r.user_id, r.ok) for r in got] == [(1, True), (2, False), (3, True)]
+    path = os.path.join(tmp_out, "counts")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0"), "w") as f:
+        f.write("chrome\t3\nbad line\nedge\tx\nie\t4\textra\nsafari\t-2\n")
+    assert sorted(tuple(r) for r in scan_counts(spark, path).collect()) == [("chrome", 3), ("safari", -2)]
+
+
+def test_tagged_union(spark):
+    a = spark.createDataFrame([(1,)], "x long")
+    b = spark.createDataFrame([(2, "q")], "x long, y string")
+    got = sorted(tuple(r) for r in tagged_union({"a": a, "b": b}).select("x", "y", "source").collect())
+    assert got == [(1, None, "a"), (2, "q", "b")]
