@@ -14,14 +14,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character up to U+0020: the control characters and the space.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
+
+
 def rtrim_spaces(c) -> Column:
     """Remove trailing space characters (U+0020 only)."""
-    return F.regexp_replace(_col(c), " +$", "")
+    return F.rtrim(_col(c))
 
 
 def trim_control(c) -> Column:
     """Trim every character up to U+0020 (controls and space) at both ends."""
-    return F.regexp_replace(_col(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.trim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def split_dropping_trailing(c, sep_regex: str, trailing_regex: str | None = None) -> Column:
@@ -35,6 +39,18 @@ def split_dropping_trailing(c, sep_regex: str, trailing_regex: str | None = None
     return F.split(F.regexp_replace(_col(c), trailing, ""), sep_regex)
 
 
+def with_once(df, name: str, expr: Column):
+    """Add column ``name`` computed exactly once per row.
+
+    Filters on a derived column are pushed below the projection that defines
+    it, with the expression copied into the filter, so an expensive value
+    (a split of a long line, a set of regex matches) would be computed
+    again for every reference.  Producing it through a one-element
+    ``explode`` makes it a generated column that later filters read instead.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def after_first(c, ch: str = "=") -> Column:
     """Text after the first ``ch``, or the whole text when it has none."""
     c = _col(c)

@@ -11,19 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import referrer_domain, to_int, to_long
+from millrace.functions.text import referrer_domain, to_int, to_long, with_once
 from millrace.functions.times import hour_key, parse_log_time
 
 
 def parse_combined_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Hits of combined log lines; lines that are not hits are left out."""
-    t = F.split(F.col(line_col), " ")
+    staged = with_once(lines, "_t", F.split(F.col(line_col), " "))
+    t = F.col("_t")
 
     def tok(i):
         return F.get(t, i)
 
     status = to_int(tok(8))
-    return (lines
+    return (staged
             .where((F.size(t) >= 13) & status.isNotNull())
             .select(tok(0).alias("remote_addr"),
                     tok(1).alias("remote_user"),

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from millrace.functions.paths import server_file_day, server_file_hour, server_log_name
 from millrace.functions.regex import count_groups
-from millrace.functions.text import trim_control, words
+from millrace.functions.text import trim_control, with_once, words
 
 # Upper bound on the number of rules read onto the driver; rules are
 # per-log configuration and a table larger than this is a usage error.
@@ -105,10 +105,9 @@ def extract_records(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
     give nothing.
     """
     text = trim_control(F.col("line"))
-    g = (labelled.withColumn("_text", text)
-                 .where(F.col("_text") != F.lit(""))
-                 .withColumn("_g", _groups_expr(F.col("_text"), F.col("log_name"), rules))
-                 .where(F.col("_g").isNotNull()))
+    trimmed = labelled.withColumn("_text", text).where(F.col("_text") != F.lit(""))
+    g = with_once(trimmed, "_g", _groups_expr(F.col("_text"), F.col("log_name"), rules)) \
+        .where(F.col("_g").isNotNull())
     return records_from_groups(g)
 
 

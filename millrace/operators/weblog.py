@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.paths import access_day, access_hour, access_path_hour
-from millrace.functions.text import after_first, referrer_domain, rtrim_spaces, to_int, trim_control
+from millrace.functions.text import after_first, referrer_domain, rtrim_spaces, to_int, trim_control, with_once
 from millrace.functions.times import hour_key, parse_log_time
 from millrace.operators.ordering import number_in_order, top_k
 
@@ -39,11 +39,9 @@ def parse_beacon_log(lines: DataFrame, line_col: str = "line", path_col: str = "
     ``valid = false``; nothing is dropped here.
     """
     tokens = beacon_tokens(line_col)
-    return (lines
-            .withColumn("_t", tokens)
-            .withColumn("_ten", F.size("_t") == 10)
-            .withColumn("_p", F.when(F.col("_ten"), F.split(
-                F.regexp_replace(F.get(F.col("_t"), 5), "&+$", ""), "&")))
+    staged = with_once(lines, "_t", tokens).withColumn("_ten", F.size("_t") == 10)
+    staged = staged.withColumn("_p", F.when(F.col("_ten"), F.split(F.rtrim(F.get(F.col("_t"), 5), F.lit("&")), "&")))
+    return (staged
             .select(
                 F.col(path_col).alias("file_path"),
                 F.col(line_col).alias("line"),
@@ -183,12 +181,13 @@ def invalid_line_reasons(lines: DataFrame) -> DataFrame:
     Reasons: ``tokens`` (not ten tokens), ``status_text`` (token 8 not an
     integer), ``status_error`` (status 400 or more).
     """
-    t = beacon_tokens()
+    staged = with_once(lines, "_t", beacon_tokens())
+    t = F.col("_t")
     status = to_int(F.get(t, 8))
     reason = (F.when(F.size(t) != 10, F.lit("tokens"))
                .when(status.isNull(), F.lit("status_text"))
                .when(status >= 400, F.lit("status_error")))
-    labelled = lines.select(access_day(F.col("file_path")).alias("day"), reason.alias("reason"))
+    labelled = staged.select(access_day(F.col("file_path")).alias("day"), reason.alias("reason"))
     return count_by(labelled.where(F.col("reason").isNotNull()), "day", "reason")
 
 
