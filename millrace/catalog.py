@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir``.
+
+    A table stored as very few row groups scans in very few tasks, which
+    leaves the parsing that follows on one or two cores.  With ``balance``,
+    a scan with fewer partitions than the session's default parallelism is
+    spread round-robin over that many partitions; a large table (many row
+    groups, hence many scan tasks) is left exactly as it is.  Column pruning
+    and filters still reach the scan below the spread.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if balance:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df

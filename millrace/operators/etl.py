@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 
 from millrace.functions.paths import server_file_day, server_file_hour, server_log_name
 from millrace.functions.regex import count_groups
-from millrace.functions.text import trim_control, with_once, words
+from millrace.functions.text import trim_control, with_once
+from millrace.operators import text as text_ops
 
 # Upper bound on the number of rules read onto the driver; rules are
 # per-log configuration and a table larger than this is a usage error.
@@ -234,8 +235,7 @@ def message_words(daily: DataFrame, log_name: str, group: int) -> DataFrame:
     """
     index = group - 2 if group == 2 else group - 1
     msgs = daily.where(F.col("log_name") == F.lit(log_name)).select(F.get(F.col("fields"), index).alias("m"))
-    return (msgs.select(F.explode(words(F.col("m"))).alias("word"))
-                .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    return text_ops.word_count(msgs, "m")
 
 
 # --- user-supplied parsers -----------------------------------------------------

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import words
+from millrace.functions.text import WORD_SEPARATORS
 
 
 def tokens(df: DataFrame, col: str) -> DataFrame:
-    """One row per word of ``col`` (split on space, tab, newline, CR, form feed)."""
-    return df.select(F.explode(words(F.col(col))).alias("word"))
+    """One row per word of ``col`` (split on space, tab, newline, CR, form feed).
+
+    The text is split and exploded first and empty pieces (from leading or
+    trailing separators) are dropped afterwards, which keeps the whole step
+    in generated code.
+    """
+    return (df.select(F.explode(F.split(F.col(col), WORD_SEPARATORS)).alias("word"))
+              .where(F.col("word") != F.lit("")))
 
 
 def word_count(df: DataFrame, col: str) -> DataFrame:
