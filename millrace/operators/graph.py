@@ -16,6 +16,8 @@ ranks in one pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,10 @@ from pyspark.sql import functions as F
 from millrace.operators.ordering import top_k
 from millrace.session import shuffle_partitions
 
+# Distinct links per partition of the rank steps (about 50 MB of weights);
+# small graphs use fewer partitions, since a step is then mostly overhead.
+LINKS_PER_PARTITION = 2_000_000
+
 
 def node_ids(links: DataFrame) -> DataFrame:
     """Every id appearing as source or target."""
@@ -75,14 +81,17 @@ class RankGraph:
 
     def __init__(self, links: DataFrame, damping: float = 0.85, partitions: int | None = None):
         spark = links.sparkSession
-        p = partitions or shuffle_partitions(spark)
         self.damping = damping
-        self.weights = (transition_weights(links).repartition(p, "src")
-                        .persist(StorageLevel.MEMORY_AND_DISK))
+        weights = transition_weights(links).persist(StorageLevel.MEMORY_AND_DISK)
+        n_links = weights.count()
+        p = partitions or max(1, min(shuffle_partitions(spark), math.ceil(n_links / LINKS_PER_PARTITION)))
+        self.partitions = p
+        self.weights = weights.repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK)
         wsum = self.weights.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("wsum"))
         self.nodes = (node_ids(links).join(wsum, "id", "left").repartition(p, "id")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.n = self.nodes.count()
+        weights.unpersist()
 
     def release(self) -> None:
         for df in (self.weights, self.nodes):
