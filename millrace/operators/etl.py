@@ -88,6 +88,19 @@ def rule_check(rules: DataFrame, labelled: DataFrame) -> DataFrame:
                            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")))
 
 
+def attach_rules(labelled: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each line's rule (``pattern``, ``groups``, ``usable``); logs without one get nulls.
+
+    The rules table is configuration with at most ``MAX_RULES`` rows (checked),
+    so it is broadcast and the lines are never shuffled for the lookup.
+    """
+    if rules.limit(MAX_RULES + 1).count() > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} ETL rules; rules are per-log configuration")
+    checked = rules.select("log_name", "pattern", _groups_udf(F.col("pattern")).alias("groups"))
+    checked = checked.withColumn("usable", F.coalesce(F.col("groups") >= 3, F.lit(False)))
+    return labelled.join(F.broadcast(checked), "log_name", "left")
+
+
 def _groups_expr(text: Column, log_name: Column, rules: list[Rule]) -> Column:
     """Groups 1..n-1 of the first match of the line's rule, or null."""
     expr = None

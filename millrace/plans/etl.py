@@ -189,9 +189,10 @@ def upsert_daily(spark: SparkSession, table_path: str, new_records: DataFrame) -
     batch = new_records.select("log_date", "log_name", "server_id", "mark", "fields") \
                        .dropDuplicates(etl.DAILY_KEY)
     if _exists(spark, table_path):
-        stored = spark.read.schema(DAILY_SCHEMA).parquet(table_path)
-        days = batch.select("log_date").distinct()
-        stored = stored.join(days, "log_date", "left_semi")
+        # The days of one delivery are few (bounded by the hours it covers),
+        # so they become a literal filter that prunes stored partitions.
+        days = [r["log_date"] for r in batch.select("log_date").distinct().collect()]
+        stored = spark.read.schema(DAILY_SCHEMA).parquet(table_path).where(F.col("log_date").isin(days))
         batch = batch.join(stored.select(*etl.DAILY_KEY), etl.DAILY_KEY, "left_anti")
     (batch.repartition("log_date", "log_name")
           .write.mode("append").partitionBy("log_date", "log_name").parquet(table_path))

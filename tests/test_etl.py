@@ -87,3 +87,12 @@ def test_python_parser(spark):
 
     r = etl.apply_parser(lines, parser).collect()
     assert len(r) == 1 and r[0].fields == ["2014-05-30 00:00:00,42,view", "11142"]
+
+
+def test_attach_rules(spark):
+    rules = spark.createDataFrame([("app.login", RULE), ("app.beat", r"^(\S+) (alive)$")],
+                                  "log_name string, pattern string")
+    lines = _labelled(spark, [("l/2014-05-29/app.login.1.03", "x"), ("l/2014-05-29/app.beat.1.03", "y"),
+                              ("l/2014-05-29/app.debug.1.03", "z")])
+    got = {r.log_name: (r.groups, r.usable) for r in etl.attach_rules(lines, rules).collect()}
+    assert got == {"app.login": (5, True), "app.beat": (2, False), "app.debug": (None, None)}
