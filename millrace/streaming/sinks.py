@@ -23,39 +23,68 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 class UpsertSink:
     """A keyed result table kept up to date from micro-batches.
 
-    Each batch produces a new snapshot ``v=<batch id>`` from the latest
-    earlier snapshot and the batch: with ``mode='replace'`` batch rows
-    replace stored rows of the same key (for ``update`` output of a
-    streaming aggregation); with ``mode='add'`` the ``values`` columns are
-    added to the stored ones.  A replayed batch rebuilds the same snapshot
-    from the same inputs, so it is idempotent.  Keys match null-safely.
+    Rows are spread over ``buckets`` hash buckets of the key.  Batch ``k``
+    writes ``v=<k>/_bucket=<b>`` only for the buckets its rows fall in,
+    rebuilt from each bucket's latest earlier version: with
+    ``mode='replace'`` batch rows replace stored rows of the same key (for
+    ``update`` output of a streaming aggregation); with ``mode='add'`` the
+    ``values`` columns are added to the stored ones.  The work per batch
+    follows the batch, not the whole table; the merge of all touched buckets
+    is one job; and a replayed batch rebuilds the same version from the same
+    inputs (idempotent).  Keys match null-safely.
     """
 
-    def __init__(self, path: str, keys: list[str], mode: str = "replace", values: list[str] | None = None):
+    def __init__(self, path: str, keys: list[str], mode: str = "replace", values: list[str] | None = None,
+                 buckets: int = 16):
         self.path, self.keys, self.mode, self.values = path.rstrip("/"), keys, mode, values or []
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def _latest(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        """Latest complete version holding each bucket (versions below ``before`` only)."""
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        latest = {}
+        for v in _versions(spark, self.path):
+            if before is not None and v >= before:
+                continue
+            vp = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={v}")
+            for st in vp.getFileSystem(conf).listStatus(vp):
+                name = st.getPath().getName()
+                if name.startswith("_bucket="):
+                    latest[int(name[8:])] = v
+        return latest
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, self.path) if v < batch_id]
+        batch = batch.withColumn("_bucket", self._bucket())
+        latest = self._latest(spark, before=batch_id)
         merged = batch
-        if earlier:
-            old = spark.read.parquet(f"{self.path}/v={earlier[-1]}")
-            if self.mode == "add":
-                merged = (old.unionByName(batch).groupBy(*self.keys)
-                             .agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values]))
-            else:
-                cond = None
-                for k in self.keys:
-                    c = old[k].eqNullSafe(batch[k])
-                    cond = c if cond is None else (cond & c)
-                merged = old.join(batch, cond, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        if latest:
+            paths = [f"{self.path}/v={v}/_bucket={b}" for b, v in sorted(latest.items())]
+            old = spark.read.parquet(*paths).withColumn("_bucket", self._bucket())
+            touched = batch.select("_bucket").distinct()
+            old = old.join(F.broadcast(touched), "_bucket", "left_semi")
+            merged = self._merge(old, batch)
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/v={batch_id}")
+
+    def _merge(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        if self.mode == "add":
+            return (old.unionByName(rows).groupBy("_bucket", *self.keys)
+                       .agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values]))
+        cond = old["_bucket"] == rows["_bucket"]
+        for k in self.keys:
+            cond = cond & old[k].eqNullSafe(rows[k])
+        return old.join(rows, cond, "left_anti").unionByName(rows)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        versions = _versions(spark, self.path)
-        if not versions:
+        """The current table: the latest version of every bucket."""
+        latest = self._latest(spark)
+        if not latest:
             return None
-        return spark.read.parquet(f"{self.path}/v={versions[-1]}")
+        return spark.read.parquet(*[f"{self.path}/v={v}/_bucket={b}" for b, v in sorted(latest.items())])
 
 
 class BatchPartitionSink:
