@@ -29,6 +29,10 @@ from millrace.session import shuffle_partitions
 # small graphs use fewer partitions, since a step is then mostly overhead.
 LINKS_PER_PARTITION = 2_000_000
 
+# Largest node count whose ranks (16 bytes per node) are broadcast to every
+# task in each step; about 64 MB.
+BROADCAST_NODES = 4_000_000
+
 
 def node_ids(links: DataFrame) -> DataFrame:
     """Every id appearing as source or target."""
@@ -84,13 +88,22 @@ class RankGraph:
         self.damping = damping
         weights = transition_weights(links).persist(StorageLevel.MEMORY_AND_DISK)
         n_links = weights.count()
-        p = partitions or max(1, min(shuffle_partitions(spark), math.ceil(n_links / LINKS_PER_PARTITION)))
+        # At least two hash partitions: a single one is planned as SinglePartition,
+        # which the joins below would not recognise as co-partitioned.
+        p = partitions or max(2, min(shuffle_partitions(spark), math.ceil(n_links / LINKS_PER_PARTITION)))
         self.partitions = p
-        self.weights = weights.repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK)
-        wsum = self.weights.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("wsum"))
+        wsum = weights.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("wsum"))
         self.nodes = (node_ids(links).join(wsum, "id", "left").repartition(p, "id")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.n = self.nodes.count()
+        # With a bounded node count the ranks are broadcast each step and the
+        # weights sit partitioned by target, so summing per target and
+        # joining onto the nodes need no shuffle.  Otherwise the weights are
+        # partitioned by source and the ranks are shuffled to meet them.
+        self.broadcast_ranks = self.n <= BROADCAST_NODES
+        key = "dst" if self.broadcast_ranks else "src"
+        self.weights = weights.repartition(p, key).persist(StorageLevel.MEMORY_AND_DISK)
+        self.weights.count()
         weights.unpersist()
 
     def release(self) -> None:
@@ -130,7 +143,10 @@ class RankGraph:
         difference from its rank in ``ranks``.
         """
         d = self.damping
-        contrib = (self.weights.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        src_ranks = ranks.select(F.col("id").alias("src"), "rank")
+        if self.broadcast_ranks:
+            src_ranks = F.broadcast(src_ranks)
+        contrib = (self.weights.join(src_ranks, "src")
                    .groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("_s")))
         scale = (1.0 / t) if normalise and t else 1.0
         new = (self.nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
@@ -138,6 +154,8 @@ class RankGraph:
                                   * F.lit(scale)).alias("rank"), "wsum"))
         if with_change:
             prev = ranks.select("id", F.col("rank").alias("_prev"))
+            if self.broadcast_ranks:
+                prev = F.broadcast(prev)
             new = (new.join(prev, "id", "left")
                       .withColumn("change", F.abs(F.col("rank") - F.coalesce(F.col("_prev"), F.lit(0.0))))
                       .drop("_prev"))
