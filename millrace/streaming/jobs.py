@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import hour_key
 from millrace.operators import etl, ledger, weblog
 from millrace.sources.text import LINES_SCHEMA
 from millrace.streaming.sinks import BatchPartitionSink, UpsertSink
@@ -193,5 +192,4 @@ def monthly_profit(lines: DataFrame, out: str, checkpoint: str, once: bool = Tru
 
 
 __all__ = ["stream_lines", "page_views", "hourly_views", "daily_distinct_ips", "browser_hourly",
-           "read_browser_hourly", "etl_counts", "record_dedup", "server_log_etl", "monthly_profit",
-           "hour_key"]
+           "read_browser_hourly", "etl_counts", "record_dedup", "server_log_etl", "monthly_profit"]
