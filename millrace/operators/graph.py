@@ -101,8 +101,18 @@ class RankGraph:
         # joining onto the nodes need no shuffle.  Otherwise the weights are
         # partitioned by source and the ranks are shuffled to meet them.
         self.broadcast_ranks = self.n <= BROADCAST_NODES
-        key = "dst" if self.broadcast_ranks else "src"
-        self.weights = weights.repartition(p, key).persist(StorageLevel.MEMORY_AND_DISK)
+        if self.broadcast_ranks:
+            # One zero-weight entry per node (src = dst = id) rides along with
+            # the links: the per-target sum then also returns every node's
+            # previous rank and wsum, so a step needs no join back onto the
+            # nodes and no second broadcast.
+            own = self.nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"),
+                                    F.lit(0.0).alias("weight"), "wsum", F.lit(True).alias("own"))
+            links_in = weights.select("src", "dst", "weight", F.lit(None).cast("double").alias("wsum"),
+                                      F.lit(False).alias("own"))
+            self.weights = links_in.unionByName(own).repartition(p, "dst").persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            self.weights = weights.repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK)
         self.weights.count()
         weights.unpersist()
 
@@ -143,9 +153,9 @@ class RankGraph:
         difference from its rank in ``ranks``.
         """
         d = self.damping
-        src_ranks = ranks.select(F.col("id").alias("src"), "rank")
         if self.broadcast_ranks:
-            src_ranks = F.broadcast(src_ranks)
+            return self._step_broadcast(ranks, m, t, normalise, with_change)
+        src_ranks = ranks.select(F.col("id").alias("src"), "rank")
         contrib = (self.weights.join(src_ranks, "src")
                    .groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("_s")))
         scale = (1.0 / t) if normalise and t else 1.0
@@ -154,14 +164,30 @@ class RankGraph:
                                   * F.lit(scale)).alias("rank"), "wsum"))
         if with_change:
             prev = ranks.select("id", F.col("rank").alias("_prev"))
-            if self.broadcast_ranks:
-                prev = F.broadcast(prev)
             new = (new.join(prev, "id", "left")
                       .withColumn("change", F.abs(F.col("rank") - F.coalesce(F.col("_prev"), F.lit(0.0))))
                       .drop("_prev"))
         return new
 
 
+    def _step_broadcast(self, ranks: DataFrame, m: float, t: float, normalise: bool,
+                        with_change: bool) -> DataFrame:
+        """The step for bounded node counts: one broadcast join and one per-target sum."""
+        d = self.damping
+        src_ranks = F.broadcast(ranks.select(F.col("id").alias("src"), "rank"))
+        per_node = (self.weights.join(src_ranks, "src")
+                    .groupBy(F.col("dst").alias("id"))
+                    .agg(F.sum(F.col("weight") * F.col("rank")).alias("_s"),
+                         F.max(F.when(F.col("own"), F.col("rank"))).alias("_prev"),
+                         F.max(F.when(F.col("own"), F.col("wsum"))).alias("wsum")))
+        scale = (1.0 / t) if normalise and t else 1.0
+        rank = (F.lit((1.0 - d) / self.n * m) + F.lit(d) * F.col("_s")) * F.lit(scale)
+        cols = ["id", rank.alias("rank"), "wsum"]
+        if with_change:
+            cols.append(F.abs(rank - F.coalesce(F.col("_prev"), F.lit(0.0))).alias("change"))
+        return per_node.select(*cols)
+
+
 def normalise(ranks: DataFrame, scale: int | None = None) -> DataFrame:
     """Divide every rank by the total (one-row total broadcast to all rows).
 
