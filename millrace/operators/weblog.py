@@ -247,3 +247,24 @@ def heavy_pages(lines: DataFrame, share: float = 0.01) -> DataFrame:
     return (counted.crossJoin(F.broadcast(total))
                    .where(F.col("n") >= F.col("_total") * F.lit(share))
                    .select("page", "n"))
+
+
+def status_daily(lines: DataFrame) -> DataFrame:
+    """Lines with ten tokens and an integer status, per path day and status (errors included)."""
+    hits = parse_beacon_log(lines).where(F.col("status").isNotNull())
+    return count_by(hits.select("day", "status"), "day", "status")
+
+
+def new_returning_ips_daily(lines: DataFrame) -> DataFrame:
+    """Per path day: distinct valid addresses seen for the first time, and seen on an earlier day.
+
+    Each address's days are gathered once (an address has at most one entry
+    per day of data, so the set is bounded by the number of days), then each
+    day counts the addresses whose first day it is and those that came back.
+    """
+    per_addr = (valid_hits(lines).groupBy("remote_addr")
+                .agg(F.min("day").alias("_first"), F.collect_set("day").alias("_days")))
+    visits = per_addr.select("_first", F.explode("_days").alias("day"))
+    return (visits.groupBy("day")
+                  .agg(F.count_if(F.col("day") == F.col("_first")).alias("new_addresses"),
+                       F.count_if(F.col("day") > F.col("_first")).alias("returning_addresses")))

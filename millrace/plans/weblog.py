@@ -303,3 +303,18 @@ def incremental_beacon_ingest(spark, data_dir):
         if todo:
             ingest_beacon_folders(spark, lines, table_path, todo, k)
     return read_ingested(spark, table_path)
+
+
+def referrer_domain_daily(spark, data_dir):
+    """Valid beacon views per path day and referring domain."""
+    return weblog.referrer_domain_views(_beacon(spark, data_dir), "day").select("day", "domain", "n")
+
+
+def beacon_status_daily(spark, data_dir):
+    """Beacon lines per path day and status code, errors included."""
+    return weblog.status_daily(_beacon(spark, data_dir))
+
+
+def new_returning_ips_daily(spark, data_dir):
+    """Per path day, first-time and returning client addresses among valid hits."""
+    return weblog.new_returning_ips_daily(_beacon(spark, data_dir))

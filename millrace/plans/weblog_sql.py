@@ -150,3 +150,16 @@ STREAMING_HOURLY_VIEWS_SQL = (f"SELECT date_trunc('hour', ts) AS window_start, c
 
 STREAMING_DAILY_DISTINCT_IPS_SQL = (f"SELECT strftime(ts, '%Y-%m-%d') AS day, count(DISTINCT remote_addr) AS n "
                                     f"FROM {_VALID} WHERE ts IS NOT NULL GROUP BY 1")
+
+REFERRER_DOMAIN_DAILY_SQL = f"SELECT day, domain, count(*) AS n FROM {_WITH_DOMAIN} GROUP BY day, domain"
+
+BEACON_STATUS_DAILY_SQL = (f"SELECT day, status, count(*) AS n FROM ({BEACON_HITS_SQL}) "
+                           "WHERE status IS NOT NULL GROUP BY day, status")
+
+NEW_RETURNING_IPS_DAILY_SQL = f"""
+WITH pairs AS (SELECT DISTINCT remote_addr, day FROM {_VALID}),
+firsts AS (SELECT remote_addr, min(day) AS first_day FROM pairs GROUP BY remote_addr)
+SELECT day, count(*) FILTER (WHERE day = first_day) AS new_addresses,
+       count(*) FILTER (WHERE day > first_day) AS returning_addresses
+FROM pairs JOIN firsts USING (remote_addr) GROUP BY day
+"""
