@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Stored bytes per partition when an under-split table is spread after its scan.
+SPREAD_BYTES = 512 * 1024
+
 
 def table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
     """Read table ``name`` from ``data_dir``.
 
     A table stored as very few row groups scans in very few tasks, which
     leaves the parsing that follows on one or two cores.  With ``balance``,
-    a scan with fewer partitions than the session's default parallelism is
-    spread round-robin over that many partitions; a large table (many row
-    groups, hence many scan tasks) is left exactly as it is.  Column pruning
-    and filters still reach the scan below the spread.
+    such a scan is spread round-robin over about one partition per
+    ``SPREAD_BYTES`` of stored data, at most the session's default
+    parallelism.  Tiny tables stay as they are, and a large table (many row
+    groups, hence many scan tasks) is never touched.  Column pruning and
+    filters still reach the scan below the spread.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     if balance:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+        current = df.rdd.getNumPartitions()
+        if current < spark.sparkContext.defaultParallelism:
+            target = min(spark.sparkContext.defaultParallelism, math.ceil(_stored_bytes(spark, path) / SPREAD_BYTES))
+            if target > current:
+                df = df.repartition(target)
     return df
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
