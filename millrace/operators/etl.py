@@ -142,16 +142,30 @@ def records_from_groups(g: DataFrame) -> DataFrame:
                     "file_day")
 
 
+def _matched(text: Column, rules: list[Rule]) -> Column:
+    """True when the line's usable rule matches the trimmed text."""
+    matched = None
+    for r in usable_rules(rules):
+        c = (F.col("log_name") == F.lit(r.log_name)) & text.rlike(r.pattern)
+        matched = c if matched is None else (matched | c)
+    return matched if matched is not None else F.lit(False)
+
+
+def rule_coverage(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Per log name and file hour: non-blank lines, lines its rule matches, and the share."""
+    text = trim_control(F.col("line"))
+    flagged = labelled.where(text != F.lit("")).select("log_name", "file_hour", _matched(text, rules).alias("_m"))
+    return (flagged.groupBy("log_name", "file_hour")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_m").alias("matched"))
+                   .withColumn("share", F.col("matched") / F.col("lines")))
+
+
 def rejected_lines(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
     """Non-blank lines that give no record, with reason ``no_rule`` or ``no_match``."""
     usable = usable_rules(rules)
     text = trim_control(F.col("line"))
     has_rule = F.col("log_name").isin([r.log_name for r in usable]) if usable else F.lit(False)
-    matched = None
-    for r in usable:
-        c = (F.col("log_name") == F.lit(r.log_name)) & text.rlike(r.pattern)
-        matched = c if matched is None else (matched | c)
-    matched = matched if matched is not None else F.lit(False)
+    matched = _matched(text, rules)
     reason = F.when(~has_rule, F.lit("no_rule")).when(~matched, F.lit("no_match"))
     return (labelled.where(text != F.lit(""))
                     .withColumn("reason", reason)

@@ -62,6 +62,12 @@ def unruled_server_lines(spark, data_dir):
     return etl.rejected_counts(etl.rejected_lines(lines, rules))
 
 
+def etl_rule_coverage_hourly(spark, data_dir):
+    """Share of non-blank server lines matched by their rule, per log name and file hour."""
+    lines, rules = _inputs(spark, data_dir)
+    return etl.rule_coverage(lines, rules)
+
+
 def etl_rule_check(spark, data_dir):
     """Each rule's capturing groups, usability and governed line count."""
     lines = etl.label_server_lines(table(spark, data_dir, "server_lines").select("file_path", "line"))
