@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.catalog import table
 from millrace.operators import etl
 from millrace.session import run_dir
-from millrace.sources.sinks import write_text
+from millrace.sources.sinks import rebalance, write_text
 from millrace.sources.text import scan_lines
 
 ROUTE = ["file_hour", "log_date", "log_name"]
@@ -151,7 +151,10 @@ def run_hourly_etl(spark: SparkSession, paths: str | Iterable[str], out: str, ru
         routed = etl.record_lines(etl.dedupe_hourly(records))
         if reducers:
             routed = routed.repartition(reducers, *ROUTE)
-        write_text(routed, f"{out}/records", F.col("line"), mode="overwrite", partition_by=ROUTE)
+            routed.select(F.col("line").alias("value"), *ROUTE).write.mode("overwrite") \
+                  .option("partitionOverwriteMode", "dynamic").partitionBy(*ROUTE).text(f"{out}/records")
+        else:
+            write_text(routed, f"{out}/records", F.col("line"), mode="overwrite", partition_by=ROUTE)
         counts = etl.line_counts(records)
         write_count_report(counts, f"{out}/counter")
         return counts
@@ -175,7 +178,7 @@ def write_rejected(spark: SparkSession, lines: DataFrame, rules: list[etl.Rule],
 
 def run_daily_merge(spark: SparkSession, records: DataFrame, out: str) -> None:
     """Write daily records under ``log_date=../log_name=..``; re-merging a day replaces that day."""
-    daily = etl.merge_daily(records)
+    daily = rebalance(etl.merge_daily(records), ["log_date", "log_name"])
     (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("log_date", "log_name").parquet(out))
 
@@ -200,7 +203,7 @@ def upsert_daily(spark: SparkSession, table_path: str, new_records: DataFrame) -
         days = [r["log_date"] for r in batch.select("log_date").distinct().collect()]
         stored = spark.read.schema(DAILY_SCHEMA).parquet(table_path).where(F.col("log_date").isin(days))
         batch = batch.join(stored.select(*etl.DAILY_KEY), etl.DAILY_KEY, "left_anti")
-    (batch.repartition("log_date", "log_name")
+    (rebalance(batch, ["log_date", "log_name"])
           .write.mode("append").partitionBy("log_date", "log_name").parquet(table_path))
 
 

@@ -11,7 +11,7 @@ from millrace.catalog import table
 from millrace.functions.paths import access_day
 from millrace.operators import combined, weblog
 from millrace.session import run_dir
-from millrace.sources.sinks import key_value_text, write_ordered_text, write_text
+from millrace.sources.sinks import key_value_text, rebalance, write_ordered_text, write_text
 from millrace.sources.text import scan_counts, scan_lines
 
 
@@ -200,7 +200,7 @@ def run_browser_daily(spark: SparkSession, hourly_out: str, out: str) -> None:
 
 def run_beacon_hits(spark: SparkSession, source, out: str) -> None:
     """Store parsed hits, invalid ones flagged, as Parquet partitioned by day and hour."""
-    hits = weblog.parse_beacon_log(_lines(spark, source))
+    hits = rebalance(weblog.parse_beacon_log(_lines(spark, source)), ["day", "hour"])
     (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "hour").parquet(out))
 
@@ -262,7 +262,7 @@ def ingest_beacon_folders(spark: SparkSession, lines: DataFrame, table_path: str
     restarted run what is already loaded.
     """
     batch = lines.where(folder_of(F.col("file_path")).isin(folders))
-    hits = weblog.parse_beacon_log(batch).select(*INGEST_COLUMNS)
+    hits = rebalance(weblog.parse_beacon_log(batch).select(*INGEST_COLUMNS), ["day", "hour"])
     (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "hour").parquet(f"{table_path}/hits"))
     (spark.createDataFrame([(f, batch_id) for f in folders], "folder string, batch int")
