@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.times import parse_wall_clock
+
 
 def _parts(path: Column) -> Column:
     return F.split(path, "/")
@@ -28,14 +30,7 @@ def access_path_hour(path: Column) -> Column:
     text = F.concat(F.lit("20"), F.try_element_at(p, F.lit(-5)), F.lit("-"),
                     F.try_element_at(p, F.lit(-4)), F.lit("-"), F.try_element_at(p, F.lit(-3)),
                     F.lit(" "), F.try_element_at(p, F.lit(-2)), F.lit(":00:00"))
-    return wall_clock_from_text(text)
-
-
-def wall_clock_from_text(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as a wall-clock ``timestamp_ntz`` (null if unreadable)."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    return F.timestamp_add("SECOND", F.unix_seconds(instant),
-                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return parse_wall_clock(text, "yyyy-MM-dd HH:mm:ss")
 
 
 def server_file_day(path: Column) -> Column:

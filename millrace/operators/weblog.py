@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.paths import access_day, access_hour, access_path_hour
 from millrace.functions.text import after_first, referrer_domain, rtrim_spaces, to_int, trim_control, with_once
-from millrace.functions.times import hour_key, parse_log_time
+from millrace.functions.times import hour_key, hour_start, hours_between, parse_log_time
 from millrace.operators.ordering import number_in_order, top_k
 
 HIT_COLUMNS = ["file_path", "line", "remote_addr", "ts", "status", "page", "browser",
@@ -197,9 +197,9 @@ def late_hits(lines: DataFrame) -> DataFrame:
             .where(F.col("ts").isNotNull())
             .select(access_path_hour(F.col("file_path")).alias("path_hour"), "ts")
             .where(F.col("ts") < F.col("path_hour"))
-            .select("path_hour", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("line_hour")))
+            .select("path_hour", hour_start(F.col("ts")).alias("line_hour")))
     return (count_by(hits, "path_hour", "line_hour")
-            .withColumn("delay_hours", F.timestamp_diff("HOUR", F.col("line_hour"), F.col("path_hour")).cast("bigint"))
+            .withColumn("delay_hours", hours_between(F.col("line_hour"), F.col("path_hour")))
             .select("path_hour", "line_hour", "delay_hours", "n"))
 
 

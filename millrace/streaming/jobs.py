@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.times import day_text, from_seconds, seconds
 from millrace.operators import etl, ledger, weblog
 from millrace.sources.text import LINES_SCHEMA
 from millrace.streaming.sinks import BatchPartitionSink, UpsertSink
 
-EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def stream_lines(spark: SparkSession, path: str, fmt: str = "parquet", files_per_trigger: int | None = None) -> DataFrame:
@@ -35,13 +35,12 @@ def event_time(ntz: Column) -> Column:
     Watermarks need instants; reading the wall clock as UTC keeps hour
     windows on wall-clock hour boundaries whatever the session time zone.
     """
-    secs = F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ntz)
-    return F.timestamp_seconds(secs)
+    return F.timestamp_seconds(seconds(ntz))
 
 
 def wall_clock(instant: Column) -> Column:
     """Back from ``event_time`` to the wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    return from_seconds(F.unix_seconds(instant))
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
@@ -84,7 +83,7 @@ def daily_distinct_ips(lines: DataFrame, out: str, checkpoint: str, late: str =
     new pairs of each batch to the stored per-day counts.
     """
     pairs = (weblog.valid_hits(lines).where(F.col("ts").isNotNull())
-             .select(F.date_format("ts", "yyyy-MM-dd").alias("day"), "remote_addr",
+             .select(day_text(F.col("ts")).alias("day"), "remote_addr",
                      event_time(F.col("ts")).alias("et"))
              .withWatermark("et", late)
              .dropDuplicatesWithinWatermark(["day", "remote_addr"]))

@@ -113,3 +113,19 @@ def test_combined_log(spark):
     assert (h.remote_addr, h.remote_user, h.page, h.status) == ("192.0.2.7", "-", "/index.html", 200)
     assert h.agent == '"Mozilla/5.0 (X11;' and h.ts == datetime.datetime(2026, 3, 2, 6, 44, 21)
     assert sorted(r.body_bytes is None for r in hits) == [False, True]
+
+
+def test_wall_clock_ignores_session_zone(spark):
+    # 02:30 on 8 March 2026 does not exist in Los Angeles (clocks jump to 03:00).
+    gap = GOOD.replace("16/Sep/2014:13:42:55", "08/Mar/2026:02:30:00")
+    lines = _lines(spark, [gap], "logs/26/03/08/04/beacon-a.log")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert [tuple(r) for r in weblog.hourly_views(lines).collect()] == [("2026030802", 1)]
+        late = weblog.late_hits(lines).first()
+        assert (late.line_hour, late.path_hour, late.delay_hours) == (
+            datetime.datetime(2026, 3, 8, 2), datetime.datetime(2026, 3, 8, 4), 2)
+        assert _hit(spark, gap).ts == datetime.datetime(2026, 3, 8, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
