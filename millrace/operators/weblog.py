@@ -114,16 +114,19 @@ def distinct_ips(lines: DataFrame, *by: str) -> DataFrame:
     return hits.groupBy(*by).agg(F.count_distinct("remote_addr").alias("n"))
 
 
-def approx_distinct_ips(lines: DataFrame, *by: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct addresses per key (HyperLogLog++, ``rsd`` relative error).
-
-    Each task keeps a fixed-size sketch per key, so memory does not grow with
-    the number of addresses.
+def approx_distinct_ips(lines: DataFrame, *by: str, lg_k: int = 13) -> DataFrame:
+    """Estimated distinct addresses per key with a HyperLogLog sketch of ``2**lg_k`` slots.
+
+    Uses Spark's DataSketches HLL aggregate: a key with few addresses keeps
+    an exact list of their hashes (so small counts are exact), and a large
+    one a fixed-size sketch (``lg_k = 13`` gives about 1.2% relative standard
+    error in 4 KB), so memory per key is bounded whatever the traffic.
+    Sketches from different tasks merge before the final estimate.
     """
     hits = valid_hits(lines)
     if "hour" in by:
         hits = hits.where(F.col("ts").isNotNull()).withColumn("hour", hour_key(F.col("ts")))
-    return hits.groupBy(*by).agg(F.approx_count_distinct("remote_addr", rsd).alias("n"))
+    return hits.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_sketch_agg("remote_addr", lg_k)).alias("n"))
 
 
 def running_distinct_ips(lines: DataFrame) -> DataFrame:

@@ -129,3 +129,14 @@ def test_wall_clock_ignores_session_zone(spark):
         assert _hit(spark, gap).ts == datetime.datetime(2026, 3, 8, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_approx_distinct_is_exact_for_small_groups_and_close_for_large(spark):
+    lines = _lines(spark, [GOOD.replace('"192.0.2.1"', f'"10.0.{i // 250}.{i % 250}"')
+                           .replace("http://example.com/p", "big" if i % 10 else f"small{i % 7}")
+                           for i in range(5000)])
+    exact = {r.page: r.n for r in weblog.distinct_ips(lines, "page").collect()}
+    approx = {r.page: r.n for r in weblog.approx_distinct_ips(lines, "page").collect()}
+    assert exact.keys() == approx.keys()
+    for page, n in exact.items():
+        assert abs(approx[page] - n) <= (0 if n < 100 else 0.05 * n)
