@@ -35,26 +35,32 @@ class UpsertSink:
     """
 
     def __init__(self, path: str, keys: list[str], mode: str = "replace", values: list[str] | None = None,
-                 buckets: int = 16):
+                 buckets: int = 16, full_every: int = 50):
         self.path, self.keys, self.mode, self.values = path.rstrip("/"), keys, mode, values or []
-        self.buckets = buckets
+        self.buckets, self.full_every = buckets, full_every
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
     def _latest(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
-        """Latest complete version holding each bucket (versions below ``before`` only)."""
+        """Latest complete version holding each bucket (versions below ``before`` only).
+
+        Versions are visited newest first and the walk stops once every
+        bucket is found; the periodic full snapshots keep it short.
+        """
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        latest = {}
-        for v in _versions(spark, self.path):
+        latest: dict[int, int] = {}
+        for v in reversed(_versions(spark, self.path)):
             if before is not None and v >= before:
                 continue
             vp = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={v}")
             for st in vp.getFileSystem(conf).listStatus(vp):
                 name = st.getPath().getName()
                 if name.startswith("_bucket="):
-                    latest[int(name[8:])] = v
+                    latest.setdefault(int(name[8:]), v)
+            if len(latest) == self.buckets:
+                break
         return latest
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,8 +71,11 @@ class UpsertSink:
         if latest:
             paths = [f"{self.path}/v={v}/_bucket={b}" for b, v in sorted(latest.items())]
             old = spark.read.parquet(*paths).withColumn("_bucket", self._bucket())
-            touched = batch.select("_bucket").distinct()
-            old = old.join(F.broadcast(touched), "_bucket", "left_semi")
+            if batch_id % self.full_every != 0:
+                # Only the buckets this batch touches are rebuilt; every
+                # ``full_every`` batches all of them are, as a full snapshot.
+                touched = batch.select("_bucket").distinct()
+                old = old.join(F.broadcast(touched), "_bucket", "left_semi")
             merged = self._merge(old, batch)
         merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/v={batch_id}")
 

@@ -125,3 +125,21 @@ def test_tagged_union(spark):
     b = spark.createDataFrame([(2, "q")], "x long, y string")
     got = sorted(tuple(r) for r in tagged_union({"a": a, "b": b}).select("x", "y", "source").collect())
     assert got == [(1, None, "a"), (2, "q", "b")]
+
+
+def test_upsert_sink_replace_add_and_replay(spark, tmp_out):
+    from millrace.streaming.sinks import UpsertSink
+
+    def df(rows):
+        return spark.createDataFrame(rows, "k string, n bigint")
+
+    replace = UpsertSink(f"{tmp_out}/r", ["k"], buckets=4, full_every=3)
+    add = UpsertSink(f"{tmp_out}/a", ["k"], mode="add", values=["n"], buckets=4, full_every=3)
+    batches = [df([("a", 1), ("b", 2)]), df([("b", 5), (None, 7)]), df([("c", 1)]), df([("a", 2), (None, 1)])]
+    for i, b in enumerate(batches):
+        replace(b, i)
+        add(b, i)
+    replace(batches[3], 3)
+    add(batches[3], 3)
+    assert sorted((r.k or "", r.n) for r in replace.read(spark).collect()) == [("", 1), ("a", 2), ("b", 5), ("c", 1)]
+    assert sorted((r.k or "", r.n) for r in add.read(spark).collect()) == [("", 8), ("a", 3), ("b", 7), ("c", 1)]
