@@ -24,11 +24,8 @@ from millrace.functions.text import after_first, referrer_domain, rtrim_spaces,
 from millrace.functions.times import hour_key, hour_start, hours_between, parse_log_time
 from millrace.operators.ordering import number_in_order, top_k
 
-HIT_COLUMNS = ["file_path", "line", "remote_addr", "ts", "status", "page", "browser",
-               "client_type", "referrer", "day", "hour", "valid"]
-
-
 def beacon_tokens(line_col: str = "line"):
+    """The line's tokens: split on single spaces after trailing spaces are removed."""
     return F.split(rtrim_spaces(F.col(line_col)), " ")
 
 
