@@ -19,10 +19,9 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import top_k
 from millrace.session import shuffle_partitions
 
 # Distinct links per partition of the rank steps (about 50 MB of weights);
@@ -202,9 +201,14 @@ def normalise(ranks: DataFrame, scale: int | None = None) -> DataFrame:
 
 
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` highest ranks (ties by id), numbered 1..k."""
-    ranked = top_k(ranks.withColumn("_all", F.lit(0)), ["_all"], [F.col("rank").desc(), F.col("id").asc()], k)
-    return ranked.select(F.col("position").cast("int"), "id", "rank")
+    """The ``k`` highest ranks (ties by id), numbered 1..k.
+
+    An ordered limit keeps the best ``k`` of each partition before merging,
+    so only ``k`` rows per partition move; the numbering then runs on ``k`` rows.
+    """
+    order = [F.col("rank").desc(), F.col("id").asc()]
+    best = ranks.select("id", "rank").orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "id", "rank")
 
 
 RANKS_SCHEMA = "id bigint, rank double, wsum double"

@@ -107,3 +107,9 @@ def test_degrees_and_dangling(spark):
     assert [tuple(r) for r in graph.dangling_pages(links).collect()] == [(3, 2)]
     w = {(r.src, r.dst): r.weight for r in graph.transition_weights(links).collect()}
     assert w == {(1, 2): 0.5, (2, 2): 0.5, (2, 3): 0.5, (4, 3): 1.0}
+
+
+def test_top_ranked_order_and_ties(spark):
+    ranks = spark.createDataFrame([(5, 0.2), (3, 0.5), (9, 0.2), (1, 0.1), (2, 0.5)], "id long, rank double")
+    got = [tuple(r) for r in graph.top_ranked(ranks, 4).collect()]
+    assert got == [(1, 2, 0.5), (2, 3, 0.5), (3, 5, 0.2), (4, 9, 0.2)]
