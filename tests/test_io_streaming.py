@@ -143,3 +143,42 @@ def test_upsert_sink_replace_add_and_replay(spark, tmp_out):
     add(batches[3], 3)
     assert sorted((r.k or "", r.n) for r in replace.read(spark).collect()) == [("", 1), ("a", 2), ("b", 5), ("c", 1)]
     assert sorted((r.k or "", r.n) for r in add.read(spark).collect()) == [("", 8), ("a", 3), ("b", 7), ("c", 1)]
+
+
+def test_etl_and_profit_streams_across_batches_and_restarts(spark, tmp_out):
+    from millrace.operators import etl
+
+    # Invented server log files: the same record appears in two files of one hour.
+    rec = "s_ln=7#srbip=192.0.2.9#srbgn=11142 2014-05-30 00:00:00,42,view;"
+    other = "s_ln=8#srbip=192.0.2.9#srbgn=11143 2014-05-30 00:10:00,43,view;"
+    _write_text(f"{tmp_out}/srv/2014-05-30/app.login.11.01", f"{rec}\n{rec}\n")
+    rules = etl.load_rules(spark.createDataFrame([("app.login", r"^(\S+) (.{19}),(\d+),(\w+)(;)$")],
+                                                 "log_name string, pattern string"))
+    out, cp = f"{tmp_out}/etl", f"{tmp_out}/etl_cp"
+    src = f"{tmp_out}/srv/*"
+    jobs.server_log_etl(jobs.stream_lines(spark, src, fmt="text", files_per_trigger=1), rules, out, cp)
+    _write_text(f"{tmp_out}/srv/2014-05-30/app.login.12.01", f"{rec}\n{other}\n")
+    jobs.server_log_etl(jobs.stream_lines(spark, src, fmt="text", files_per_trigger=1), rules, out, cp)
+    got = sorted(r.mark for r in spark.read.parquet(out).collect())
+    assert got == ["s_ln=7#srbip=192.0.2.9#srbgn=11142", "s_ln=8#srbip=192.0.2.9#srbgn=11143"]
+
+    counts = jobs.etl_counts(jobs.stream_lines(spark, src, fmt="text", files_per_trigger=1), rules,
+                             f"{tmp_out}/cnt", f"{tmp_out}/cnt_cp")
+    assert [tuple(r) for r in counts.read(spark).collect()] == [("app.login", 4)]
+
+    # Invented ledger files arriving one per batch.
+    _write_text(f"{tmp_out}/biz/sell/s1.csv", "1,3,100,2013-01-05\n")
+    _write_text(f"{tmp_out}/biz/purchase/p1.csv", "1,2,40,2013-01-02\n")
+    _write_text(f"{tmp_out}/biz/other/o1.csv", "2013-01-31,20\n")
+    sink = jobs.monthly_profit(jobs.stream_lines(spark, f"{tmp_out}/biz/*/*", fmt="text", files_per_trigger=1),
+                               f"{tmp_out}/profit", f"{tmp_out}/profit_cp")
+    assert [tuple(r) for r in sink.read(spark).select(*ledger_cols).collect()] == [("2013-01", 300, 80, 20, 200)]
+
+
+ledger_cols = ["month", "sales", "purchases", "other", "profit"]
+
+
+def _write_text(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write(text)
