@@ -160,10 +160,14 @@ def server_log_etl(lines: DataFrame, rules: list[etl.Rule], out: str, checkpoint
     hour), which bounds the state while covering re-sent copies.
     """
     records = _record_time(etl.extract_records(etl.label_server_lines(lines), rules))
+    route = ["file_hour", "log_date", "log_name"]
+    # Cluster each micro-batch by route so every route folder gets files from
+    # one task, not one file per task and folder.
     unique = (records.withWatermark("et", late)
                      .dropDuplicatesWithinWatermark(etl.RECORD_KEY)
-                     .select(*etl.RECORD_KEY))
-    writer = (unique.writeStream.format("parquet").option("path", out).partitionBy("file_hour", "log_date", "log_name")
+                     .select(*etl.RECORD_KEY)
+                     .repartition(*route))
+    writer = (unique.writeStream.format("parquet").option("path", out).partitionBy(*route)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     q = (writer.trigger(availableNow=True) if once else writer).start()
     if once:

@@ -77,7 +77,8 @@ class UpsertSink:
                 touched = batch.select("_bucket").distinct()
                 old = old.join(F.broadcast(touched), "_bucket", "left_semi")
             merged = self._merge(old, batch)
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/v={batch_id}")
+        merged.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket") \
+              .parquet(f"{self.path}/v={batch_id}")
 
     def _merge(self, old: DataFrame, rows: DataFrame) -> DataFrame:
         if self.mode == "add":
@@ -108,6 +109,6 @@ class BatchPartitionSink:
         self.path, self.partition_by = path.rstrip("/"), partition_by
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id))
+        (batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", *self.partition_by)
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*self.partition_by, "batch").parquet(self.path))
