@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.fs import total_bytes
+
 # Stored bytes per partition when an under-split table is spread after its scan.
 SPREAD_BYTES = 512 * 1024
 
@@ -26,13 +28,7 @@ def table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -
     if balance:
         current = df.rdd.getNumPartitions()
         if current < spark.sparkContext.defaultParallelism:
-            target = min(spark.sparkContext.defaultParallelism, math.ceil(_stored_bytes(spark, path) / SPREAD_BYTES))
+            target = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes(spark, path) / SPREAD_BYTES))
             if target > current:
                 df = df.repartition(target)
     return df
-
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()

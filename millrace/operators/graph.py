@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.fs import children, exists
 from millrace.session import shuffle_partitions
 
 # Distinct links per partition of the rank steps (about 50 MB of weights);
@@ -264,14 +265,6 @@ def run_until_stable(spark: SparkSession, graph: RankGraph, state_dir: str, tol:
 
 
 def _finished_steps(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    out = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("step=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[5:]))
-    return out
+    """Steps whose ranks were written completely (their folder has ``_SUCCESS``)."""
+    return [int(name[5:]) for name in children(spark, state_dir)
+            if name.startswith("step=") and exists(spark, f"{state_dir}/{name}/_SUCCESS")]

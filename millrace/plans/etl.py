@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import table
+from millrace.fs import exists
 from millrace.operators import etl
 from millrace.session import run_dir
 from millrace.sources.sinks import rebalance, write_text
@@ -197,7 +198,7 @@ def upsert_daily(spark: SparkSession, table_path: str, new_records: DataFrame) -
     """
     batch = new_records.select("log_date", "log_name", "server_id", "mark", "fields") \
                        .dropDuplicates(etl.DAILY_KEY)
-    if _exists(spark, table_path):
+    if exists(spark, table_path):
         # The days of one delivery are few (bounded by the hours it covers),
         # so they become a literal filter that prunes stored partitions.
         days = [r["log_date"] for r in batch.select("log_date").distinct().collect()]
@@ -213,12 +214,6 @@ def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
                 .select("log_date", "log_name", "server_id", "mark", "fields")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def daily_records_upsert(spark, data_dir, hours_per_delivery: int = 6):
     """Merge file hours' records into a daily table, deliveries arriving latest hour first.
 

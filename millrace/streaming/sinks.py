@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.fs import children, exists
+
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    out = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    """Complete snapshot versions (``v=<batch id>`` folders with ``_SUCCESS``), oldest first."""
+    return sorted(int(name[2:]) for name in children(spark, path)
+                  if name.startswith("v=") and exists(spark, f"{path}/{name}/_SUCCESS"))
 
 
 class UpsertSink:
@@ -48,15 +42,11 @@ class UpsertSink:
         Versions are visited newest first and the walk stops once every
         bucket is found; the periodic full snapshots keep it short.
         """
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         latest: dict[int, int] = {}
         for v in reversed(_versions(spark, self.path)):
             if before is not None and v >= before:
                 continue
-            vp = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={v}")
-            for st in vp.getFileSystem(conf).listStatus(vp):
-                name = st.getPath().getName()
+            for name in children(spark, f"{self.path}/v={v}"):
                 if name.startswith("_bucket="):
                     latest.setdefault(int(name[8:]), v)
             if len(latest) == self.buckets:
