@@ -43,20 +43,26 @@ def wall_clock(instant: Column) -> Column:
     return from_seconds(F.unix_seconds(instant))
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+def _start(df: DataFrame, sink, checkpoint: str, mode: str, once: bool, handler=None):
+    """Start ``df`` into ``sink``; with ``once`` process what is there and wait.
+
+    The running query is kept on ``sink.query`` so a continuous run can be
+    watched and stopped.  ``handler`` replaces the sink as the per-batch
+    function when the batch needs reshaping first.
+    """
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
+        .foreachBatch(handler or sink)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    sink.query = writer.start()
+    if once:
+        sink.query.awaitTermination()
+    return sink
 
 
 def page_views(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> UpsertSink:
     """Running valid views per page."""
     counts = weblog.page_views(lines)
-    sink = UpsertSink(out, ["page"])
-    q = _start(counts, sink, checkpoint, "update", once)
-    if once:
-        q.awaitTermination()
-    return sink
+    return _start(counts, UpsertSink(out, ["page"]), checkpoint, "update", once)
 
 
 def hourly_views(lines: DataFrame, out: str, checkpoint: str, late: str = "30 hours",
@@ -67,11 +73,7 @@ def hourly_views(lines: DataFrame, out: str, checkpoint: str, late: str = "30 ho
             .withWatermark("et", late))
     counts = (hits.groupBy(F.window("et", "1 hour")).agg(F.count(F.lit(1)).alias("n"))
                   .select(wall_clock(F.col("window.start")).alias("window_start"), "n"))
-    sink = UpsertSink(out, ["window_start"])
-    q = _start(counts, sink, checkpoint, "update", once)
-    if once:
-        q.awaitTermination()
-    return sink
+    return _start(counts, UpsertSink(out, ["window_start"]), checkpoint, "update", once)
 
 
 def daily_distinct_ips(lines: DataFrame, out: str, checkpoint: str, late: str = "30 hours",
@@ -92,10 +94,7 @@ def daily_distinct_ips(lines: DataFrame, out: str, checkpoint: str, late: str =
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         sink(batch.groupBy("day").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    q = _start(pairs, add_batch, checkpoint, "append", once)
-    if once:
-        q.awaitTermination()
-    return sink
+    return _start(pairs, sink, checkpoint, "append", once, handler=add_batch)
 
 
 def browser_hourly(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> BatchPartitionSink:
@@ -105,10 +104,7 @@ def browser_hourly(lines: DataFrame, out: str, checkpoint: str, once: bool = Tru
     def write(batch: DataFrame, batch_id: int) -> None:
         sink(weblog.browser_hourly_views(batch), batch_id)
 
-    q = _start(lines, write, checkpoint, "append", once)
-    if once:
-        q.awaitTermination()
-    return sink
+    return _start(lines, sink, checkpoint, "append", once, handler=write)
 
 
 def read_browser_hourly(spark: SparkSession, out: str) -> DataFrame:
@@ -122,11 +118,7 @@ def etl_counts(lines: DataFrame, rules: list[etl.Rule], out: str, checkpoint: st
     """Running parsed-line counts per log name."""
     records = etl.extract_records(etl.label_server_lines(lines), rules)
     counts = etl.line_counts(records)
-    sink = UpsertSink(out, ["log_name"])
-    q = _start(counts, sink, checkpoint, "update", once)
-    if once:
-        q.awaitTermination()
-    return sink
+    return _start(counts, UpsertSink(out, ["log_name"]), checkpoint, "update", once)
 
 
 def _record_time(records: DataFrame) -> DataFrame:
@@ -187,11 +179,7 @@ def monthly_profit(lines: DataFrame, out: str, checkpoint: str, once: bool = Tru
                      .agg(total("sell").alias("sales"), total("purchase").alias("purchases"),
                           F.coalesce(total(ledger.COST_LEDGER), F.lit(0).cast("bigint")).alias("other"))
                      .withColumn("profit", F.col("sales") - F.col("purchases") - F.col("other")))
-    sink = UpsertSink(out, ["month"])
-    q = _start(per_month, sink, checkpoint, "update", once)
-    if once:
-        q.awaitTermination()
-    return sink
+    return _start(per_month, UpsertSink(out, ["month"]), checkpoint, "update", once)
 
 
 __all__ = ["stream_lines", "page_views", "hourly_views", "daily_distinct_ips", "browser_hourly",

@@ -32,6 +32,7 @@ class UpsertSink:
                  buckets: int = 16, full_every: int = 50):
         self.path, self.keys, self.mode, self.values = path.rstrip("/"), keys, mode, values or []
         self.buckets, self.full_every = buckets, full_every
+        self.query = None  # the streaming query feeding this sink, once started
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
@@ -97,6 +98,7 @@ class BatchPartitionSink:
 
     def __init__(self, path: str, partition_by: list[str]):
         self.path, self.partition_by = path.rstrip("/"), partition_by
+        self.query = None  # the streaming query feeding this sink, once started
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", *self.partition_by)
