@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import WORD_SEPARATORS
+from millrace.operators.frequent import exact_frequent
 
 
 def tokens(df: DataFrame, col: str) -> DataFrame:
@@ -25,16 +26,10 @@ def word_count(df: DataFrame, col: str) -> DataFrame:
 
 
 def frequent_words(df: DataFrame, col: str, share: float) -> DataFrame:
-    """Words holding at least ``share`` of all tokens.
+    """Words holding at least ``share`` of all tokens, with exact counts.
 
     One pass of Spark's frequent-items summary with half the share gives at
     most ``2 / share`` candidates (a bound set by the parameter), which are
-    broadcast and counted exactly in a second pass.
+    broadcast and counted exactly in a second pass that also yields the total.
     """
-    toks = tokens(df, col)
-    candidates = toks.stat.freqItems(["word"], support=share / 2).select(F.explode("word_freqItems").alias("word"))
-    total = toks.agg(F.count(F.lit(1)).alias("_total"))
-    counted = toks.join(F.broadcast(candidates), "word", "left_semi").groupBy("word") \
-                  .agg(F.count(F.lit(1)).alias("n"))
-    return (counted.crossJoin(F.broadcast(total))
-                   .where(F.col("n") >= F.col("_total") * F.lit(share)).select("word", "n"))
+    return exact_frequent(tokens(df, col), "word", share)

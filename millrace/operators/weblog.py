@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from millrace.functions.paths import access_day, access_hour, access_path_hour
 from millrace.functions.text import after_first, referrer_domain, rtrim_spaces, to_int, trim_control, with_once
 from millrace.functions.times import hour_key, hour_start, hours_between, parse_log_time
+from millrace.operators.frequent import exact_frequent
 from millrace.operators.ordering import number_in_order, top_k
 
 def beacon_tokens(line_col: str = "line"):
@@ -236,17 +237,12 @@ def heavy_pages(lines: DataFrame, share: float = 0.01) -> DataFrame:
     Candidates come from one pass of Spark's frequent-items sketch (a
     Misra-Gries summary per task, merged), run with half the share so that no
     heavy page is missed.  There are at most ``2 / share`` candidates, a
-    bound fixed by the parameter, so they are broadcast to count their hits
-    exactly in a second pass.
+    bound fixed by the parameter, so they are broadcast; a second pass counts
+    each candidate exactly and folds every other hit into one null group,
+    which also gives the total.
     """
     hits = valid_hits(lines).select("page")
-    candidates = (hits.stat.freqItems(["page"], support=share / 2)
-                      .select(F.explode("page_freqItems").alias("page")))
-    total = hits.agg(F.count(F.lit(1)).alias("_total"))
-    counted = count_by(hits.join(F.broadcast(candidates), "page", "left_semi"), "page")
-    return (counted.crossJoin(F.broadcast(total))
-                   .where(F.col("n") >= F.col("_total") * F.lit(share))
-                   .select("page", "n"))
+    return exact_frequent(hits, "page", share)
 
 
 def status_daily(lines: DataFrame) -> DataFrame:
