@@ -118,3 +118,44 @@ def test_rejected_lines_written_with_reason(spark, tmp_out):
     etl_plans.write_rejected(spark, lines, rules, f"{tmp_out}/rejected")
     got = sorted((r.reason, r.file_path) for r in spark.read.parquet(f"{tmp_out}/rejected").collect())
     assert got == [("no_match", "l/2014-05-29/app.login.1.03"), ("no_rule", "l/2014-05-29/app.debug.1.03")]
+
+
+# Invented beacon lines for the writer tests.
+_BEACON = ('"10.0.0.{a}" [02/Mar/2026:0{h}:10:00 +0800]  "GET /px.gif?browserType={b}&clientType=os{a}&referrer=-&t=1 '
+           'HTTP/1.0"  200 "{p}"')
+
+
+def _beacon_lines(spark):
+    rows = [("logs/26/03/02/01/a.log", _BEACON.format(a=1, h=1, b="chrome", p="b")),
+            ("logs/26/03/02/01/a.log", _BEACON.format(a=2, h=1, b="edge", p="a")),
+            ("logs/26/03/02/02/a.log", _BEACON.format(a=1, h=2, b="chrome", p="é")),
+            ("logs/26/03/02/02/a.log", _BEACON.format(a=3, h=2, b="chrome", p="B")),
+            ("logs/26/03/02/02/a.log", "broken line")]
+    return spark.createDataFrame(rows, "file_path string, line string")
+
+
+def test_text_reports_and_ordered_output(spark, tmp_out):
+    lines = _beacon_lines(spark)
+    weblog_plans.run_client_views(spark, lines, f"{tmp_out}/clients")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/clients").collect()) == ["os1\t2", "os2\t1", "os3\t1"]
+    weblog_plans.run_hourly_views(spark, lines, f"{tmp_out}/hours")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/hours").collect()) == ["2026030201\t2", "2026030202\t2"]
+    weblog_plans.run_ordered_page_views(spark, lines, f"{tmp_out}/ordered")
+    parts = sorted(f for f in os.listdir(f"{tmp_out}/ordered") if f.startswith("part-"))
+    text = []
+    for f in parts:
+        with open(f"{tmp_out}/ordered/{f}", encoding="utf-8") as fh:
+            text += fh.read().splitlines()
+    assert text == ['"B"\t1', '"a"\t1', '"b"\t1', '"é"\t1']
+
+
+def test_daily_browser_output_and_hits_table(spark, tmp_out):
+    lines = _beacon_lines(spark)
+    weblog_plans.run_browser_hourly(spark, lines, f"{tmp_out}/hourly")
+    weblog_plans.run_browser_daily(spark, f"{tmp_out}/hourly", f"{tmp_out}/daily")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/daily/day=26-03-02").collect()) == ["chrome\t3", "edge\t1"]
+    weblog_plans.run_beacon_hits(spark, lines, f"{tmp_out}/hits")
+    hits = spark.read.schema("file_path string, line string, valid boolean, day string, hour string") \
+                .parquet(f"{tmp_out}/hits")
+    assert hits.count() == 5 and hits.where("not valid").count() == 1
+    assert sorted(os.listdir(f"{tmp_out}/hits/day=26-03-02")) == ["hour=01", "hour=02"]
