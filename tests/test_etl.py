@@ -1,9 +1,16 @@
 """Server log ETL on small hand-made files."""
 
+import datetime
+import os
+import re
+
 import pytest
 
+from millrace.catalog import table
 from millrace.functions.regex import count_groups
 from millrace.operators import etl
+from millrace.plans import etl as etl_plans
+from millrace.plans.etl import marked_line_parser
 
 RULE = r"^(\S+) (.{19}),(\d+),(\w+)(;)$"
 # An invented server log record.
@@ -96,3 +103,35 @@ def test_attach_rules(spark):
                               ("l/2014-05-29/app.debug.1.03", "z")])
     got = {r.log_name: (r.groups, r.usable) for r in etl.attach_rules(lines, rules).collect()}
     assert got == {"app.login": (5, True), "app.beat": (2, False), "app.debug": (None, None)}
+
+
+def _parser_records_by_hand(labelled_rows):
+    """The example parser's de-duplicated records, built row by row in Python."""
+    out = set()
+    for r in labelled_rows:
+        g = marked_line_parser(r.line, r.log_name, r.file_day, r.file_hour)
+        if not g or len(g) < 2:
+            continue
+        mark, first = g[0], g[1]
+        server_id = mark.split("=")[-1]
+        head = first[:10]
+        try:
+            is_date = re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", head) is not None and bool(
+                datetime.date.fromisoformat(head))
+        except ValueError:
+            is_date = False
+        out.add((r.file_hour, head if is_date else r.file_day, r.log_name, server_id, mark,
+                 tuple([first, server_id] + g[2:])))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_custom_parser_etl_matches_row_by_row_build(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    labelled = etl.label_server_lines(table(spark, data_dir, "server_lines").select("file_path", "line"))
+    want = _parser_records_by_hand(labelled.select("line", "log_name", "file_day", "file_hour").collect())
+    got = [(r.file_hour, r.log_date, r.log_name, r.server_id, r.mark, tuple(r.fields))
+           for r in etl_plans.custom_parser_etl(spark, data_dir).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
+    assert want
