@@ -94,11 +94,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(values: pa.Array) -> np.ndarray:
+def word_hashes(values: pa.Array, fold_case: bool = False) -> np.ndarray:
     """64-bit hashes of strings, equal in every process: each from all its bytes.
 
     The hash is a polynomial over the string's bytes modulo 2**64 with mixed
-    byte values, finished by a mixing step with the length.
+    byte values, finished by a mixing step with the length.  ``fold_case``
+    treats A-Z as a-z.
     """
     raw, bounds = byte_view(values)
     if not len(values):
@@ -106,6 +107,8 @@ def word_hashes(values: pa.Array) -> np.ndarray:
     lengths = np.diff(bounds)
     out = np.zeros(len(values), np.uint64)
     table = mixed(np.arange(256) + 1)
+    if fold_case:
+        table[65:91] = table[97:123]
     order = np.argsort(-lengths, kind="stable")
     live = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
     factor = np.uint64(0xD6E8FEB86659FD93)
