@@ -5,11 +5,10 @@ functions give each set a signature of minima; sets that agree on a whole band
 of minima share a bucket.  Documents are linked if the sets' intersection makes
 up enough of their union, and each connected component is one group.
 
-Equal sets are handled once.  Within a bucket, everyone is compared with the
-most central member first; pairs that are still in different groups follow.
-Crowded buckets are thinned before that: a set of which too many shingles
-occur nowhere else in the crowd cannot be similar enough to anyone, so
-comparing it is needless.  No pair that could change the groups is left out.
+Equal sets are handled once.  ``linking`` decides which pairs of a bucket are
+compared.  Crowded buckets are thinned for it: a set of which too many shingles
+occur nowhere else in the crowd cannot be similar enough to anyone there.  No
+pair that could change the groups is left out.
 
 Texts without words (null, empty, blank) have an empty set, are linked with
 nothing and form their own groups.  Each input row gives one output row; rows
@@ -27,12 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.components import components
+from millrace.llm.linking import Linker
 from millrace.llm.words import filled, mixed, slices, split_words, word_hashes
 from millrace.session import run_dir
 
 BANDS, ROWS = 32, 4
-CROWD = 32
 SPREAD = 4.0
 
 
@@ -141,101 +139,49 @@ def confirm(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Liken
     return _with_both(close, sets, "members").mapInArrow(alike, "a long, b long")
 
 
-class Groups:
-    """Grows groups of distinct sets, round by round, in a folder of written tables."""
-
-    def __init__(self, documents: DataFrame, like: Likeness):
-        self.spark, self.like = documents.sparkSession, like
-        self.folder = run_dir(self.spark, "near-duplicates")
-        self.described = self.kept(describe(documents, like), "described")
-        # equal sets have equal bands and sketches
-        self.distinct = self.kept(self.described.where("same is not null").groupBy("same").agg(
-            F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"),
-            F.first("sketch").alias("sketch")).where("id is not null"), "distinct")
-        keys = self.distinct.select("id", "size", F.explode("bands").alias("key"))
-        shared = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
-        self.buckets = self.kept(keys.join(shared, "key"), "buckets")
-        wanted = self.buckets.groupBy("id").agg(F.sum("crowd").alias("central"))
-        self.central = self.kept(wanted, "central")
-        texts = documents.select(F.col("doc_id").alias("id"), "text").join(self.central, "id", "left_semi")
-        self.sets = self.kept(sets_of(texts, like), "sets")
-        self.links: DataFrame | None = None
-
-    def kept(self, table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{self.folder}/{name}")
-        return self.spark.read.parquet(f"{self.folder}/{name}")
-
-    def add(self, pairs: DataFrame, name: str) -> None:
-        """Confirm pairs and merge the groups they link."""
-        found = confirm(pairs.distinct(), self.distinct, self.sets, self.like)
-        links = found if self.links is None else self.links.unionAll(found)
-        self.links = self.kept(components(links), name).select(F.col("node").alias("a"), F.col("component").alias("b"))
-
-    def grouped(self, buckets: DataFrame) -> DataFrame:
-        """Bucket rows with their present group, where a bucket still holds several."""
-        group = self.links.select(F.col("a").alias("id"), F.col("b").alias("found"))
-        rows = buckets.join(group, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found")
-        several = rows.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"),
-                                          F.count("*").alias("left")).where("least < most")
-        return rows.join(several.select("key", "left"), "key")
-
-    def hub_pairs(self, rows: DataFrame) -> DataFrame:
-        """Each bucket's most central member with every other one."""
-        ranked = rows.join(self.central, "id")
-        hubs = ranked.groupBy("key").agg(F.max(F.struct("central", (-F.col("id")).alias("minus"))).alias("top"))
-        return (rows.join(hubs.select("key", (-F.col("top.minus")).alias("a")), "key").where("a <> id")
-                .select("a", F.col("id").alias("b"), "key"))
-
-    def all_pairs(self, rows: DataFrame) -> DataFrame:
-        """Pairs from different groups in buckets of bounded size."""
-        side = lambda name: rows.select("key", F.col("id").alias(name), F.col("group").alias(f"group_{name}"))
-        return side("a").join(side("b"), "key").where("a < b and group_a <> group_b").select("a", "b")
-
-    def thinned(self, rows: DataFrame) -> DataFrame:
-        """Crowded buckets without the sets that are too much their own to be like anyone else.
-
-        Of a set with ``size`` shingles, ``common`` occur elsewhere in the
-        crowd.  A partner shares at most those, and has at least the size of
-        the smallest one allowed.
-        """
-        crowd = self.sets.join(rows.select("id").distinct(), "id", "left_semi")
-        held = crowd.select("id", F.explode("members").alias("shingle"))
-        own = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-        alone = own.groupBy("id").agg(F.count("*").alias("own"))
-        common = F.col("size") - F.coalesce("own", F.lit(0))
-        smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
-        partner = F.greatest(F.col("smallest"), F.floor(self.like.percent * F.col("size") / 100), common)
-        return (rows.join(alone, "id", "left").join(smallest, "key")
-                .where(common * 100 >= self.like.percent * (F.col("size") + partner - common)).select(rows.columns))
-
-    def grow(self) -> DataFrame:
-        """``id, component`` of all distinct sets that are linked with another."""
-        self.add(self.hub_pairs(self.buckets).select("a", "b"), "round-0")
-        few = self.kept(self.grouped(self.buckets.where(F.col("crowd") <= CROWD)), "open-1")
-        self.add(self.all_pairs(few), "round-1")
-        crowded, turn = self.grouped(self.buckets.where(F.col("crowd") > CROWD)), 2
-        open_rows = self.kept(self.thinned(crowded).drop("group", "left"), "crowded-1")
-        while True:
-            rows = self.kept(self.grouped(open_rows), f"open-{turn}")
-            if rows.isEmpty():
-                return self.links.toDF("id", "component")
-            few, many = rows.where(F.col("left") <= CROWD), rows.where(F.col("left") > CROWD)
-            hubs = self.kept(self.hub_pairs(many), f"hubs-{turn}")
-            self.add(hubs.select("a", "b").unionAll(self.all_pairs(few)), f"round-{turn}")
-            # a hub has met its whole bucket and can leave it
-            done = hubs.select("key", F.col("a").alias("id")).distinct()
-            open_rows = self.kept(many.join(done, ["key", "id"], "left_anti").drop("group", "left"), f"crowded-{turn}")
-            turn += 1
+def thinned(rows: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """Crowded buckets without the sets that are too much their own to be like anyone else.
+
+    Of a set with ``size`` shingles, ``common`` occur elsewhere in the crowd.
+    A partner shares at most those, and has at least the size of the smallest
+    one allowed.
+    """
+    crowd = sets.join(rows.select("id").distinct(), "id", "left_semi")
+    held = crowd.select("id", F.explode("members").alias("shingle"))
+    own = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+    alone = own.groupBy("id").agg(F.count("*").alias("own"))
+    common = F.col("size") - F.coalesce("own", F.lit(0))
+    smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
+    partner = F.greatest(F.col("smallest"), F.floor(like.percent * F.col("size") / 100), common)
+    return (rows.join(alone, "id", "left").join(smallest, "key")
+            .where(common * 100 >= like.percent * (F.col("size") + partner - common)).select(rows.columns))
 
 
 def near_duplicates(documents: DataFrame, like: Likeness) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document; the id is the component's least."""
-    groups = Groups(documents, like)
-    found = groups.grow()
-    reached = groups.distinct.select("same", "id").join(found, "id", "left").select(
+    spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "near-duplicates")
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    described = kept(describe(documents, like), "described")
+    # equal sets have equal bands and sketches
+    distinct = kept(described.where("same is not null").groupBy("same").agg(
+        F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")).where("id is not null"), "distinct")
+    keys = distinct.select("id", "size", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    buckets = kept(keys.join(shared, "key"), "buckets")
+    wanted = buckets.select("id").distinct()
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
+    sets = kept(sets_of(texts, like), "sets")
+    linker = Linker(buckets, folder, lambda pairs: confirm(pairs, distinct, sets, like),
+                    lambda rows: thinned(rows, sets, like))
+    reached = distinct.select("same", "id").join(linker.groups(), "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))
-    return groups.described.select("doc_id", F.col("size").alias("n_shingles"), "same").join(
-        reached, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return described.select("doc_id", F.col("size").alias("n_shingles"), "same").join(reached, "same", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
