@@ -3,9 +3,9 @@
 Comparing everyone with everyone in a bucket grows with the square of its size,
 so the bucket's most central item meets all others first.  In copies of one
 original this usually links them all.  Small buckets that still hold several
-groups then compare items of different groups.  In crowded ones, further
-central items meet the rest, twice as many in each round.  An item that has met
-its whole bucket leaves it, so the rounds end with no pair left out.
+groups then compare items of different groups.  In crowded ones, the items
+outside the largest group meet all others, more of them in each round.  An item
+that has met its whole bucket leaves it, so the rounds end with no pair left out.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from millrace.llm.components import components
 
 CROWD = 32
+OUTSIDERS, MORE_OUTSIDERS = 16, 8
 
 
 class Linker:
@@ -60,10 +61,19 @@ class Linker:
         ranked = rows.select("key", "id").join(self.central, "id").withColumn("place", F.row_number().over(order))
         return ranked.where(F.col("place") <= count).select("key", F.col("id").alias("a"))
 
-    def _across(self, rows: DataFrame) -> DataFrame:
-        """Pairs from different groups in buckets of bounded size."""
+    def _outsiders(self, rows: DataFrame) -> DataFrame:
+        """The open rows whose item is not in its bucket's largest group."""
+        sizes = rows.groupBy("key", "group").agg(F.count("*").alias("size"))
+        largest = sizes.groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"))
+        return rows.join(largest, "key").where(F.col("group") != F.col("largest.group")).drop("largest")
+
+    def _across(self, rows: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+        """Pairs from different groups of a bucket: all of them, or those with one of its ``hubs``."""
         side = lambda name: rows.select("key", F.col("id").alias(name), F.col("group").alias(f"group_{name}"))
-        return side("a").join(side("b"), "key").where("a < b and group_a <> group_b").select("a", "b")
+        first = side("a") if hubs is None else side("a").join(hubs, ["key", "a"], "left_semi")
+        order = F.lit(True) if hubs is not None else F.col("a") < F.col("b")
+        return first.join(side("b"), "key").where("group_a <> group_b").where(order).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
     def groups(self) -> DataFrame:
         """``id, component`` of every item linked with another; the component is its least id."""
@@ -75,8 +85,8 @@ class Linker:
         rest, turn = self.kept(self.thin(crowded).drop("group", "left"), "crowded-1"), 2
         while not (rows := self.kept(self._open(rest), f"open-{turn}")).isEmpty():
             few, many = rows.where(F.col("left") <= CROWD), rows.where(F.col("left") > CROWD)
-            hubs = self.kept(self._hubs(many, 2 ** (turn - 2)), f"hubs-{turn}")
-            met = many.select("key", F.col("id").alias("b")).join(hubs, "key").where("a <> b").select("a", "b")
+            hubs = self.kept(self._hubs(self._outsiders(many), OUTSIDERS * MORE_OUTSIDERS ** (turn - 2)), f"hubs-{turn}")
+            met = self._across(many, hubs)
             self._merge(met.unionAll(self._across(few)), f"round-{turn}")
             left = many.join(hubs.withColumnRenamed("a", "id"), ["key", "id"], "left_anti").drop("group", "left")
             rest, turn = self.kept(left, f"crowded-{turn}"), turn + 1
