@@ -2,16 +2,19 @@
 
 Comparing everyone with everyone in a bucket grows with the square of its size,
 so the bucket's most central item meets all others first.  In copies of one
-original this usually links them all.  Small buckets that still hold several
-groups then compare items of different groups.  In crowded ones, the items
-outside the largest group meet all others, more of them in each round.  An item
-that has met its whole bucket leaves it, so the rounds end with no pair left out.
+original this links nearly all of them.  Small buckets that still hold several
+groups then pair items of different groups.  In crowded ones, the items outside
+the largest group are looked up among all others; that is done in blocks of
+bounded size, and only pairs that look alike leave a block.  Pairs inside one
+group cannot change it and are never compared again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,75 +22,78 @@ from pyspark.sql.window import Window
 from millrace.llm.components import components
 
 CROWD = 32
-OUTSIDERS, MORE_OUTSIDERS = 16, 8
+BLOCK_WEIGHT = 1 << 18
 
 
-class Linker:
-    """Links items of ``buckets`` (``id, key, crowd`` and any details), in written tables below ``folder``.
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Each bucket's most central item, the one with the most company in all its buckets, with every other one."""
+    central = buckets.groupBy("id").agg(F.sum("crowd").alias("central"))
+    order = Window.partitionBy("key").orderBy(F.desc("central"), "id")
+    ranked = buckets.select("key", "id").join(central, "id").withColumn("place", F.row_number().over(order))
+    hubs = ranked.where("place = 1").select("key", F.col("id").alias("a"))
+    return buckets.select("key", F.col("id").alias("b")).join(hubs, "key").where("a <> b").select("a", "b")
 
-    ``crowd`` is the number of items in the bucket.  ``confirm`` keeps the
-    pairs ``a, b`` that are alike.  ``thin`` may drop rows of crowded buckets
-    whose items cannot be alike to any other item there.
-    """
 
-    def __init__(self, buckets: DataFrame, folder: str, confirm: Callable[[DataFrame], DataFrame],
-                 thin: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self.spark, self.folder = buckets.sparkSession, folder
-        self.buckets, self.confirm, self.thin = buckets, confirm, thin
-        self.central = self.kept(buckets.groupBy("id").agg(F.sum("crowd").alias("central")), "central")
-        self.links: DataFrame | None = None
-
-    def kept(self, table: DataFrame, name: str) -> DataFrame:
-        """The table, written and read again."""
-        table.write.parquet(f"{self.folder}/{name}")
-        return self.spark.read.parquet(f"{self.folder}/{name}")
-
-    def _merge(self, pairs: DataFrame, name: str) -> None:
-        found = self.confirm(pairs.distinct())
-        links = found if self.links is None else self.links.unionAll(found)
-        self.links = self.kept(components(links), name).select(F.col("node").alias("a"), F.col("component").alias("b"))
-
-    def _open(self, rows: DataFrame) -> DataFrame:
-        """Rows of buckets that hold several groups, with each item's ``group`` and the number of rows ``left``."""
-        group = self.links.select(F.col("a").alias("id"), F.col("b").alias("found"))
-        grouped = rows.join(group, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found")
-        several = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"),
-                                             F.count("*").alias("left")).where("least < most")
-        return grouped.join(several.select("key", "left"), "key")
-
-    def _hubs(self, rows: DataFrame, count: int) -> DataFrame:
-        """The ``count`` most central items of each bucket: ``key, a``."""
-        order = Window.partitionBy("key").orderBy(F.desc("central"), "id")
-        ranked = rows.select("key", "id").join(self.central, "id").withColumn("place", F.row_number().over(order))
-        return ranked.where(F.col("place") <= count).select("key", F.col("id").alias("a"))
-
-    def _outsiders(self, rows: DataFrame) -> DataFrame:
-        """The open rows whose item is not in its bucket's largest group."""
-        sizes = rows.groupBy("key", "group").agg(F.count("*").alias("size"))
-        largest = sizes.groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"))
-        return rows.join(largest, "key").where(F.col("group") != F.col("largest.group")).drop("largest")
-
-    def _across(self, rows: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
-        """Pairs from different groups of a bucket: all of them, or those with one of its ``hubs``."""
-        side = lambda name: rows.select("key", F.col("id").alias(name), F.col("group").alias(f"group_{name}"))
-        first = side("a") if hubs is None else side("a").join(hubs, ["key", "a"], "left_semi")
-        order = F.lit(True) if hubs is not None else F.col("a") < F.col("b")
-        return first.join(side("b"), "key").where("group_a <> group_b").where(order).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-    def groups(self) -> DataFrame:
-        """``id, component`` of every item linked with another; the component is its least id."""
-        first = self.buckets.select("key", F.col("id").alias("b")).join(self._hubs(self.buckets, 1), "key")
-        self._merge(first.where("a <> b").select("a", "b"), "round-0")
-        few = self.kept(self._open(self.buckets.where(F.col("crowd") <= CROWD)), "open-0")
-        self._merge(self._across(few), "round-1")
-        crowded = self._open(self.buckets.where(F.col("crowd") > CROWD))
-        rest, turn = self.kept(self.thin(crowded).drop("group", "left"), "crowded-1"), 2
-        while not (rows := self.kept(self._open(rest), f"open-{turn}")).isEmpty():
-            few, many = rows.where(F.col("left") <= CROWD), rows.where(F.col("left") > CROWD)
-            hubs = self.kept(self._hubs(self._outsiders(many), OUTSIDERS * MORE_OUTSIDERS ** (turn - 2)), f"hubs-{turn}")
-            met = self._across(many, hubs)
-            self._merge(met.unionAll(self._across(few)), f"round-{turn}")
-            left = many.join(hubs.withColumnRenamed("a", "id"), ["key", "id"], "left_anti").drop("group", "left")
-            rest, turn = self.kept(left, f"crowded-{turn}"), turn + 1
-        return self.links.toDF("id", "component")
+def _open_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """``key, id, crowd, group, outside, blocks`` of buckets that hold several groups.
+
+    ``outside`` marks items that are not in the bucket's largest group, and
+    ``blocks`` is the number of blocks that the bucket needs.
+    """
+    grouped = buckets.join(links.toDF("id", "found"), "id", "left").select(
+        "key", "id", "crowd", "weight", F.coalesce("found", "id").alias("group"))
+    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("weight").alias("total"))
+    rows = grouped.join(largest, "key").where(F.col("largest.size") < F.col("crowd"))
+    return rows.select("key", "id", "crowd", "group", (F.col("group") != F.col("largest.group")).alias("outside"),
+                       F.ceil(F.col("total") / BLOCK_WEIGHT).alias("blocks"))
+
+
+def _few_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs from different groups in buckets of at most ``CROWD`` items."""
+    side = lambda name: rows.where(F.col("crowd") <= CROWD).select(
+        "key", F.col("id").alias(name), F.col("group").alias(f"group_{name}"))
+    return side("a").join(side("b"), "key").where("a < b and group_a <> group_b").select("a", "b")
+
+
+def _crowded_pairs(rows: DataFrame, contents: DataFrame, alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+    """Pairs of an outside item and one of another group, in larger buckets, whose contents look alike."""
+    whole = rows.where(F.col("crowd") > CROWD).join(contents, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    fields = ("id", "group", "content")
+
+    def blocks(part: DataFrame, side: str) -> DataFrame:
+        return part.groupBy("key", "block").agg(F.collect_list(F.struct(*fields)).alias("items")).select(
+            "key", *(F.col(f"items.{name}").alias(f"{name}_{side}") for name in fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [np.zeros((0, 2), np.int64)]
+            for columns in zip(*(batch.column(f"{name}_{side}") for side in "ab" for name in fields)):
+                ids, groups, items, other_ids, other_groups, others = (column.values for column in columns)
+                apart = groups.to_numpy()[:, None] != other_groups.to_numpy()[None, :]
+                one, other = np.nonzero(apart & alike(items, others))
+                found = np.column_stack([ids.to_numpy()[one], other_ids.to_numpy()[other]])
+                pairs.append(np.sort(found, axis=1))
+            found = np.unique(np.concatenate(pairs), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    met = blocks(whole.where("outside"), "a").join(blocks(whole, "b"), "key").drop("key")
+    return met.mapInArrow(run, "a long, b long")
+
+
+def linked_groups(buckets: DataFrame, contents: DataFrame, folder: str, confirm: Callable[[DataFrame], DataFrame],
+                  alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+    """``id, component`` of every item linked with another; the component is its least id.
+
+    ``buckets`` has ``id, key, crowd, weight``: the number of items with that
+    key, and the item's share of a block of ``BLOCK_WEIGHT``.  ``contents`` has
+    ``id, content``.  ``alike`` compares two arrays of contents and returns a
+    matrix; ``confirm`` keeps the pairs ``a, b`` that are alike indeed.
+    Intermediate tables are written below ``folder``.
+    """
+    spark = buckets.sparkSession
+    links = components(confirm(_hub_pairs(buckets).distinct()))
+    _open_buckets(buckets, links).write.parquet(f"{folder}/open")
+    rows = spark.read.parquet(f"{folder}/open")
+    more = confirm(_few_pairs(rows).unionAll(_crowded_pairs(rows, contents, alike)).distinct())
+    return components(links.toDF("a", "b").unionAll(more)).toDF("id", "component")

@@ -6,9 +6,7 @@ of minima share a bucket.  Documents are linked if the sets' intersection makes
 up enough of their union, and each connected component is one group.
 
 Equal sets are handled once.  ``linking`` decides which pairs of a bucket are
-compared.  Crowded buckets are thinned for it: a set of which too many shingles
-occur nowhere else in the crowd cannot be similar enough to anyone there.  No
-pair that could change the groups is left out.
+compared.
 
 Texts without words (null, empty, blank) have an empty set, are linked with
 nothing and form their own groups.  Each input row gives one output row; rows
@@ -23,10 +21,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.linking import Linker
+from millrace.llm.linking import linked_groups
 from millrace.llm.words import filled, mixed, slices, split_words, word_hashes
 from millrace.session import run_dir
 
@@ -41,6 +40,12 @@ class Likeness:
     words: int = 5
     percent: int = 80
 
+    @property
+    def least_agreement(self) -> float:
+        """Equal minima that alike sets have, but for a chance of about one in 30,000."""
+        share, count = self.percent / 100, BANDS * ROWS
+        return count * share - SPREAD * (count * share * (1 - share)) ** 0.5
+
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; a shorter text is one shingle."""
@@ -117,14 +122,11 @@ def _with_both(pairs: DataFrame, details: DataFrame, column: str) -> DataFrame:
 
 def confirm(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """The pairs ``a, b`` that are alike: first by signatures, then by full sets."""
-    share = like.percent / 100
-    least = (share - SPREAD * (share * (1 - share) / (BANDS * ROWS)) ** 0.5) * BANDS * ROWS
-
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch.column(f"sketch_{side}").to_pylist()), np.uint8)
                           .reshape(-1, BANDS * ROWS) for side in "ab")
-            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= least))
+            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= like.least_agreement))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,22 +141,25 @@ def confirm(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Liken
     return _with_both(close, sets, "members").mapInArrow(alike, "a long, b long")
 
 
-def thinned(rows: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """Crowded buckets without the sets that are too much their own to be like anyone else.
+def alike_sets(one: pa.Array, other: pa.Array, like: Likeness) -> np.ndarray:
+    """Which sets of ``one`` are alike to which of ``other``, as a matrix.
 
-    Of a set with ``size`` shingles, ``common`` occur elsewhere in the crowd.
-    A partner shares at most those, and has at least the size of the smallest
-    one allowed.
+    Each shingle of a set is looked up in a sorted list of the other side's
+    shingles, which says in which sets it occurs.
     """
-    crowd = sets.join(rows.select("id").distinct(), "id", "left_semi")
-    held = crowd.select("id", F.explode("members").alias("shingle"))
-    own = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    alone = own.groupBy("id").agg(F.count("*").alias("own"))
-    common = F.col("size") - F.coalesce("own", F.lit(0))
-    smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
-    partner = F.greatest(F.col("smallest"), F.floor(like.percent * F.col("size") / 100), common)
-    return (rows.join(alone, "id", "left").join(smallest, "key")
-            .where(common * 100 >= like.percent * (F.col("size") + partner - common)).select(rows.columns))
+    sizes = pc.list_value_length(other).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat, owner = other.flatten().to_numpy(), np.repeat(np.arange(len(other)), sizes)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    out = np.zeros((len(one), len(other)), bool)
+    for row, members in enumerate(one):
+        mine = np.sort(members.values.to_numpy())
+        first, last = np.searchsorted(flat, mine), np.searchsorted(flat, mine, "right")
+        count = last - first
+        found = owner[np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)]
+        common = np.bincount(found, minlength=len(other))
+        out[row] = 100 * common >= like.percent * (len(mine) + sizes - common)
+    return out
 
 
 def near_duplicates(documents: DataFrame, like: Likeness) -> DataFrame:
@@ -170,15 +175,16 @@ def near_duplicates(documents: DataFrame, like: Likeness) -> DataFrame:
     distinct = kept(described.where("same is not null").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")).where("id is not null"), "distinct")
-    keys = distinct.select("id", "size", F.explode("bands").alias("key"))
+    keys = distinct.select("id", F.col("size").alias("weight"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     buckets = kept(keys.join(shared, "key"), "buckets")
     wanted = buckets.select("id").distinct()
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
     sets = kept(sets_of(texts, like), "sets")
-    linker = Linker(buckets, folder, lambda pairs: confirm(pairs, distinct, sets, like),
-                    lambda rows: thinned(rows, sets, like))
-    reached = distinct.select("same", "id").join(linker.groups(), "id", "left").select(
+    groups = linked_groups(buckets, sets.withColumnRenamed("members", "content"), folder,
+                           lambda pairs: confirm(pairs, distinct, sets, like),
+                           lambda one, other: alike_sets(one, other, like))
+    reached = distinct.select("same", "id").join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))
     return described.select("doc_id", F.col("size").alias("n_shingles"), "same").join(reached, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
