@@ -31,7 +31,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path``."""
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text as the file ``path``, in place of an earlier one."""
     fs, p = _resolve(spark, path)
-    return int(fs.getContentSummary(p).getLength())
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()

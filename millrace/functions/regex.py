@@ -1,92 +1,16 @@
-"""Facts about regular-expression rules, used to validate ETL rules."""
+"""Facts about regular-expression rules, as the engine that runs them sees them."""
 
 from __future__ import annotations
 
-import re
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
 
-try:
-    import regex as _regex
-except ImportError:  # the standard module is enough for plain patterns
-    _regex = None
 
-
-def count_groups(pattern: str | None) -> int | None:
-    """Number of capturing groups in a Java-syntax pattern, or None if it is invalid.
-
-    Escaped parentheses, parentheses inside character classes, quoted
-    sections (``\\Q...\\E``) and non-capturing constructs (``(?:``, look-around,
-    flags, atomic groups) do not count; named groups ``(?<name>...)`` do.
-    """
+def count_groups(spark: SparkSession, pattern: str | None) -> int | None:
+    """Number of capturing groups in a Java pattern, or None if it does not compile."""
     if pattern is None:
         return None
-    n, depth, i, size = 0, 0, 0, len(pattern)
-    while i < size:
-        ch = pattern[i]
-        if ch == "\\":
-            if pattern.startswith("\\Q", i):
-                end = pattern.find("\\E", i + 2)
-                i = size if end < 0 else end + 2
-                continue
-            i += 2
-            continue
-        if ch == "[":
-            i = _skip_class(pattern, i)
-            if i < 0:
-                return None
-            continue
-        if ch == "(":
-            depth += 1
-            if pattern.startswith("(?", i):
-                if pattern.startswith("(?<", i) and not pattern.startswith(("(?<=", "(?<!"), i):
-                    n += 1
-            else:
-                n += 1
-        elif ch == ")":
-            depth -= 1
-            if depth < 0:
-                return None
-        i += 1
-    if depth != 0 or not _compiles(pattern):
-        return None
-    return n
-
-
-def _skip_class(p: str, i: int) -> int:
-    """Index just past the character class opening at ``i`` (nested classes allowed)."""
-    depth, i = 1, i + 1
-    if i < len(p) and p[i] == "^":
-        i += 1
-    if i < len(p) and p[i] == "]":
-        i += 1
-    while i < len(p):
-        ch = p[i]
-        if ch == "\\":
-            i += 2
-            continue
-        if ch == "[":
-            depth += 1
-        elif ch == "]":
-            depth -= 1
-            if depth == 0:
-                return i + 1
-        i += 1
-    return -1
-
-
-def _unquote(pattern: str) -> str:
-    """Replace Java ``\\Q...\\E`` quoted sections by escaped text."""
-    return re.sub(r"\\Q(.*?)(?:\\E|$)", lambda m: re.escape(m.group(1)), pattern, flags=re.S)
-
-
-def _compiles(pattern: str) -> bool:
-    # Java named groups (?<name>) and possessive quantifiers are accepted by
-    # the third-party ``regex`` module; fall back to ``re`` without it.
-    pattern = _unquote(pattern)
     try:
-        if _regex is not None:
-            _regex.compile(pattern)
-        else:
-            re.compile(pattern)
-        return True
-    except Exception:
-        return False
+        return spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern).matcher("").groupCount()
+    except IllegalArgumentException:
+        return None

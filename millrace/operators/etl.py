@@ -9,10 +9,9 @@ inserted as the second field, and the record date is the first ten
 characters of the first field when they form a ``yyyy-MM-dd`` date, else the
 file's day.
 
-The rules are configuration, not data: a handful per deployment.  They are
-read once on the driver (with a hard size limit) and compiled into one
-``CASE`` expression of literal patterns, so every executor evaluates them in
-generated JVM code and each pattern is compiled once per task.
+The rules are configuration, one per log, and are read once on the driver.
+Lines meet their rule in a broadcast join on the log name.  Lines of one file
+lie together, so each task compiles a pattern once for a whole run of lines.
 """
 
 from __future__ import annotations
@@ -30,10 +29,6 @@ from millrace.functions.regex import count_groups
 from millrace.functions.text import trim_control, with_once
 from millrace.operators import text as text_ops
 
-# Upper bound on the number of rules read onto the driver; rules are
-# per-log configuration and a table larger than this is a usage error.
-MAX_RULES = 10_000
-
 RECORD_KEY = ["file_hour", "log_date", "log_name", "server_id", "mark", "fields"]
 DAILY_KEY = ["log_name", "log_date", "mark", "fields"]
 
@@ -54,10 +49,8 @@ class Rule:
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read ``(log_name, pattern)`` rules onto the driver, with their group counts."""
-    rows = rules.select("log_name", "pattern").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} ETL rules; rules are per-log configuration")
-    return [Rule(r["log_name"], r["pattern"], count_groups(r["pattern"])) for r in rows
+    rows = rules.select("log_name", "pattern").collect()
+    return [Rule(r["log_name"], r["pattern"], count_groups(rules.sparkSession, r["pattern"])) for r in rows
             if r["log_name"] is not None and r["pattern"] is not None]
 
 
@@ -73,42 +66,37 @@ def label_server_lines(lines: DataFrame) -> DataFrame:
                               "log_name": server_log_name(p)})
 
 
-@F.pandas_udf(T.IntegerType())
-def _groups_udf(patterns: pd.Series) -> pd.Series:
-    return patterns.map(count_groups).astype("Int32")
+def checked_rules(rules: DataFrame) -> DataFrame:
+    """The rules with their capturing ``groups`` (null if the pattern does not compile) and ``usable``."""
+    rows = rules.select("log_name", "pattern").collect()
+    counted = [(r["log_name"], r["pattern"], count_groups(rules.sparkSession, r["pattern"])) for r in rows]
+    return (rules.sparkSession.createDataFrame(counted, "log_name string, pattern string, groups int")
+                 .withColumn("usable", F.coalesce(F.col("groups") >= 3, F.lit(False))))
 
 
 def rule_check(rules: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per rule: capturing groups, whether it is usable, and the lines it governs."""
     per_log = labelled.groupBy("log_name").agg(F.count(F.lit(1)).alias("lines"))
-    checked = rules.select("log_name", _groups_udf(F.col("pattern")).alias("groups"))
-    return (checked.join(per_log, "log_name", "left")
-                   .select("log_name", "groups",
-                           F.coalesce(F.col("groups") >= 3, F.lit(False)).alias("usable"),
+    return (checked_rules(rules).join(per_log, "log_name", "left")
+                   .select("log_name", "groups", "usable",
                            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")))
 
 
-def attach_rules(labelled: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add each line's rule (``pattern``, ``groups``, ``usable``); logs without one get nulls.
+def attach_rules(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Add each line's usable rule (``pattern``, ``groups``); logs without one get nulls.
 
-    The rules table is configuration with at most ``MAX_RULES`` rows (checked),
-    so it is broadcast and the lines are never shuffled for the lookup.
+    The rules already fit on the driver, so they are broadcast and the lines
+    are never shuffled for the lookup.  The first rule of a log name counts.
     """
-    if rules.limit(MAX_RULES + 1).count() > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} ETL rules; rules are per-log configuration")
-    checked = rules.select("log_name", "pattern", _groups_udf(F.col("pattern")).alias("groups"))
-    checked = checked.withColumn("usable", F.coalesce(F.col("groups") >= 3, F.lit(False)))
-    return labelled.join(F.broadcast(checked), "log_name", "left")
+    first = {r.log_name: r for r in reversed(usable_rules(rules))}
+    known = labelled.sparkSession.createDataFrame(
+        [(name, r.pattern, r.groups) for name, r in first.items()], "log_name string, pattern string, groups int")
+    return labelled.join(F.broadcast(known), "log_name", "left")
 
 
-def _groups_expr(text: Column, log_name: Column, rules: list[Rule]) -> Column:
-    """Groups 1..n-1 of the first match of the line's rule, or null."""
-    expr = None
-    for r in usable_rules(rules):
-        groups = F.array(*[F.regexp_extract(text, r.pattern, k) for k in range(1, r.groups)])
-        cond = (log_name == F.lit(r.log_name)) & text.rlike(r.pattern)
-        expr = F.when(cond, groups) if expr is None else expr.when(cond, groups)
-    return expr if expr is not None else F.lit(None).cast("array<string>")
+# on lines with their rule and trimmed text
+MATCHED = "coalesce(regexp_instr(_text, pattern) > 0, false)"
+GROUPS = "transform(sequence(1, groups - 1), k -> regexp_extract(_text, pattern, k))"
 
 
 def extract_records(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -120,9 +108,7 @@ def extract_records(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     text = trim_control(F.col("line"))
     trimmed = labelled.withColumn("_text", text).where(F.col("_text") != F.lit(""))
-    g = with_once(trimmed, "_g", _groups_expr(F.col("_text"), F.col("log_name"), rules)) \
-        .where(F.col("_g").isNotNull())
-    return records_from_groups(g)
+    return records_from_groups(with_once(attach_rules(trimmed, rules).where(MATCHED), "_g", F.expr(GROUPS)))
 
 
 def records_from_groups(g: DataFrame) -> DataFrame:
@@ -142,35 +128,24 @@ def records_from_groups(g: DataFrame) -> DataFrame:
                     "file_day")
 
 
-def _matched(text: Column, rules: list[Rule]) -> Column:
-    """True when the line's usable rule matches the trimmed text."""
-    matched = None
-    for r in usable_rules(rules):
-        c = (F.col("log_name") == F.lit(r.log_name)) & text.rlike(r.pattern)
-        matched = c if matched is None else (matched | c)
-    return matched if matched is not None else F.lit(False)
+def _spoken(labelled: DataFrame) -> DataFrame:
+    """Non-blank lines with their trimmed ``_text``."""
+    return labelled.withColumn("_text", trim_control(F.col("line"))).where(F.col("_text") != F.lit(""))
 
 
 def rule_coverage(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per log name and file hour: non-blank lines, lines its rule matches, and the share."""
-    text = trim_control(F.col("line"))
-    flagged = labelled.where(text != F.lit("")).select("log_name", "file_hour", _matched(text, rules).alias("_m"))
-    return (flagged.groupBy("log_name", "file_hour")
-                   .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_m").alias("matched"))
-                   .withColumn("share", F.col("matched") / F.col("lines")))
+    """Per log name, file day and hour: non-blank lines, lines its rule matches, and the share."""
+    return (attach_rules(_spoken(labelled), rules).select("log_name", "file_day", "file_hour", F.expr(MATCHED).alias("_m"))
+            .groupBy("log_name", "file_day", "file_hour")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_m").alias("matched"))
+            .withColumn("share", F.col("matched") / F.col("lines")))
 
 
 def rejected_lines(labelled: DataFrame, rules: list[Rule]) -> DataFrame:
     """Non-blank lines that give no record, with reason ``no_rule`` or ``no_match``."""
-    usable = usable_rules(rules)
-    text = trim_control(F.col("line"))
-    has_rule = F.col("log_name").isin([r.log_name for r in usable]) if usable else F.lit(False)
-    matched = _matched(text, rules)
-    reason = F.when(~has_rule, F.lit("no_rule")).when(~matched, F.lit("no_match"))
-    return (labelled.where(text != F.lit(""))
-                    .withColumn("reason", reason)
-                    .where(F.col("reason").isNotNull())
-                    .select("file_path", "log_name", "reason", "line"))
+    reason = F.when(F.col("pattern").isNull(), F.lit("no_rule")).when(~F.expr(MATCHED), F.lit("no_match"))
+    return (attach_rules(_spoken(labelled), rules).withColumn("reason", reason)
+            .where(F.col("reason").isNotNull()).select("file_path", "log_name", "reason", "line"))
 
 
 def rejected_counts(rejected: DataFrame) -> DataFrame:

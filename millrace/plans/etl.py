@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import table
-from millrace.fs import exists
+from millrace.fs import exists, write_file
 from millrace.operators import etl
 from millrace.session import run_dir
 from millrace.sources.sinks import rebalance, write_text
@@ -141,7 +141,7 @@ def run_hourly_etl(spark: SparkSession, paths: str | Iterable[str], out: str, ru
     ``paths`` is a comma-separated list of paths or globs.  Records are
     written as text lines (fields joined by TAB, ``!``, mark) under
     ``records/file_hour=../log_date=../log_name=..``; a rerun replaces only the
-    partitions it writes.  The per-log count report goes to ``counter/``.
+    partitions it writes.  The per-log count report goes to ``counter/file``.
     ``reducers`` sets the number of output tasks.  Returns the per-log counts.
     """
     lines = etl.label_server_lines(scan_lines(spark, paths))
@@ -156,19 +156,18 @@ def run_hourly_etl(spark: SparkSession, paths: str | Iterable[str], out: str, ru
                   .option("partitionOverwriteMode", "dynamic").partitionBy(*ROUTE).text(f"{out}/records")
         else:
             write_text(routed, f"{out}/records", F.col("line"), mode="overwrite", partition_by=ROUTE)
-        counts = etl.line_counts(records)
-        write_count_report(counts, f"{out}/counter")
+        counts = etl.line_counts(records).collect()
+        counts = spark.createDataFrame(counts, "log_name string, n bigint")  # one row for each log
+        write_count_report(counts, f"{out}/counter/file")
         return counts
     finally:
         records.unpersist()
 
 
 def write_count_report(counts: DataFrame, path: str) -> None:
-    """Write the header line, then one padded line per log name, as one small file."""
-    report = etl.count_report(counts).select(F.lit(1).alias("_o"), "log_name", "report_line")
-    header = counts.sparkSession.createDataFrame([(0, "", etl.REPORT_HEADER)], "_o int, log_name string, report_line string")
-    (header.unionByName(report).repartition(1).sortWithinPartitions("_o", "log_name")
-           .select("report_line").write.mode("overwrite").text(path))
+    """Write the header line, then one padded line per log name, to the file ``path``."""
+    rows = etl.count_report(counts).orderBy("log_name").collect()
+    write_file(counts.sparkSession, path, "".join(f"{line}\n" for line in [etl.REPORT_HEADER, *(r.report_line for r in rows)]))
 
 
 def write_rejected(spark: SparkSession, lines: DataFrame, rules: list[etl.Rule], path: str) -> None:
@@ -179,9 +178,15 @@ def write_rejected(spark: SparkSession, lines: DataFrame, rules: list[etl.Rule],
 
 def run_daily_merge(spark: SparkSession, records: DataFrame, out: str) -> None:
     """Write daily records under ``log_date=../log_name=..``; re-merging a day replaces that day."""
-    daily = rebalance(etl.merge_daily(records), ["log_date", "log_name"])
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("log_date", "log_name").parquet(out))
+    daily = etl.merge_daily(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # one write per day replaces the day's folder with all its logs
+        for row in daily.select("log_date").distinct().collect():
+            day = daily.where(F.col("log_date").eqNullSafe(F.lit(row["log_date"]))).drop("log_date")
+            (rebalance(day, ["log_name"]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                .partitionBy("log_name").parquet(f"{out}/log_date={row['log_date']}"))
+    finally:
+        daily.unpersist()
 
 
 DAILY_SCHEMA = ("server_id string, mark string, fields array<string>, "
@@ -214,20 +219,18 @@ def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
                 .select("log_date", "log_name", "server_id", "mark", "fields")
 
 
-def daily_records_upsert(spark, data_dir, hours_per_delivery: int = 6):
-    """Merge file hours' records into a daily table, deliveries arriving latest hour first.
+def daily_records_upsert(spark, data_dir):
+    """Merge each day's hourly files into a daily table, deliveries arriving latest day first.
 
-    Hours are grouped into deliveries of ``hours_per_delivery``; the merge
-    keeps the first stored copy of a key, so the final table does not depend
-    on the order or grouping of deliveries.
+    The merge keeps the first stored copy of a key, so the final table does
+    not depend on the order or grouping of deliveries.
     """
-    records = etl.dedupe_hourly(_records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    records = _records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{run_dir(spark, 'daily_records_upsert')}/daily"
-    hours = sorted((r["file_hour"] for r in records.select("file_hour").distinct().collect()), reverse=True)
+    days = sorted((r["file_day"] for r in records.select("file_day").distinct().collect()), reverse=True)
     try:
-        for i in range(0, len(hours), hours_per_delivery):
-            delivery = hours[i:i + hours_per_delivery]
-            upsert_daily(spark, path, records.where(F.col("file_hour").isin(delivery)))
+        for day in days:
+            upsert_daily(spark, path, records.where(F.col("file_day") == day))
     finally:
         records.unpersist()
-    return read_daily(spark, path)
+    return read_daily(spark, path) if days else etl.dedupe_hourly(records).drop("file_hour")

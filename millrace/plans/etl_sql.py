@@ -107,10 +107,10 @@ SELECT word, count(*) AS n FROM (
 """
 
 ETL_RULE_COVERAGE_HOURLY_SQL = f"""
-SELECT l.log_name, l.file_hour, count(*) AS lines,
+SELECT l.log_name, l.file_day, l.file_hour, count(*) AS lines,
        count(*) FILTER (WHERE r.groups >= 3 AND regexp_matches(l.t, r.pattern)) AS matched,
        (count(*) FILTER (WHERE r.groups >= 3 AND regexp_matches(l.t, r.pattern))) / count(*) AS share
 FROM ({LABELLED_LINES_SQL}) l LEFT JOIN ({ETL_RULES_SQL}) r USING (log_name)
 WHERE l.t <> ''
-GROUP BY l.log_name, l.file_hour
+GROUP BY l.log_name, l.file_day, l.file_hour
 """

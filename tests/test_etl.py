@@ -28,9 +28,15 @@ def _rules(spark, pairs):
 
 @pytest.mark.parametrize("pattern,groups", [
     (RULE, 5), (r"^(\S+) (alive)$", 2), (r"a\(b(?:c)(?<n>d)[(]", 1), ("(a", None), (r"(?<=x)(y)", 1),
-    (r"(\Q(x)\E)(y)", 2)])
-def test_count_groups(pattern, groups):
-    assert count_groups(pattern) == groups
+    (r"(\Q(x)\E)(y)", 2), (r"(?<name>\p{L})(\h\R)", 2), (r"(\p{javaUpperCase})", 1), (r"(?P<a>x)", None), (None, None)])
+def test_count_groups(spark, pattern, groups):
+    assert count_groups(spark, pattern) == groups
+
+
+def test_very_many_rules(spark):
+    rules = _rules(spark, [(f"log{i}", rf"^(\S+) (x{i}),(\w)$") for i in range(12_000)])
+    lines = _labelled(spark, [("l/2014-05-29/log11999.1.03", "m=1 x11999,z"), ("l/2014-05-29/log5.1.03", "m=1 x6,z")])
+    assert [(r.log_name, r.fields) for r in etl.extract_records(lines, rules).collect()] == [("log11999", ["x11999", "1"])]
 
 
 def test_labels_from_path(spark):
@@ -97,12 +103,11 @@ def test_python_parser(spark):
 
 
 def test_attach_rules(spark):
-    rules = spark.createDataFrame([("app.login", RULE), ("app.beat", r"^(\S+) (alive)$")],
-                                  "log_name string, pattern string")
+    rules = _rules(spark, [("app.login", RULE), ("app.beat", r"^(\S+) (alive)$")])
     lines = _labelled(spark, [("l/2014-05-29/app.login.1.03", "x"), ("l/2014-05-29/app.beat.1.03", "y"),
                               ("l/2014-05-29/app.debug.1.03", "z")])
-    got = {r.log_name: (r.groups, r.usable) for r in etl.attach_rules(lines, rules).collect()}
-    assert got == {"app.login": (5, True), "app.beat": (2, False), "app.debug": (None, None)}
+    got = {r.log_name: (r.pattern, r.groups) for r in etl.attach_rules(lines, rules).collect()}
+    assert got == {"app.login": (RULE, 5), "app.beat": (None, None), "app.debug": (None, None)}
 
 
 def _parser_records_by_hand(labelled_rows):
