@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import table
+from millrace.fs import exists
 from millrace.functions.paths import access_day
 from millrace.operators import combined, weblog
 from millrace.session import run_dir
@@ -255,27 +256,26 @@ def ingest_beacon_folders(spark: SparkSession, lines: DataFrame, table_path: str
                           batch_id: int) -> None:
     """Load whole hour folders into the hits table, replacing any earlier load of them.
 
-    The table is partitioned by path day and hour (one partition per hour
-    folder), written with dynamic partition overwrite, so a folder sent again
-    replaces its rows instead of adding to them.  The folders are then
+    The table has one partition per folder, written with dynamic partition
+    overwrite, so a folder sent again replaces its own rows instead of adding
+    to them, and no other folder's.  The folders are then
     recorded in ``<table>/_manifest`` with the batch id, which tells a
     restarted run what is already loaded.
     """
-    batch = lines.where(folder_of(F.col("file_path")).isin(folders))
-    hits = rebalance(weblog.parse_beacon_log(batch).select(*INGEST_COLUMNS), ["day", "hour"])
+    folder = folder_of(F.col("file_path"))
+    batch = lines.where(folder.isin(folders))
+    hits = rebalance(weblog.parse_beacon_log(batch).select(*INGEST_COLUMNS, folder.alias("folder")), ["folder"])
     (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "hour").parquet(f"{table_path}/hits"))
+         .partitionBy("folder").parquet(f"{table_path}/hits"))
     (spark.createDataFrame([(f, batch_id) for f in folders], "folder string, batch int")
           .write.mode("append").parquet(f"{table_path}/_manifest"))
 
 
 def loaded_folders(spark: SparkSession, table_path: str) -> set[str]:
     """Folders recorded as loaded (empty for a new table)."""
-    try:
-        rows = spark.read.parquet(f"{table_path}/_manifest").select("folder").distinct().collect()
-    except Exception:
+    if not exists(spark, f"{table_path}/_manifest"):
         return set()
-    return {r["folder"] for r in rows}
+    return {r["folder"] for r in spark.read.parquet(f"{table_path}/_manifest").select("folder").distinct().collect()}
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -283,10 +283,13 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
                  .parquet(f"{table_path}/hits").select(*INGEST_COLUMNS))
 
 
-def incremental_beacon_ingest(spark, data_dir):
-    """Load the beacon hour folders two path days per batch, then send the first batch again."""
+def incremental_beacon_ingest(spark, data_dir, table_path=None):
+    """Load the beacon hour folders two path days per batch, then send the first batch again.
+
+    With the ``table_path`` of an earlier run, folders that it has loaded are passed over.
+    """
     lines = _beacon(spark, data_dir)
-    table_path = run_dir(spark, "incremental_beacon_ingest")
+    table_path = table_path or run_dir(spark, "incremental_beacon_ingest")
     per_folder = (lines.select(folder_of(F.col("file_path")).alias("folder"),
                                access_day(F.col("file_path")).alias("day")).distinct().collect())
     days = sorted({r["day"] for r in per_folder})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.paths import access_path_hour
 from millrace.functions.times import day_text, from_seconds, seconds
 from millrace.operators import etl, ledger, weblog
 from millrace.sources.text import LINES_SCHEMA
@@ -50,6 +51,8 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, once: bool, handler=
     watched and stopped.  ``handler`` replaces the sink as the per-batch
     function when the batch needs reshaping first.
     """
+    if isinstance(sink, UpsertSink) and sink.schema is None:
+        sink.schema = df.schema
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
         .foreachBatch(handler or sink)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -76,20 +79,23 @@ def hourly_views(lines: DataFrame, out: str, checkpoint: str, late: str = "30 ho
     return _start(counts, UpsertSink(out, ["window_start"]), checkpoint, "update", once)
 
 
-def daily_distinct_ips(lines: DataFrame, out: str, checkpoint: str, late: str = "30 hours",
+def daily_distinct_ips(lines: DataFrame, out: str, checkpoint: str, late: str = "54 hours",
                        once: bool = True) -> UpsertSink:
     """Exact distinct addresses per day of line time.
 
     Each (day, address) pair passes once through a de-duplication kept in
     the checkpoint for ``late`` past its first sighting; the sink adds the
-    new pairs of each batch to the stored per-day counts.
+    new pairs of each batch to the stored per-day counts.  Time is that of the
+    folder a line arrives in.  A day's lines arrive from its first hour until
+    30 hours after its last, so pairs are remembered for a day and 30 hours.
     """
     pairs = (weblog.valid_hits(lines).where(F.col("ts").isNotNull())
              .select(day_text(F.col("ts")).alias("day"), "remote_addr",
-                     event_time(F.col("ts")).alias("et"))
+                     event_time(F.coalesce(access_path_hour(F.col("file_path")), F.col("ts"))).alias("et"))
              .withWatermark("et", late)
              .dropDuplicatesWithinWatermark(["day", "remote_addr"]))
     sink = UpsertSink(out, ["day"], mode="add", values=["n"])
+    sink.schema = "day string, n bigint"
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         sink(batch.groupBy("day").agg(F.count(F.lit(1)).alias("n")), batch_id)
@@ -122,10 +128,19 @@ def etl_counts(lines: DataFrame, rules: list[etl.Rule], out: str, checkpoint: st
 
 
 def _record_time(records: DataFrame) -> DataFrame:
-    """Event time of a record: its file's day plus the file's hour label."""
-    text = F.concat(F.col("file_day"), F.lit(" "), F.col("file_hour"), F.lit(":00:00"))
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    return records.withColumn("et", F.coalesce(instant, F.timestamp_seconds(F.lit(0))))
+    """Event time of a record: its file's day plus the file's hour label.
+
+    Where the hour cannot be read, the day's last hour stands in, and where the
+    day cannot be read either, that of the record's date, so that such records
+    are not taken for late ones.
+    """
+    def at(day: str, hour: Column) -> Column:
+        text = F.concat(F.col(day), F.lit(" "), hour, F.lit(":00:00 +0000"))
+        return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+    last = F.lit("23")
+    return records.withColumn("et", F.coalesce(at("file_day", F.col("file_hour")), at("file_day", last),
+                                               at("log_date", last), F.timestamp_seconds(F.lit(0))))
 
 
 def record_dedup(lines: DataFrame, rules: list[etl.Rule], out: str, checkpoint: str,

@@ -33,6 +33,7 @@ class UpsertSink:
         self.path, self.keys, self.mode, self.values = path.rstrip("/"), keys, mode, values or []
         self.buckets, self.full_every = buckets, full_every
         self.query = None  # the streaming query feeding this sink, once started
+        self.schema = None  # of the table while no batch has brought any row
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
@@ -80,11 +81,11 @@ class UpsertSink:
             cond = cond & old[k].eqNullSafe(rows[k])
         return old.join(rows, cond, "left_anti").unionByName(rows)
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The current table: the latest version of every bucket."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table: the latest version of every bucket, or an empty table."""
         latest = self._latest(spark)
         if not latest:
-            return None
+            return spark.createDataFrame([], self.schema)
         return spark.read.parquet(*[f"{self.path}/v={v}/_bucket={b}" for b, v in sorted(latest.items())])
 
 

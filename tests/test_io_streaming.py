@@ -64,7 +64,7 @@ def test_hourly_etl_job(spark, tmp_out):
     etl_plans.run_hourly_etl(spark, f"{tmp_out}/srv/*/*", out, rules, reducers=2)
     written = spark.read.text(f"{out}/records/file_hour=03/log_date=2014-05-30/log_name=app.login").collect()
     assert [r.value for r in written] == ["2014-05-30 00:00:00\t11142\t42\tview!s_ln=7#srbip=192.0.2.9#srbgn=11142"]
-    report = [r.value for r in spark.read.text(f"{out}/counter").collect()]
+    report = [r.value for r in spark.read.text(f"{out}/counter/file").collect()]
     assert report == ["           contain         Analyze", "app.login" + " " * 61 + "2"]
 
 
@@ -182,3 +182,24 @@ def _write_text(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as f:
         f.write(text)
+
+
+def test_streams_without_a_valid_line_give_empty_tables(spark, tmp_out):
+    lines = [("logs/26/03/02/16/beacon-a.log", "broken")]
+    spark.createDataFrame(lines, "file_path string, line string").write.parquet(f"{tmp_out}/in")
+    stream = jobs.stream_lines(spark, f"{tmp_out}/in")
+    for number, job in enumerate((jobs.page_views, jobs.hourly_views, jobs.daily_distinct_ips, jobs.monthly_profit)):
+        table = job(stream, f"{tmp_out}/out{number}", f"{tmp_out}/state{number}").read(spark)
+        assert table.count() == 0 and table.columns
+
+
+def test_late_addresses_count_for_their_own_day(spark, tmp_out):
+    # made-up beacon lines, one file for each micro-batch; the last holds a line of the day before
+    times = ["03/Mar/2026:16:59:59", "03/Mar/2026:16:30:00", "02/Mar/2026:10:00:05"]
+    for number, time in enumerate(times):
+        line = f'"192.0.2.{number}" [{time} +0800]  "GET /px.gif?browserType=b&clientType=c&referrer=-&t=1 HTTP/1.0"  200 "http://x/"'
+        (spark.createDataFrame([(f"logs/26/03/03/16/beacon-{number}.log", line)], "file_path string, line string")
+              .coalesce(1).write.mode("append").parquet(f"{tmp_out}/in"))
+    stream = jobs.stream_lines(spark, f"{tmp_out}/in", files_per_trigger=1)
+    table = jobs.daily_distinct_ips(stream, f"{tmp_out}/out", f"{tmp_out}/state").read(spark)
+    assert sorted((r.day, r.n) for r in table.collect()) == [("2026-03-02", 1), ("2026-03-03", 2)]
