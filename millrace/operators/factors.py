@@ -3,7 +3,9 @@
 Prediction for a (user, item) pair is ``mu + b_item + b_user + u . v``, where
 the biases are shrunk averages of residuals (computed with grouped
 aggregations) and the factors ``u``, ``v`` come from Spark ML's alternating
-least squares fitted to what the biases leave unexplained.  Unknown users or
+least squares fitted to what the biases leave unexplained.  Spark ML takes
+32-bit ids only, so users and items are numbered first, and the numbers are
+kept with the biases.  Unknown users or
 items fall back to the terms that exist.  Predictions are clipped to the
 rating scale.
 """
@@ -16,8 +18,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest id ALS accepts: it indexes users and items with 32-bit integers.
-MAX_ALS_ID = 2**31 - 1
+from millrace.operators.ordering import number_in_order
 
 
 def labelled_pairs(ratings: DataFrame) -> DataFrame:
@@ -47,12 +48,11 @@ class TasteModel:
         user_bias = (with_item.groupBy("user_id")
                               .agg((F.sum(F.col("label") - F.lit(mu) - F.col("b_item"))
                                     / (F.count(F.lit(1)) + F.lit(user_shrink))).alias("b_user")))
-        item_bias, user_bias = item_bias.checkpoint(), user_bias.checkpoint()
+        item_bias, user_bias = number_in_order(item_bias, "item_id", "item"), number_in_order(user_bias, "user_id", "user")
         resid = (with_item.join(user_bias, "user_id", "left")
-                          .select(F.col("user_id").cast("int").alias("user"),
-                                  F.col("item_id").cast("int").alias("item"),
+                          .join(item_bias.select("item_id", "item"), "item_id")
+                          .select(F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"),
                                   (F.col("label") - F.lit(mu) - F.col("b_item") - F.col("b_user")).alias("resid")))
-        _check_ids(train)
         als = ALS(rank=rank, regParam=reg, maxIter=iterations, userCol="user", itemCol="item",
                   ratingCol="resid", coldStartStrategy="nan", seed=seed, nonnegative=False)
         return cls(mu, item_bias, user_bias, als.fit(resid))
@@ -62,12 +62,12 @@ class TasteModel:
         scored = (pairs.join(self.item_bias, "item_id", "left")
                        .join(self.user_bias, "user_id", "left"))
         if self.factors is not None:
-            scored = self.factors.transform(scored.withColumn("user", F.col("user_id").cast("int"))
-                                                  .withColumn("item", F.col("item_id").cast("int")))
+            known = {name: F.coalesce(F.col(name), F.lit(-1)).cast("int") for name in ("user", "item")}
+            scored = self.factors.transform(scored.withColumns(known))
             f = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
             scored = scored.withColumn("_f", f).drop("prediction", "user", "item")
         else:
-            scored = scored.withColumn("_f", F.lit(0.0))
+            scored = scored.withColumn("_f", F.lit(0.0)).drop("user", "item")
         raw = (F.lit(self.mu) + F.coalesce(F.col("b_item"), F.lit(0.0)) + F.coalesce(F.col("b_user"), F.lit(0.0))
                + F.coalesce(F.col("_f"), F.lit(0.0)))
         return (scored.withColumn("prediction", F.least(F.greatest(raw, F.lit(self.low)), F.lit(self.high)))
@@ -90,13 +90,6 @@ class TasteModel:
                    ALSModel.load(f"{path}/factors"), s["low"], s["high"])
 
 
-def _check_ids(pairs: DataFrame) -> None:
-    bad = pairs.where((F.col("user_id") < 0) | (F.col("user_id") > MAX_ALS_ID)
-                      | (F.col("item_id") < 0) | (F.col("item_id") > MAX_ALS_ID)).limit(1).count()
-    if bad:
-        raise ValueError("user and item ids must fit in 32 bits for the factor model")
-
-
 def rmse(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
     return scored.agg(F.sqrt(F.avg((F.col(label) - F.col(prediction)) ** 2))).first()[0]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def exact_frequent(df: DataFrame, col: str, share: float) -> DataFrame:
@@ -13,7 +14,8 @@ def exact_frequent(df: DataFrame, col: str, share: float) -> DataFrame:
     grouped = (df.join(F.broadcast(candidates), col, "left")
                  .groupBy(F.when(F.col("_cand"), F.col(col)).alias(col))
                  .agg(F.count(F.lit(1)).alias("n")))
-    total = grouped.agg(F.sum("n").alias("_total"))
-    return (grouped.where(F.col(col).isNotNull()).crossJoin(F.broadcast(total))
+    # the few candidates and one row for all other values fit in one window
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    return (grouped.withColumn("_total", total).where(F.col(col).isNotNull())
                    .where(F.col("n") >= F.col("_total") * F.lit(share))
                    .select(col, "n"))

@@ -2,7 +2,8 @@
 
 import os
 
-from millrace.operators import etl
+from millrace.operators import etl, ledger
+from millrace.operators.factors import TasteModel
 from millrace.plans import etl as etl_plans
 from millrace.plans import graph as graph_plans
 from millrace.plans import ledger as ledger_plans
@@ -68,6 +69,7 @@ def test_cells_and_words_text(spark, tmp_out):
 def test_daily_merge_replaces_a_day(spark, tmp_out):
     cols = "file_hour string, log_date string, log_name string, server_id string, mark string, fields array<string>"
     day1 = spark.createDataFrame([("03", "2014-05-30", "app", "9", "m=9", ["x", "9"]),
+                                  ("03", "2014-05-30", "gone", "9", "m=9", ["w", "9"]),
                                   ("04", "2014-05-30", "app", "9", "m=9", ["x", "9"]),
                                   ("03", "2014-05-31", "app", "9", "n=9", ["y", "9"])], cols)
     out = f"{tmp_out}/daily"
@@ -159,3 +161,29 @@ def test_daily_browser_output_and_hits_table(spark, tmp_out):
                 .parquet(f"{tmp_out}/hits")
     assert hits.count() == 5 and hits.where("not valid").count() == 1
     assert sorted(os.listdir(f"{tmp_out}/hits/day=26-03-02")) == ["hour=01", "hour=02"]
+
+
+def test_folders_of_two_sites_do_not_replace_each_other(spark, tmp_out):
+    # made-up beacon lines
+    lines = spark.createDataFrame([(f"{site}/26/03/02/01/beacon-a.log", site) for site in ("siteA", "siteB")],
+                                  "file_path string, line string")
+    for number, site in enumerate(("siteA", "siteB", "siteA")):
+        weblog_plans.ingest_beacon_folders(spark, lines, f"{tmp_out}/hits", [f"{site}/26/03/02/01"], number)
+    found = weblog_plans.read_ingested(spark, f"{tmp_out}/hits").collect()
+    assert sorted(r.line for r in found) == ["siteA", "siteB"]
+
+
+def test_amounts_beyond_64_bits_are_set_apart(spark):
+    lines = spark.createDataFrame([("biz/sell/a.csv", f"1,{2 ** 40},{2 ** 40},2025-01-02"), ("biz/sell/a.csv", "2,3,4,2025-01-02"),
+                                   ("biz/purchase/a.csv", "2,1,5,2025-01-02")], "file_path string, line string")
+    assert ledger.bad_lines(lines).count() == 1
+    assert [tuple(r) for r in ledger.monthly_profit(lines).collect()] == [("2025-01", 12, 5, 0, 7)]
+
+
+def test_taste_model_takes_ids_beyond_32_bits(spark):
+    train = spark.createDataFrame([(2 ** 40 + u, 2 ** 50 + i, float(1 + (u + i) % 4)) for u in range(12) for i in range(9)],
+                                  "user_id long, item_id long, label double")
+    asked = train.drop("label").unionAll(spark.createDataFrame([(5, 5)], "user_id long, item_id long"))
+    found = TasteModel.fit(train, rank=2, iterations=2).predict(asked)
+    assert set(found.columns) == {"user_id", "item_id", "prediction"}
+    assert found.where("prediction between 0.5 and 5").count() == asked.count()
