@@ -1,6 +1,6 @@
 """Standard combined access logs (``addr - user [time] "GET path HTTP/1.1" status bytes "ref" "agent"``).
 
-A line is split on single spaces.  It is a hit when it has at least 13 tokens
+A line is split on single spaces after trailing spaces are removed.  It is a hit when it has at least 13 tokens
 and token 8 is an integer: address 0, user 1, time 3 (without ``[``), page 6,
 status 8, bytes 9, referrer 10 and the first two agent tokens 11 and 12.
 Quotes are kept.  Hits with status below 400 are valid.
@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import referrer_domain, to_int, to_long, with_once
+from millrace.functions.text import referrer_domain, rtrim_spaces, to_int, to_long, with_once
 from millrace.functions.times import hour_key, parse_log_time
 
 
 def parse_combined_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Hits of combined log lines; lines that are not hits are left out."""
-    staged = with_once(lines, "_t", F.split(F.col(line_col), " "))
+    staged = with_once(lines, "_t", F.split(rtrim_spaces(F.col(line_col)), " "))
     t = F.col("_t")
 
     def tok(i):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.catalog import table
 from millrace.fs import exists, write_file
-from millrace.operators import etl
+from millrace.operators import etl, players
 from millrace.session import run_dir
 from millrace.sources.sinks import rebalance, write_text
 from millrace.sources.text import scan_lines
@@ -132,6 +132,16 @@ def custom_parser_etl(spark, data_dir):
     return etl.dedupe_hourly(etl.apply_parser(lines, marked_line_parser))
 
 
+def role_retention(spark, data_dir):
+    """How many of each day's new player roles log in again on later days."""
+    return players.role_retention(etl.merge_daily(_records(spark, data_dir)))
+
+
+def server_revenue_daily(spark, data_dir):
+    """Each game server's daily revenue per currency, every payment counted once."""
+    return players.server_revenue(etl.merge_daily(_records(spark, data_dir)))
+
+
 # --- jobs over raw files -----------------------------------------------------
 
 def run_hourly_etl(spark: SparkSession, paths: str | Iterable[str], out: str, rules: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.catalog import table
 from millrace.fs import exists
 from millrace.functions.paths import access_day
-from millrace.operators import combined, weblog
+from millrace.operators import combined, visitors, weblog
 from millrace.session import run_dir
 from millrace.sources.sinks import key_value_text, rebalance, write_ordered_text, write_text
 from millrace.sources.text import scan_counts, scan_lines
@@ -242,6 +242,16 @@ def combined_referrer_domain_views(spark, data_dir):
     return combined.referrer_domain_views(_combined(spark, data_dir))
 
 
+def visitor_sessions(spark, data_dir):
+    """Visits per client address, ended by pauses of more than 30 minutes."""
+    return visitors.sessions(_beacon(spark, data_dir))
+
+
+def client_error_profile(spark, data_dir):
+    """Requests and errors of every client address over both kinds of log."""
+    return visitors.error_profile(_beacon(spark, data_dir), _combined(spark, data_dir))
+
+
 # --- incremental ingest of hour folders --------------------------------------
 
 INGEST_COLUMNS = ["file_path", "line", "valid", "day", "hour"]

@@ -117,7 +117,7 @@ BEACON_FILE_LINE_COUNTS_SQL = (
 # Combined log lines: split on single spaces; a hit has 13 or more tokens and
 # an integer status (token 8).
 COMBINED_HITS_SQL = r"""
-WITH t AS (SELECT string_split(line, ' ') AS tok FROM combined_lines)
+WITH t AS (SELECT string_split(rtrim(line, ' '), ' ') AS tok FROM combined_lines)
 SELECT tok[1] AS remote_addr, tok[2] AS remote_user,
        try_strptime(substr(tok[4], 2), '%d/%b/%Y:%H:%M:%S') AS ts,
        tok[7] AS page, TRY_CAST(tok[9] AS INTEGER) AS status,
