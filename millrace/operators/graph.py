@@ -83,7 +83,9 @@ class RankGraph:
     one job per step, with the scalars entering the next plan as literals.
     """
 
-    def __init__(self, links: DataFrame, damping: float = 0.85, partitions: int | None = None):
+    def __init__(self, links: DataFrame, damping: float = 0.85, partitions: int | None = None,
+                 pages: DataFrame | None = None):
+        """``pages`` (``id``) adds nodes that no link names."""
         spark = links.sparkSession
         self.damping = damping
         weights = transition_weights(links).persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,7 +95,8 @@ class RankGraph:
         p = partitions or max(2, min(shuffle_partitions(spark), math.ceil(n_links / LINKS_PER_PARTITION)))
         self.partitions = p
         wsum = weights.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("wsum"))
-        self.nodes = (node_ids(links).join(wsum, "id", "left").repartition(p, "id")
+        ids = node_ids(links) if pages is None else node_ids(links).union(pages.select("id")).distinct()
+        self.nodes = (ids.join(wsum, "id", "left").repartition(p, "id")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.n = self.nodes.count()
         # With a bounded node count the ranks are broadcast each step and the
@@ -120,8 +123,12 @@ class RankGraph:
         for df in (self.weights, self.nodes):
             df.unpersist()
 
-    def initial(self, value: float = 1.0) -> DataFrame:
-        return self.nodes.select("id", F.lit(value).alias("rank"), "wsum")
+    def initial(self, value: float = 1.0, given: DataFrame | None = None) -> DataFrame:
+        """Starting ranks: those of ``given`` (``id, rank``), and ``value`` for all other nodes."""
+        if given is None:
+            return self.nodes.select("id", F.lit(value).alias("rank"), "wsum")
+        return self.nodes.join(given.select("id", F.col("rank").alias("_given")), "id", "left").select(
+            "id", F.coalesce("_given", F.lit(value)).alias("rank"), "wsum")
 
     def metrics(self, has_change: bool) -> list:
         d = self.damping
@@ -222,8 +229,8 @@ def read_ranks(spark: SparkSession, path: str, with_change: bool = False) -> Dat
 
 
 def run_steps(spark: SparkSession, graph: RankGraph, steps: int, state_dir: str,
-              normalise_each: bool = True) -> DataFrame:
-    """Apply ``steps`` rank steps from ranks of one, keeping every finished step.
+              normalise_each: bool = True, given: DataFrame | None = None) -> DataFrame:
+    """Apply ``steps`` rank steps from ranks of one, or ``given`` ones, keeping every finished step.
 
     Step ``k``'s ranks are written to ``state_dir/step=k``; a rerun with the
     same ``state_dir`` resumes after the last finished step.  Writing each
@@ -233,7 +240,7 @@ def run_steps(spark: SparkSession, graph: RankGraph, steps: int, state_dir: str,
     """
     done = _finished_steps(spark, state_dir)
     start = max([s for s in done if s <= steps], default=0)
-    ranks = graph.initial() if start == 0 else read_ranks(spark, f"{state_dir}/step={start}")
+    ranks = graph.initial(given=given) if start == 0 else read_ranks(spark, f"{state_dir}/step={start}")
     st = graph.stats(ranks)
     for k in range(start + 1, steps + 1):
         path = f"{state_dir}/step={k}"

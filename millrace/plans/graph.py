@@ -9,6 +9,7 @@ from millrace.catalog import table
 from millrace.operators import graph
 from millrace.session import run_dir
 from millrace.sources.sinks import write_text
+from millrace.sources.text import scan_delimited, scan_lines
 
 DAMPING = 0.85
 STEPS = 10
@@ -54,6 +55,29 @@ def run_pagerank(spark: SparkSession, links: DataFrame, state_dir: str, steps: i
         g.release()
 
 
+def run_pagerank_files(spark: SparkSession, links: str, ranks: str, pages: DataFrame, out: str, steps: int = STEPS,
+                       damping: float = DAMPING) -> DataFrame:
+    """Rank pages from text files of links (``src,dst``) and earlier ranks (``id,rank``).
+
+    ``pages`` (``id``) lists pages to rank beside those in the files.  The new
+    ranks go to ``out`` as ``id,rank`` text, from which a later run can start.
+    Lines that cannot be read are left out; an id's greatest earlier rank counts.
+    """
+    def rows(paths, columns):
+        return scan_delimited(scan_lines(spark, paths), columns).where("ok").drop("ok")
+
+    given = rows(ranks, [("id", "bigint"), ("rank", "double")])
+    nodes = pages.select("id").union(given.select("id")).where("id is not null")
+    g = graph.RankGraph(rows(links, [("src", "bigint"), ("dst", "bigint")]), damping, pages=nodes)
+    try:
+        start = given.groupBy("id").agg(F.max("rank").alias("rank"))
+        result = graph.normalise(graph.run_steps(spark, g, steps, run_dir(spark, "pagerank-files"), given=start))
+        write_ranks(result, out)
+        return result
+    finally:
+        g.release()
+
+
 def pagerank(spark, data_dir):
     """Ranks after ten steps, normalised to sum one."""
     return run_pagerank(spark, _links(spark, data_dir), run_dir(spark, "pagerank"))

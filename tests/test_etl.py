@@ -14,7 +14,7 @@ from millrace.plans.etl import marked_line_parser
 
 RULE = r"^(\S+) (.{19}),(\d+),(\w+)(;)$"
 # An invented server log record.
-LINE = "s_ln=7#srbip=192.0.2.9#srbgn=11142 2014-05-30 00:00:00,42,view;"
+LINE = "s_ln=7#srbip=192.0.2.9#srbgn=70301 2025-07-12 00:00:00,42,view;"
 
 
 def _labelled(spark, rows):
@@ -35,30 +35,30 @@ def test_count_groups(spark, pattern, groups):
 
 def test_very_many_rules(spark):
     rules = _rules(spark, [(f"log{i}", rf"^(\S+) (x{i}),(\w)$") for i in range(12_000)])
-    lines = _labelled(spark, [("l/2014-05-29/log11999.1.03", "m=1 x11999,z"), ("l/2014-05-29/log5.1.03", "m=1 x6,z")])
+    lines = _labelled(spark, [("l/2025-07-11/log11999.1.03", "m=1 x11999,z"), ("l/2025-07-11/log5.1.03", "m=1 x6,z")])
     assert [(r.log_name, r.fields) for r in etl.extract_records(lines, rules).collect()] == [("log11999", ["x11999", "1"])]
 
 
 def test_labels_from_path(spark):
-    r = _labelled(spark, [("logs/2014-05-29/app.login.11.03", "x")]).first()
-    assert (r.file_day, r.file_hour, r.log_name) == ("2014-05-29", "03", "app.login")
-    r = _labelled(spark, [("logs/2014-05-29/app.csv.1.03", "x")]).first()
+    r = _labelled(spark, [("logs/2025-07-11/app.login.11.03", "x")]).first()
+    assert (r.file_day, r.file_hour, r.log_name) == ("2025-07-11", "03", "app.login")
+    r = _labelled(spark, [("logs/2025-07-11/app.csv.1.03", "x")]).first()
     assert r.log_name == "app.csv"
 
 
 def test_extract_and_route(spark):
     rules = _rules(spark, [("app.login", RULE)])
-    lines = _labelled(spark, [("logs/2014-05-29/app.login.11.03", "  " + LINE + "\r"),
-                              ("logs/2014-05-29/app.login.11.03", LINE),
-                              ("logs/2014-05-29/app.login.11.04", LINE),
-                              ("logs/2014-05-29/app.login.11.03", "   "),
-                              ("logs/2014-05-29/app.login.11.03", "junk")])
+    lines = _labelled(spark, [("logs/2025-07-11/app.login.11.03", "  " + LINE + "\r"),
+                              ("logs/2025-07-11/app.login.11.03", LINE),
+                              ("logs/2025-07-11/app.login.11.04", LINE),
+                              ("logs/2025-07-11/app.login.11.03", "   "),
+                              ("logs/2025-07-11/app.login.11.03", "junk")])
     records = etl.extract_records(lines, rules)
     assert records.count() == 3
     routed = etl.record_lines(etl.dedupe_hourly(records)).collect()
     assert sorted(tuple(r) for r in routed) == [
-        ("03", "2014-05-30", "app.login", "2014-05-30 00:00:00\t11142\t42\tview!s_ln=7#srbip=192.0.2.9#srbgn=11142"),
-        ("04", "2014-05-30", "app.login", "2014-05-30 00:00:00\t11142\t42\tview!s_ln=7#srbip=192.0.2.9#srbgn=11142")]
+        ("03", "2025-07-12", "app.login", "2025-07-12 00:00:00\t70301\t42\tview!s_ln=7#srbip=192.0.2.9#srbgn=70301"),
+        ("04", "2025-07-12", "app.login", "2025-07-12 00:00:00\t70301\t42\tview!s_ln=7#srbip=192.0.2.9#srbgn=70301")]
     assert etl.merge_daily(records).count() == 1
     assert [tuple(r) for r in etl.line_counts(records).collect()] == [("app.login", 3)]
     summary = etl.duplicate_summary(records).first()
@@ -67,10 +67,10 @@ def test_extract_and_route(spark):
 
 def test_rejections_and_unusable_rules(spark):
     rules = _rules(spark, [("app.login", RULE), ("app.beat", r"^(\S+) (alive)$")])
-    lines = _labelled(spark, [("l/2014-05-29/app.login.1.03", "junk"),
-                              ("l/2014-05-29/app.beat.1.03", "s_ln=1 alive"),
-                              ("l/2014-05-29/app.debug.1.03", "text"),
-                              ("l/2014-05-29/app.debug.1.03", " ")])
+    lines = _labelled(spark, [("l/2025-07-11/app.login.1.03", "junk"),
+                              ("l/2025-07-11/app.beat.1.03", "s_ln=1 alive"),
+                              ("l/2025-07-11/app.debug.1.03", "text"),
+                              ("l/2025-07-11/app.debug.1.03", " ")])
     assert etl.extract_records(lines, rules).count() == 0
     got = sorted(tuple(r) for r in etl.rejected_counts(etl.rejected_lines(lines, rules)).collect())
     assert got == [("app.beat", "no_rule", 1), ("app.debug", "no_rule", 1), ("app.login", "no_match", 1)]
@@ -78,9 +78,9 @@ def test_rejections_and_unusable_rules(spark):
 
 def test_no_date_uses_file_day_and_empty_optional_group(spark):
     rules = _rules(spark, [("app.snap", r"^(\S+) (\d+),(\d*),?(x?)(,?)$")])
-    lines = _labelled(spark, [("l/2014-05-29/app.snap.1.03", "s_ln=3#srbgn=9 5084,,")])
+    lines = _labelled(spark, [("l/2025-07-11/app.snap.1.03", "s_ln=3#srbgn=9 5084,,")])
     r = etl.extract_records(lines, rules).first()
-    assert r.log_date == "2014-05-29" and r.fields == ["5084", "9", "", ""]
+    assert r.log_date == "2025-07-11" and r.fields == ["5084", "9", "", ""]
 
 
 def test_count_report_padding(spark):
@@ -90,7 +90,7 @@ def test_count_report_padding(spark):
 
 
 def test_python_parser(spark):
-    lines = _labelled(spark, [("l/2014-05-29/app.login.1.03", LINE), ("l/2014-05-29/app.login.1.03", "bad")])
+    lines = _labelled(spark, [("l/2025-07-11/app.login.1.03", LINE), ("l/2025-07-11/app.login.1.03", "bad")])
 
     def parser(line, log_name, day, hour):
         if line == "bad":
@@ -99,13 +99,13 @@ def test_python_parser(spark):
         return [mark, rest.rstrip(";")]
 
     r = etl.apply_parser(lines, parser).collect()
-    assert len(r) == 1 and r[0].fields == ["2014-05-30 00:00:00,42,view", "11142"]
+    assert len(r) == 1 and r[0].fields == ["2025-07-12 00:00:00,42,view", "70301"]
 
 
 def test_attach_rules(spark):
     rules = _rules(spark, [("app.login", RULE), ("app.beat", r"^(\S+) (alive)$")])
-    lines = _labelled(spark, [("l/2014-05-29/app.login.1.03", "x"), ("l/2014-05-29/app.beat.1.03", "y"),
-                              ("l/2014-05-29/app.debug.1.03", "z")])
+    lines = _labelled(spark, [("l/2025-07-11/app.login.1.03", "x"), ("l/2025-07-11/app.beat.1.03", "y"),
+                              ("l/2025-07-11/app.debug.1.03", "z")])
     got = {r.log_name: (r.pattern, r.groups) for r in etl.attach_rules(lines, rules).collect()}
     assert got == {"app.login": (RULE, 5), "app.beat": (None, None), "app.debug": (None, None)}
 

@@ -55,19 +55,12 @@ def test_ten_steps_sample(spark):
     assert [round(got[i], 6) for i in sorted(got)] == [0.0375, 0.373893, 0.206376, 0.382231]
 
 
-SAMPLE_25 = ("1>19,21 2>11,17,21 3>1,20,2,7,6,10 4>3,6 5>19,11,2 6>4,12,18,15,10,5 7>9,18,10 8>3,11,7,16,14 9>6 "
-             "10>8,18 11>13,3 12>9,4,16,5 13>19,1,6 14>7,17,19,1,5,2 15>11,14,12 16>20 17>4,6 18>10,11,15,14 "
-             "19>18 20>10,5 21>24 22>11 23>17 24>15 25>24")
-EXPECTED_25 = [0.032842, 0.034054, 0.059864, 0.035314, 0.043805, 0.070516, 0.027444, 0.033715, 0.021251,
-               0.065405, 0.077670, 0.034864, 0.039175, 0.050574, 0.066614, 0.019167, 0.027990, 0.094460,
-               0.050673, 0.030835, 0.029657, 0.006000, 0.006000, 0.036111, 0.006000]
-
-
-def test_twenty_five_node_sample(spark):
-    adjacency = {int(s): [int(x) for x in ds.split(",")] for s, ds in (p.split(">") for p in SAMPLE_25.split())}
-    g = graph.RankGraph(_links(spark, adjacency))
-    got = {r.id: r.rank for r in graph.normalise(graph.run_steps(spark, g, 10, run_dir(spark, "t25"))).collect()}
-    assert max(abs(got[i + 1] - EXPECTED_25[i]) for i in range(25)) < 1.5e-6
+def test_more_steps_on_an_invented_graph(spark):
+    edges = [(i, (i * i + 3) % 40) for i in range(30)] + [(i, (7 * i + 1) % 40) for i in range(30)] + [(2, 7), (2, 7)]
+    g = graph.RankGraph(spark.createDataFrame(edges, "src long, dst long"))
+    got = {r.id: r.rank for r in graph.normalise(graph.run_steps(spark, g, 10, run_dir(spark, "invented"))).collect()}
+    want = numpy_ranks(edges, 10)
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
 def test_resume_from_kept_steps(spark):

@@ -53,17 +53,17 @@ def test_browser_hourly_round_trip(spark, tmp_out):
 
 
 def test_hourly_etl_job(spark, tmp_out):
-    folder = os.path.join(tmp_out, "srv", "2014-05-29")
+    folder = os.path.join(tmp_out, "srv", "2025-07-11")
     os.makedirs(folder)
     # An invented server log file.
-    line = "s_ln=7#srbip=192.0.2.9#srbgn=11142 2014-05-30 00:00:00,42,view;"
+    line = "s_ln=7#srbip=192.0.2.9#srbgn=70301 2025-07-12 00:00:00,42,view;"
     with open(os.path.join(folder, "app.login.11.03"), "w") as f:
         f.write(f"{line}\n{line}\njunk\n")
     rules = spark.createDataFrame([("app.login", r"^(\S+) (.{19}),(\d+),(\w+)(;)$")], "log_name string, pattern string")
     out = f"{tmp_out}/etl"
     etl_plans.run_hourly_etl(spark, f"{tmp_out}/srv/*/*", out, rules, reducers=2)
-    written = spark.read.text(f"{out}/records/file_hour=03/log_date=2014-05-30/log_name=app.login").collect()
-    assert [r.value for r in written] == ["2014-05-30 00:00:00\t11142\t42\tview!s_ln=7#srbip=192.0.2.9#srbgn=11142"]
+    written = spark.read.text(f"{out}/records/file_hour=03/log_date=2025-07-12/log_name=app.login").collect()
+    assert [r.value for r in written] == ["2025-07-12 00:00:00\t70301\t42\tview!s_ln=7#srbip=192.0.2.9#srbgn=70301"]
     report = [r.value for r in spark.read.text(f"{out}/counter/file").collect()]
     assert report == ["           contain         Analyze", "app.login" + " " * 61 + "2"]
 
@@ -149,18 +149,18 @@ def test_etl_and_profit_streams_across_batches_and_restarts(spark, tmp_out):
     from millrace.operators import etl
 
     # Invented server log files: the same record appears in two files of one hour.
-    rec = "s_ln=7#srbip=192.0.2.9#srbgn=11142 2014-05-30 00:00:00,42,view;"
-    other = "s_ln=8#srbip=192.0.2.9#srbgn=11143 2014-05-30 00:10:00,43,view;"
-    _write_text(f"{tmp_out}/srv/2014-05-30/app.login.11.01", f"{rec}\n{rec}\n")
+    rec = "s_ln=7#srbip=192.0.2.9#srbgn=70301 2025-07-12 00:00:00,42,view;"
+    other = "s_ln=8#srbip=192.0.2.9#srbgn=11143 2025-07-12 00:10:00,43,view;"
+    _write_text(f"{tmp_out}/srv/2025-07-12/app.login.11.01", f"{rec}\n{rec}\n")
     rules = etl.load_rules(spark.createDataFrame([("app.login", r"^(\S+) (.{19}),(\d+),(\w+)(;)$")],
                                                  "log_name string, pattern string"))
     out, cp = f"{tmp_out}/etl", f"{tmp_out}/etl_cp"
     src = f"{tmp_out}/srv/*"
     jobs.server_log_etl(jobs.stream_lines(spark, src, fmt="text", files_per_trigger=1), rules, out, cp)
-    _write_text(f"{tmp_out}/srv/2014-05-30/app.login.12.01", f"{rec}\n{other}\n")
+    _write_text(f"{tmp_out}/srv/2025-07-12/app.login.12.01", f"{rec}\n{other}\n")
     jobs.server_log_etl(jobs.stream_lines(spark, src, fmt="text", files_per_trigger=1), rules, out, cp)
     got = sorted(r.mark for r in spark.read.parquet(out).collect())
-    assert got == ["s_ln=7#srbip=192.0.2.9#srbgn=11142", "s_ln=8#srbip=192.0.2.9#srbgn=11143"]
+    assert got == ["s_ln=7#srbip=192.0.2.9#srbgn=70301", "s_ln=8#srbip=192.0.2.9#srbgn=11143"]
 
     counts = jobs.etl_counts(jobs.stream_lines(spark, src, fmt="text", files_per_trigger=1), rules,
                              f"{tmp_out}/cnt", f"{tmp_out}/cnt_cp")

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from millrace.operators import etl, ledger
 from millrace.operators.factors import TasteModel
 from millrace.plans import etl as etl_plans
@@ -68,32 +70,32 @@ def test_cells_and_words_text(spark, tmp_out):
 
 def test_daily_merge_replaces_a_day(spark, tmp_out):
     cols = "file_hour string, log_date string, log_name string, server_id string, mark string, fields array<string>"
-    day1 = spark.createDataFrame([("03", "2014-05-30", "app", "9", "m=9", ["x", "9"]),
-                                  ("03", "2014-05-30", "gone", "9", "m=9", ["w", "9"]),
-                                  ("04", "2014-05-30", "app", "9", "m=9", ["x", "9"]),
-                                  ("03", "2014-05-31", "app", "9", "n=9", ["y", "9"])], cols)
+    day1 = spark.createDataFrame([("03", "2025-07-12", "app", "9", "m=9", ["x", "9"]),
+                                  ("03", "2025-07-12", "gone", "9", "m=9", ["w", "9"]),
+                                  ("04", "2025-07-12", "app", "9", "m=9", ["x", "9"]),
+                                  ("03", "2025-07-13", "app", "9", "n=9", ["y", "9"])], cols)
     out = f"{tmp_out}/daily"
     etl_plans.run_daily_merge(spark, day1, out)
-    redo = spark.createDataFrame([("05", "2014-05-30", "app", "9", "k=9", ["z", "9"])], cols)
+    redo = spark.createDataFrame([("05", "2025-07-12", "app", "9", "k=9", ["z", "9"])], cols)
     etl_plans.run_daily_merge(spark, redo, out)
     got = sorted((r.log_date, tuple(r.fields)) for r in
                  spark.read.schema("server_id string, fields array<string>, log_date string, log_name string")
                  .parquet(out).collect())
-    assert got == [("2014-05-30", ("z", "9")), ("2014-05-31", ("y", "9"))]
+    assert got == [("2025-07-12", ("z", "9")), ("2025-07-13", ("y", "9"))]
 
 
 def test_upsert_keeps_first_copy_and_other_days(spark):
     cols = "file_hour string, log_date string, log_name string, server_id string, mark string, fields array<string>"
     path = run_dir(spark, "upsert") + "/daily"
-    a = spark.createDataFrame([("03", "2014-05-30", "app", "9", "m=9", ["x", "9"]),
-                               ("03", "2014-05-31", "app", "9", "n=9", ["y", "9"])], cols)
-    b = spark.createDataFrame([("04", "2014-05-30", "app", "9", "m=9", ["x", "9"]),
-                               ("04", "2014-05-30", "app", "9", "q=9", ["w", "9"])], cols)
+    a = spark.createDataFrame([("03", "2025-07-12", "app", "9", "m=9", ["x", "9"]),
+                               ("03", "2025-07-13", "app", "9", "n=9", ["y", "9"])], cols)
+    b = spark.createDataFrame([("04", "2025-07-12", "app", "9", "m=9", ["x", "9"]),
+                               ("04", "2025-07-12", "app", "9", "q=9", ["w", "9"])], cols)
     etl_plans.upsert_daily(spark, path, a)
     etl_plans.upsert_daily(spark, path, b)
     etl_plans.upsert_daily(spark, path, b)
     got = sorted((r.log_date, r.mark) for r in etl_plans.read_daily(spark, path).collect())
-    assert got == [("2014-05-30", "m=9"), ("2014-05-30", "q=9"), ("2014-05-31", "n=9")]
+    assert got == [("2025-07-12", "m=9"), ("2025-07-12", "q=9"), ("2025-07-13", "n=9")]
 
 
 def test_folder_ingest_replaces_resent_folders(spark):
@@ -113,13 +115,13 @@ def test_folder_ingest_replaces_resent_folders(spark):
 
 def test_rejected_lines_written_with_reason(spark, tmp_out):
     lines = etl.label_server_lines(spark.createDataFrame(
-        [("l/2014-05-29/app.login.1.03", "junk"), ("l/2014-05-29/app.debug.1.03", "text")],
+        [("l/2025-07-11/app.login.1.03", "junk"), ("l/2025-07-11/app.debug.1.03", "text")],
         "file_path string, line string"))
     rules = etl.load_rules(spark.createDataFrame([("app.login", r"^(\S+) (.{19}),(\d+)(;)$")],
                                                  "log_name string, pattern string"))
     etl_plans.write_rejected(spark, lines, rules, f"{tmp_out}/rejected")
     got = sorted((r.reason, r.file_path) for r in spark.read.parquet(f"{tmp_out}/rejected").collect())
-    assert got == [("no_match", "l/2014-05-29/app.login.1.03"), ("no_rule", "l/2014-05-29/app.debug.1.03")]
+    assert got == [("no_match", "l/2025-07-11/app.login.1.03"), ("no_rule", "l/2025-07-11/app.debug.1.03")]
 
 
 # Invented beacon lines for the writer tests.
@@ -187,3 +189,50 @@ def test_taste_model_takes_ids_beyond_32_bits(spark):
     found = TasteModel.fit(train, rank=2, iterations=2).predict(asked)
     assert set(found.columns) == {"user_id", "item_id", "prediction"}
     assert found.where("prediction between 0.5 and 5").count() == asked.count()
+
+
+def _text_file(folder, name, lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as file:
+        file.write("".join(f"{line}\n" for line in lines))
+
+
+def test_recommend_from_files(spark, tmp_out):
+    _text_file(f"{tmp_out}/in", "a.csv", ["1,10,2.0", "1\t20,3.0", "2,20,", "junk", "2,20,1"])
+    _text_file(f"{tmp_out}/in", "b.csv", ["2,30,1.5,9", "3,20,x"])
+    found = recommend_plans.run_recommend_files(spark, f"{tmp_out}/in", f"{tmp_out}/out")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 10, 5.0), (1, 20, 8.0), (2, 10, 1.0), (2, 20, 2.0)]
+    unread = spark.read.parquet(f"{tmp_out}/out/unreadable").collect()
+    assert sorted((r.file_path[-5:], r.line) for r in unread) == [
+        ("a.csv", "2,20,"), ("a.csv", "junk"), ("b.csv", "2,30,1.5,9"), ("b.csv", "3,20,x")]
+
+
+def test_pagerank_from_files_starts_at_given_ranks(spark, tmp_out):
+    _text_file(f"{tmp_out}/links", "l.csv", ["1,2", "2\t1", "2,3"])
+    _text_file(f"{tmp_out}/ranks", "r.csv", ["1,4.0", "3,2", "9,0.5"])
+    pages = spark.createDataFrame([(3,), (7,)], "id long")
+    found = graph_plans.run_pagerank_files(spark, f"{tmp_out}/links", f"{tmp_out}/ranks", pages, f"{tmp_out}/out", steps=1)
+    # by hand: nodes 1, 2, 3, 7, 9; nodes with links hold 4 + 1
+    base = 0.15 / 5 * 5
+    raw = {1: base + 0.85 * 0.5, 2: base + 0.85 * 4, 3: base + 0.85 * 0.5, 7: base, 9: base}
+    assert {r.id: round(r.rank, 9) for r in found.collect()} == {k: round(v / sum(raw.values()), 9) for k, v in raw.items()}
+    assert spark.read.text(f"{tmp_out}/out").count() == 5
+
+
+def test_dense_product_from_files_read_in_blocks(spark, tmp_out):
+    rows = [[i, -i, i % 7] for i in range(1, 4001)]
+    _text_file(f"{tmp_out}/a", "1.csv", [",".join(map(str, row)) for row in rows[:3000]])
+    _text_file(f"{tmp_out}/a", "2.csv", ["\t".join(map(str, row)) for row in rows[3000:]])
+    _text_file(f"{tmp_out}/b", "b.csv", ["1,0", "2,1", "3,-1"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = matrix_plans.run_dense_product_files(spark, f"{tmp_out}/a", f"{tmp_out}/b", f"{tmp_out}/out").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(i, j + 1): sum(x * b for x, b in zip(row, column))
+            for i, row in enumerate(rows, 1) for j, column in enumerate([(1, 2, 3), (0, 1, -1)])}
+    assert {(r.i, r.j): r.v for r in found} == want and len(found) == 8000
+    _text_file(f"{tmp_out}/bad", "b.csv", ["1,0", "2,x"])
+    with pytest.raises(ValueError):
+        matrix_plans.run_dense_product_files(spark, f"{tmp_out}/a", f"{tmp_out}/bad", f"{tmp_out}/none")

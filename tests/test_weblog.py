@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from millrace.operators import combined, weblog
 
 # An invented beacon line in the log's layout (two double spaces matter).
-GOOD = ('"192.0.2.1" [16/Sep/2014:13:42:55 +0800]  "GET /b.gif?browserType=chrome&clientType=Windows7'
+GOOD = ('"192.0.2.1" [21/May/2025:07:08:09 +0800]  "GET /b.gif?browserType=opera&clientType=Linux'
         '&referrer=http://a.example.com/x&t=1 HTTP/1.0"  200 "http://example.com/p"')
 PATH = "logs/14/09/23/00/beacon-a.log"
 
@@ -23,8 +23,8 @@ def _hit(spark, line, path=PATH):
 def test_good_line(spark):
     h = _hit(spark, GOOD)
     assert h.valid and h.remote_addr == '"192.0.2.1"' and h.page == '"http://example.com/p"'
-    assert (h.browser, h.client_type, h.referrer) == ("chrome", "Windows7", "http://a.example.com/x")
-    assert h.ts == datetime.datetime(2014, 9, 16, 13, 42, 55)
+    assert (h.browser, h.client_type, h.referrer) == ("opera", "Linux", "http://a.example.com/x")
+    assert h.ts == datetime.datetime(2025, 5, 21, 7, 8, 9)
     assert (h.day, h.hour, h.status) == ("14-09-23", "00", 200)
 
 
@@ -40,23 +40,23 @@ def test_validity_rules(spark):
 
 
 def test_parameters_by_position(spark):
-    swapped = _hit(spark, GOOD.replace("browserType=chrome&clientType=Windows7", "clientType=Windows7&browserType=chrome"))
-    assert (swapped.browser, swapped.client_type) == ("Windows7", "chrome")
-    bare = _hit(spark, GOOD.replace("/b.gif?browserType=chrome&clientType=Windows7&referrer=http://a.example.com/x&t=1",
+    swapped = _hit(spark, GOOD.replace("browserType=opera&clientType=Linux", "clientType=Linux&browserType=opera"))
+    assert (swapped.browser, swapped.client_type) == ("Linux", "opera")
+    bare = _hit(spark, GOOD.replace("/b.gif?browserType=opera&clientType=Linux&referrer=http://a.example.com/x&t=1",
                                     "/b.gif"))
     assert bare.valid and bare.browser == "/b.gif" and bare.client_type is None and bare.referrer is None
 
 
 def test_impossible_date_is_null_and_skipped_by_hourly(spark):
-    lines = _lines(spark, [GOOD, GOOD.replace("16/Sep", "31/Sep")])
+    lines = _lines(spark, [GOOD, GOOD.replace("21/May", "31/Feb")])
     assert weblog.page_views(lines).first().n == 2
-    assert [tuple(r) for r in weblog.hourly_views(lines).collect()] == [("2014091613", 1)]
+    assert [tuple(r) for r in weblog.hourly_views(lines).collect()] == [("2025052107", 1)]
 
 
 def test_blank_browser_dropped_from_browser_counts(spark):
-    lines = _lines(spark, [GOOD, GOOD.replace("browserType=chrome", "browserType=")])
+    lines = _lines(spark, [GOOD, GOOD.replace("browserType=opera", "browserType=")])
     assert weblog.page_views(lines).first().n == 2
-    assert [tuple(r) for r in weblog.browser_hourly_views(lines).collect()] == [("14-09-23", "00", "chrome", 1)]
+    assert [tuple(r) for r in weblog.browser_hourly_views(lines).collect()] == [("14-09-23", "00", "opera", 1)]
 
 
 def test_referrer_domains(spark):
@@ -82,10 +82,10 @@ def test_allow_list_prefix(spark):
 
 
 def test_late_hits(spark):
-    late_path = "logs/14/09/16/15/beacon-a.log"
+    late_path = "logs/25/05/21/09/beacon-a.log"
     lines = _lines(spark, [GOOD], late_path)
     r = weblog.late_hits(lines).first()
-    assert r.delay_hours == 2 and r.n == 1 and r.line_hour == datetime.datetime(2014, 9, 16, 13)
+    assert r.delay_hours == 2 and r.n == 1 and r.line_hour == datetime.datetime(2025, 5, 21, 7)
 
 
 def test_invalid_reasons(spark):
@@ -117,7 +117,7 @@ def test_combined_log(spark):
 
 def test_wall_clock_ignores_session_zone(spark):
     # 02:30 on 8 March 2026 does not exist in Los Angeles (clocks jump to 03:00).
-    gap = GOOD.replace("16/Sep/2014:13:42:55", "08/Mar/2026:02:30:00")
+    gap = GOOD.replace("21/May/2025:07:08:09", "08/Mar/2026:02:30:00")
     lines = _lines(spark, [gap], "logs/26/03/08/04/beacon-a.log")
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
