@@ -111,6 +111,15 @@ class Shelf:
         return pairs[:, 0], pairs[:, 1]
 
 
+def shingle_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A hash of the shingle that starts at each word."""
+    rolled = np.zeros(max(0, len(hashes) - SHINGLE + 1), np.uint64)
+    with np.errstate(over="ignore"):
+        for step in range(SHINGLE):
+            rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + hashes[step:step + len(rolled)]
+    return rolled
+
+
 def shingle_weights(words: list[str]) -> Counter:
     """Each shingle's occurrences times its letters."""
     weights: Counter = Counter()
@@ -136,6 +145,9 @@ class ItemIndex:
         self.ids = [number for number, _ in items]
         self.words = [all_words[a:b] for a, b in zip(bounds, bounds[1:])]
         self.weights = [shingle_weights(one) for one in self.words]
+        self.sizes = np.diff(bounds)
+        rolled = shingle_hashes(hashes)
+        self.shingles = np.unique(rolled[owner[:len(rolled)] == owner[SHINGLE - 1:]])
         rows: dict[int, list[tuple[np.uint64, int, int]]] = {}
         for item, (start, end) in enumerate(zip(bounds, bounds[1:])):
             if end - start >= SHINGLE:
@@ -146,6 +158,15 @@ class ItemIndex:
         self.shelves = {length: Shelf(*(np.array(column) for column in zip(*kept)))
                         for length, kept in sorted(rows.items())}
 
+    def _sharing(self, rolled: np.ndarray, start: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Numbers of the windows that hold any shingle of the benchmark; the others are like no item."""
+        first = np.clip(start, 0, len(rolled))
+        count = np.clip(start + self.sizes[item] - SHINGLE + 1, first, len(rolled)) - first
+        window = np.repeat(np.arange(len(start)), count)
+        held = rolled[np.arange(len(window)) + np.repeat(first - (np.cumsum(count) - count), count)]
+        near = self.shingles[np.minimum(np.searchsorted(self.shingles, held), len(self.shingles) - 1)]
+        return np.unique(window[near == held])
+
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
         """``(text, item, first word, word after the last, similarity)`` of the best place of each item.
 
@@ -157,9 +178,13 @@ class ItemIndex:
         words, owner = plain_words(texts)
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        waiting = {(int(owner[place]), int(shelf.items[row]), int(place - shelf.offsets[row]))
-                   for length, marks in window_marks(word_hashes(words), list(self.shelves))
-                   for shelf in [self.shelves[length]] for place, row in zip(*shelf.close(marks))}
+        hashes = word_hashes(words)
+        rolled, waiting = shingle_hashes(hashes), set()
+        for length, marks in window_marks(hashes, list(self.shelves)):
+            place, row = self.shelves[length].close(marks)
+            item, start = self.shelves[length].items[row], place - self.shelves[length].offsets[row]
+            chosen = self._sharing(rolled, start, item)
+            waiting.update(zip(owner[place[chosen]].tolist(), item[chosen].tolist(), start[chosen].tolist()))
         tried = set()
         while waiting:
             further = set()
