@@ -29,7 +29,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import run_dir
+from millrace.session import run_dir, shuffle_partitions
 
 INDEX_SCHEMA = ("file string, offset long, length long, page_id long, url string, record_type string, "
                 "payload_digest string")
@@ -38,6 +38,7 @@ RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long,
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RANGE_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
+TASK_BYTES = 64 << 20
 
 
 def digest_of(payload: bytes) -> str:
@@ -170,8 +171,11 @@ def read_records(selected: DataFrame, folder: str, payloads: bool = True) -> Dat
                 found = [one | {"payload": None} for one in found]
             yield pa.RecordBatch.from_pylist(found, schema=_arrow(RECORD_SCHEMA))
 
+    # the index is small beside the records it points to, so their bytes set the number of tasks
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(shuffle_partitions(selected.sparkSession), total // TASK_BYTES)
     near = F.floor(F.col("offset") / RANGE_BYTES)
-    places = selected.select("file", "offset", "length").repartition("file", near)
+    places = selected.select("file", "offset", "length").repartition(tasks, "file", near)
     return places.sortWithinPartitions("file", "offset").mapInArrow(run, RECORD_SCHEMA)
 
 
