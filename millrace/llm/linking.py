@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,11 +49,15 @@ def _open_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
                        F.ceil(F.col("total") / BLOCK_WEIGHT).alias("blocks"))
 
 
-def _few_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs from different groups in buckets of at most ``CROWD`` items."""
-    side = lambda name: rows.where(F.col("crowd") <= CROWD).select(
-        "key", F.col("id").alias(name), F.col("group").alias(f"group_{name}"))
-    return side("a").join(side("b"), "key").where("a < b and group_a <> group_b").select("a", "b")
+def _few_pairs(rows: DataFrame, contents: DataFrame, near: Callable[[Column, Column], Column] | None) -> DataFrame:
+    """Pairs from different groups in buckets of at most ``CROWD`` items; only ``near`` ones, if that is given."""
+    few = rows.where(F.col("crowd") <= CROWD)
+    few = few.join(contents, "id") if near else few.withColumn("content", F.lit(None))
+    side = lambda name: few.select("key", F.col("id").alias(name), F.col("group").alias(f"group_{name}"),
+                                   F.col("content").alias(f"content_{name}"))
+    apart = F.expr("a < b and group_a <> group_b")
+    wanted = apart & near(F.col("content_a"), F.col("content_b")) if near else apart
+    return side("a").join(side("b"), "key").where(wanted).select("a", "b")
 
 
 def _crowded_pairs(rows: DataFrame, contents: DataFrame, alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
@@ -82,18 +86,19 @@ def _crowded_pairs(rows: DataFrame, contents: DataFrame, alike: Callable[[pa.Arr
 
 
 def linked_groups(buckets: DataFrame, contents: DataFrame, folder: str, confirm: Callable[[DataFrame], DataFrame],
-                  alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+                  alike: Callable[[pa.Array, pa.Array], np.ndarray],
+                  near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``id, component`` of every item linked with another; the component is its least id.
 
     ``buckets`` has ``id, key, crowd, weight``: the number of items with that
     key, and the item's share of a block of ``BLOCK_WEIGHT``.  ``contents`` has
     ``id, content``.  ``alike`` compares two arrays of contents and returns a
-    matrix; ``confirm`` keeps the pairs ``a, b`` that are alike indeed.
+    matrix, ``near`` may do the same for two columns; ``confirm`` keeps the pairs ``a, b`` that are alike indeed.
     Intermediate tables are written below ``folder``.
     """
     spark = buckets.sparkSession
     links = components(confirm(_hub_pairs(buckets).distinct()))
     _open_buckets(buckets, links).write.parquet(f"{folder}/open")
     rows = spark.read.parquet(f"{folder}/open")
-    more = confirm(_few_pairs(rows).unionAll(_crowded_pairs(rows, contents, alike)).distinct())
+    more = confirm(_few_pairs(rows, contents, near).unionAll(_crowded_pairs(rows, contents, alike)).distinct())
     return components(links.toDF("a", "b").unionAll(more)).toDF("id", "component")
