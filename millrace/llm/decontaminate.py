@@ -3,8 +3,10 @@
 Every window of a text gets a SimHash fingerprint of its words, in window
 lengths close to the items' own.  Items are indexed by blocks of the
 fingerprints of their first and last words, together with all values one bit
-away.  That finds every window within ``RADIUS`` bits.  The item-sized window
-there is then compared by five-word shingles, each weighted by its letters.
+away.  That finds every window within ``RADIUS`` bits.  Copies with changes that
+stand together can differ in more bits, so texts that hold enough of an item's
+shingles to be alike are searched wherever one of them stands.  The item-sized
+window there is then compared by five-word shingles, each weighted by its letters.
 
 Words are in lower case without ASCII punctuation; words without anything else
 are passed over.  Items of fewer than five words have no shingle and are found
@@ -147,7 +149,14 @@ class ItemIndex:
         self.weights = [shingle_weights(one) for one in self.words]
         self.sizes = np.diff(bounds)
         rolled = shingle_hashes(hashes)
-        self.shingles = np.unique(rolled[owner[:len(rolled)] == owner[SHINGLE - 1:]])
+        at = np.flatnonzero(owner[:len(rolled)] == owner[SHINGLE - 1:])
+        at = at[np.argsort(rolled[at], kind="stable")]
+        self.shingles, self.first = np.unique(rolled[at], return_index=True)
+        self.first = np.append(self.first, len(at))
+        self.holder, self.offset = owner[at], at - bounds[owner[at]]
+        letters = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)])
+        self.letters = letters[at + SHINGLE] - letters[at]
+        self.least = SIMILARITY * np.bincount(self.holder, self.letters, len(items))
         rows: dict[int, list[tuple[np.uint64, int, int]]] = {}
         for item, (start, end) in enumerate(zip(bounds, bounds[1:])):
             if end - start >= SHINGLE:
@@ -167,6 +176,20 @@ class ItemIndex:
         near = self.shingles[np.minimum(np.searchsorted(self.shingles, held), len(self.shingles) - 1)]
         return np.unique(window[near == held])
 
+    def _holding(self, rolled: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, start)`` by each shingle of an item in the texts that hold enough of them to be alike."""
+        shingle = np.minimum(np.searchsorted(self.shingles, rolled), len(self.shingles) - 1)
+        place = np.flatnonzero((self.shingles[shingle] == rolled) & (owner[:len(rolled)] == owner[SHINGLE - 1:]))
+        first, count = self.first[shingle[place]], np.diff(self.first)[shingle[place]]
+        row = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+        place = np.repeat(place, count)
+        pair, of = np.unique(owner[place] * len(self.ids) + self.holder[row], return_inverse=True)
+        # a shingle that an item repeats counts each time, which only lets more texts through
+        enough = np.bincount(of, self.letters[row], len(pair)) >= self.least[pair % len(self.ids)] - 0.5
+        chosen = enough[of]
+        found = np.unique(np.column_stack([pair[of[chosen]], place[chosen] - self.offset[row[chosen]]]), axis=0)
+        return zip((found[:, 0] // len(self.ids)).tolist(), (found[:, 0] % len(self.ids)).tolist(), found[:, 1].tolist())
+
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
         """``(text, item, first word, word after the last, similarity)`` of the best place of each item.
 
@@ -179,7 +202,8 @@ class ItemIndex:
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         hashes = word_hashes(words)
-        rolled, waiting = shingle_hashes(hashes), set()
+        rolled = shingle_hashes(hashes)
+        waiting = set(self._holding(rolled, owner)) if len(rolled) else set()
         for length, marks in window_marks(hashes, list(self.shelves)):
             place, row = self.shelves[length].close(marks)
             item, start = self.shelves[length].items[row], place - self.shelves[length].offsets[row]

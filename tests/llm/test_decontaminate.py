@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.llm import decontaminate as leaks
@@ -54,6 +55,27 @@ def test_finds_all_that_a_full_comparison_finds(spark, made_up):
     assert clean.columns == docs.columns and leaks.find_items(docs, bench.limit(0)).count() == 0
 
 
+def test_finds_copies_with_changed_passages():
+    source = random.Random(6)
+    filler = lambda n: ["".join(source.choice("abcdefghij") for _ in range(source.randint(1, 7))) for _ in range(n)]
+    items = [filler(n) for n in [20, 48, 130, 200, 300]]
+    index, texts, expected = leaks.ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)]), [], {}
+    for item, words in enumerate(items):
+        want, size = leaks.shingle_weights(words), len(words)
+        for run in {1, size // 24, size // 12}:
+            for at in (0, size // 3, size - run):
+                for new in (words[:at] + filler(run) + words[at + run:], words[:at] + filler(run) + words[at:],
+                            words[:at] + words[at + run:]):
+                    text = filler(30) + new + filler(40)
+                    best = max(leaks.similarity(want, leaks.shingle_weights(text[start:start + size]))
+                               for start in range(len(text) - size + 1))
+                    if best >= leaks.SIMILARITY:
+                        expected[len(texts), item] = best
+                    texts.append(" ".join(text))
+    found = {(text, item): alike for text, item, _, _, alike in index.matches(pa.array(texts))}
+    assert len(expected) > 50 and found == pytest.approx(expected)
+
+
 def test_all_fingerprints_within_the_radius_are_found():
     source = np.random.default_rng(2)
     marks = source.integers(0, 2 ** 63, 50).astype(np.uint64)
