@@ -88,25 +88,29 @@ def spans_of(text: Column, detector: Detector, rank: int) -> Column:
     """The detector's confirmed spans in ``text``, in order.
 
     The text between matches and the matches themselves alternate, so their
-    lengths add up to the offsets.
+    lengths add up to the offsets.  ``recent`` holds the last characters before
+    each place, earlier matches included.
     """
     matches = F.regexp_extract_all(text, F.lit(detector.pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, detector.pattern, -1).alias("before"), matches.alias("found"))
     start = F.lit(0).cast("int")
     none = F.array().cast(f"array<{SPAN}>")
+    last = lambda part: F.right(part, F.lit(CONTEXT_CHARS))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["end"] + F.length(pair["before"])
         end = begin + F.coalesce(F.length(pair["found"]), F.lit(0))
-        near = F.lower(F.right(pair["before"], F.lit(CONTEXT_CHARS))).rlike(detector.context)
+        recent = last(F.concat(state["recent"], last(pair["before"])))
+        near = F.lower(recent).rlike(detector.context)
         score = F.least(F.lit(1.0), detector.score + F.when(near, CONTEXT_BONUS).otherwise(0.0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(detector.kind).alias("kind"), score.alias("score"))
         stays = pair["found"].isNotNull() & detector.confirmed(pair["found"]) & (score >= MIN_SCORE)
-        return F.struct(end.alias("end"),
+        return F.struct(end.alias("end"), last(F.concat(recent, F.coalesce(pair["found"], F.lit("")))).alias("recent"),
                         F.when(stays, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    folded = F.aggregate(pairs, F.struct(start.alias("end"), none.alias("spans")), add, lambda state: state["spans"])
+    nothing = F.struct(start.alias("end"), F.lit("").alias("recent"), none.alias("spans"))
+    folded = F.aggregate(pairs, nothing, add, lambda state: state["spans"])
     return F.when(text.rlike(detector.pattern), folded).otherwise(none)
 
 

@@ -61,6 +61,16 @@ def test_checks_and_context_decide_on_further_kinds(spark):
     assert [sorted(kinds[i]) for i in range(6)] == [["iban"], [], ["national_id"], [], ["local_phone"], []]
 
 
+def test_one_context_word_serves_a_list(spark):
+    # made-up numbers; the last one stands too far from the word
+    texts = ["SSN: 123-45-6789, 234-56-7890", "phone 030 1234 5678, 030 1234 5679",
+             f"ssn 123-45-6789 {'x' * 30} 234-56-7890"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in pii.find_personal_data(docs).collect()}
+    assert found == {0: [("national_id", 5), ("national_id", 18)], 1: [("local_phone", 6), ("local_phone", 21)],
+                     2: [("national_id", 4)]}
+
+
 def test_query_columns(spark, data_root):
     rows = pii.document_personal_data(spark, f"{data_root}/sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
