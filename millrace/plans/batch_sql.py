@@ -19,6 +19,21 @@ TOP_RECOMMENDATIONS_SQL = (
     f"FROM ({ITEM_RECOMMENDATIONS_SQL}) s WHERE NOT EXISTS (SELECT 1 FROM ratings r "
     "WHERE r.user_id = s.user_id AND r.item_id = s.item_id)) WHERE position <= 10")
 
+# Ten recommendations from the pairs whose ids don't add up to a multiple of ten, against the other pairs.
+RECOMMENDATION_RECALL_SQL = f"""
+WITH pairs AS {_USER_ITEMS.replace("count(*) AS c, ", "")[:-1]}),
+hidden AS (SELECT * FROM pairs WHERE (user_id + item_id) % 10 = 0),
+known AS (SELECT * FROM pairs WHERE (user_id + item_id) % 10 <> 0),
+cooc AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n FROM known a JOIN known b USING (user_id) GROUP BY 1, 2),
+scores AS (SELECT k.user_id, c.item_b AS item_id, sum(k.pref * c.n) AS score FROM known k JOIN cooc c ON k.item_id = c.item_a
+           GROUP BY 1, 2),
+best AS (SELECT user_id, item_id FROM scores ANTI JOIN known USING (user_id, item_id)
+         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) <= 10)
+SELECT user_id, count(*) AS hidden, (SELECT count(*) FROM best b WHERE b.user_id = h.user_id) AS recommended,
+       count(*) FILTER ((user_id, item_id) IN (SELECT (user_id, item_id) FROM best)) AS hits
+FROM hidden h GROUP BY user_id
+"""
+
 SIMILAR_ITEMS_SQL = (
     "SELECT item_a AS item_id, CAST(position AS INTEGER) AS position, item_b AS similar_item, n FROM ("
     "SELECT *, row_number() OVER (PARTITION BY item_a ORDER BY n DESC, item_b) AS position "
@@ -52,6 +67,14 @@ SELECT ids.id, 0.15 / (SELECT count(*) FROM ids) * (SELECT m FROM m) + 0.85 * co
 FROM ids LEFT JOIN c USING (id)
 """
 
+BEST_ROW_MATCHES_SQL = """
+WITH a AS (SELECT i, j, sum(v) AS v FROM matrix_a GROUP BY i, j),
+     d AS (SELECT i, unnest(vals) AS v, generate_subscripts(vals, 1) AS j FROM dense_rows),
+     scores AS (SELECT a.i, d.i AS match_i, CAST(sum(a.v * d.v) AS BIGINT) AS score FROM a JOIN d USING (j) GROUP BY 1, 2)
+SELECT i, CAST(row_number() OVER (PARTITION BY i ORDER BY score DESC, match_i) AS INTEGER) AS position, match_i, score
+FROM scores QUALIFY position <= 10
+"""
+
 SPARSE_MATRIX_PRODUCT_SQL = """
 WITH a AS (SELECT i, j, sum(v) AS v FROM matrix_a GROUP BY i, j),
      b AS (SELECT i, j, sum(v) AS v FROM matrix_b GROUP BY i, j)
