@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,29 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+@dataclass(frozen=True, order=True)
+class StoredFile:
+    """A file's folder and name, its length in bytes and the time of its last change."""
+
+    folder: str
+    name: str
+    length: int
+    modified: int
+
+
+def files_below(spark: SparkSession, path: str) -> list[StoredFile]:
+    """All files in ``path`` and its subfolders (none when it does not exist)."""
+    fs, p = _resolve(spark, path)
+    if not fs.exists(p):
+        return []
+    found, listing = [], fs.listFiles(p, True)
+    while listing.hasNext():
+        file = listing.next()
+        at = file.getPath()
+        found.append(StoredFile(at.getParent().toString(), at.getName(), file.getLen(), file.getModificationTime()))
+    return found
+
+
 def write_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text as the file ``path``, in place of an earlier one."""
     fs, p = _resolve(spark, path)

@@ -16,18 +16,16 @@ lie together, so each task compiles a pattern once for a whole run of lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millrace.functions.paths import server_file_day, server_file_hour, server_log_name
 from millrace.functions.regex import count_groups
 from millrace.functions.text import trim_control, with_once
 from millrace.operators import text as text_ops
+from millrace.operators.parsers import Parser, parse_lines
 
 RECORD_KEY = ["file_hour", "log_date", "log_name", "server_id", "mark", "fields"]
 DAILY_KEY = ["log_name", "log_date", "mark", "fields"]
@@ -242,35 +240,20 @@ def message_words(daily: DataFrame, log_name: str, group: int) -> DataFrame:
 
 # --- user-supplied parsers -----------------------------------------------------
 
-PARSED_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()), T.StructField("file_day", T.StringType()),
-    T.StructField("file_hour", T.StringType()), T.StructField("log_name", T.StringType()),
-    T.StructField("_g", T.ArrayType(T.StringType())),
-])
+PARSER_INPUTS = ["line", "log_name", "file_day", "file_hour"]
 
-LineParser = Callable[[str, str, str, str], list[str] | None]
 
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """Records from lines parsed to ``[mark, field, ...]``; lines without a mark and a field give none."""
+    return records_from_groups(parsed.where(F.size("record") >= 2).withColumnRenamed("record", "_g"))
 
-def apply_parser(labelled: DataFrame, parser: LineParser) -> DataFrame:
-    """Run a Python line parser in place of the rules, in Arrow batches.
+
+def apply_parser(labelled: DataFrame, parser: Parser) -> DataFrame:
+    """Run a Python line parser in place of the rules.
 
     ``parser(line, log_name, file_day, file_hour)`` returns ``[mark, field,
-    ...]`` (the mark and the output fields) or None.  A None, an empty result or an exception drops that line
-    only.  The result has the same record columns as ``extract_records``.
+    ...]`` (the mark and the output fields) or None.  Lines that it fails on give
+    no record; ``parse_lines`` tells which ones.  The result has the same record
+    columns as ``extract_records``.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for path, line, day, hour, name in zip(pdf["file_path"], pdf["line"], pdf["file_day"],
-                                                   pdf["file_hour"], pdf["log_name"]):
-                try:
-                    got = parser(line, name, day, hour)
-                except Exception:
-                    got = None
-                if got and len(got) >= 2 and all(isinstance(x, str) for x in got):
-                    out.append((path, day, hour, name, list(got)))
-            yield pd.DataFrame(out, columns=["file_path", "file_day", "file_hour", "log_name", "_g"])
-
-    parsed = labelled.select("file_path", "line", "file_day", "file_hour", "log_name") \
-                     .mapInPandas(run, PARSED_SCHEMA)
-    return records_from_groups(parsed)
+    return parsed_records(parse_lines(labelled, parser, PARSER_INPUTS))

@@ -18,6 +18,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.fs import exists
 from millrace.operators.ordering import number_in_order
 
 
@@ -39,8 +40,8 @@ class TasteModel:
     @classmethod
     def fit(cls, train: DataFrame, rank: int = 8, reg: float = 0.1, iterations: int = 12,
             item_shrink: float = 5.0, user_shrink: float = 5.0, seed: int = 7) -> "TasteModel":
-        """Fit on ``(user_id, item_id, label)`` rows."""
-        mu = train.agg(F.avg("label")).first()[0]
+        """Fit on ``(user_id, item_id, label)`` rows; without rows, there are no factors."""
+        mu = train.agg(F.avg("label")).first()[0] or 0.0
         item_bias = (train.groupBy("item_id")
                           .agg((F.sum(F.col("label") - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(item_shrink)))
                                .alias("b_item")))
@@ -55,7 +56,7 @@ class TasteModel:
                                   (F.col("label") - F.lit(mu) - F.col("b_item") - F.col("b_user")).alias("resid")))
         als = ALS(rank=rank, regParam=reg, maxIter=iterations, userCol="user", itemCol="item",
                   ratingCol="resid", coldStartStrategy="nan", seed=seed, nonnegative=False)
-        return cls(mu, item_bias, user_bias, als.fit(resid))
+        return cls(mu, item_bias, user_bias, None if resid.isEmpty() else als.fit(resid))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to ``(user_id, item_id, ...)`` rows."""
@@ -87,7 +88,7 @@ class TasteModel:
     def load(cls, spark: SparkSession, path: str) -> "TasteModel":
         s = spark.read.parquet(f"{path}/scalars").first()
         return cls(s["mu"], spark.read.parquet(f"{path}/item_bias"), spark.read.parquet(f"{path}/user_bias"),
-                   ALSModel.load(f"{path}/factors"), s["low"], s["high"])
+                   ALSModel.load(f"{path}/factors") if exists(spark, f"{path}/factors") else None, s["low"], s["high"])
 
 
 def rmse(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> float:

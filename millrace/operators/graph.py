@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.fs import children, exists
+from millrace.operators.skew import PART, copy_rows, heavy_keys, split_rows
 from millrace.session import shuffle_partitions
 
 # Distinct links per partition of the rank steps (about 50 MB of weights);
@@ -104,6 +105,8 @@ class RankGraph:
         # joining onto the nodes need no shuffle.  Otherwise the weights are
         # partitioned by source and the ranks are shuffled to meet them.
         self.broadcast_ranks = self.n <= BROADCAST_NODES
+        self.hubs = None
+        self.base = (1.0 - damping) / self.n if self.n else 0.0
         if self.broadcast_ranks:
             # One zero-weight entry per node (src = dst = id) rides along with
             # the links: the per-target sum then also returns every node's
@@ -115,13 +118,17 @@ class RankGraph:
                                       F.lit(False).alias("own"))
             self.weights = links_in.unionByName(own).repartition(p, "dst").persist(StorageLevel.MEMORY_AND_DISK)
         else:
-            self.weights = weights.repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            # The links of a page with very many of them are split over tasks.
+            self.hubs = heavy_keys(weights.select("src"), "src", n_links).persist(StorageLevel.MEMORY_AND_DISK)
+            self.weights = split_rows(weights, self.hubs, "src", "dst").repartition(p, "src", PART).persist(
+                StorageLevel.MEMORY_AND_DISK)
         self.weights.count()
         weights.unpersist()
 
     def release(self) -> None:
-        for df in (self.weights, self.nodes):
-            df.unpersist()
+        for df in (self.weights, self.nodes, self.hubs):
+            if df is not None:
+                df.unpersist()
 
     def initial(self, value: float = 1.0, given: DataFrame | None = None) -> DataFrame:
         """Starting ranks: those of ``given`` (``id, rank``), and ``value`` for all other nodes."""
@@ -162,12 +169,12 @@ class RankGraph:
         d = self.damping
         if self.broadcast_ranks:
             return self._step_broadcast(ranks, m, t, normalise, with_change)
-        src_ranks = ranks.select(F.col("id").alias("src"), "rank")
-        contrib = (self.weights.join(src_ranks, "src")
+        src_ranks = copy_rows(ranks.select(F.col("id").alias("src"), "rank"), self.hubs, "src")
+        contrib = (self.weights.join(src_ranks, ["src", PART])
                    .groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("_s")))
         scale = (1.0 / t) if normalise and t else 1.0
         new = (self.nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-                   .select("id", ((F.lit((1.0 - d) / self.n * m) + F.lit(d) * F.coalesce(F.col("_s"), F.lit(0.0)))
+                   .select("id", ((F.lit(self.base * m) + F.lit(d) * F.coalesce(F.col("_s"), F.lit(0.0)))
                                   * F.lit(scale)).alias("rank"), "wsum"))
         if with_change:
             prev = ranks.select("id", F.col("rank").alias("_prev"))
@@ -188,7 +195,7 @@ class RankGraph:
                          F.max(F.when(F.col("own"), F.col("rank"))).alias("_prev"),
                          F.max(F.when(F.col("own"), F.col("wsum"))).alias("wsum")))
         scale = (1.0 / t) if normalise and t else 1.0
-        rank = (F.lit((1.0 - d) / self.n * m) + F.lit(d) * F.col("_s")) * F.lit(scale)
+        rank = (F.lit(self.base * m) + F.lit(d) * F.col("_s")) * F.lit(scale)
         cols = ["id", rank.alias("rank"), "wsum"]
         if with_change:
             cols.append(F.abs(rank - F.coalesce(F.col("_prev"), F.lit(0.0))).alias("change"))
@@ -258,7 +265,7 @@ def run_until_stable(spark: SparkSession, graph: RankGraph, state_dir: str, tol:
     measured against the previous step's normalised ranks.  Each step is
     written under ``state_dir`` (one job), which keeps the lineage short.
     """
-    ranks = graph.initial(1.0 / graph.n)
+    ranks = graph.initial(1.0 / max(graph.n, 1))
     st = graph.stats(ranks)
     steps = 0
     for k in range(1, max_steps + 1):

@@ -1,4 +1,4 @@
-"""Player figures from daily merged game records: retention of new roles and revenue.
+"""Player figures from daily merged game records: profiles, retention of new roles and revenue.
 
 A record's ``fields`` hold the rule's second group, the server id, then the
 groups from the third on.
@@ -10,13 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-LOGIN_LOG, PAY_LOG = "game.login", "game.pay"
+from millrace.functions.text import to_int
+from millrace.operators.sets import tagged_union
+
+LOGIN_LOG, PAY_LOG, CHAT_LOG, SNAPSHOT_LOG = "game.login", "game.pay", "game.chat", "game.rolesnap"
 AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def _group(number: int) -> Column:
-    """The text of the rule's group, from the third on."""
-    return F.get("fields", F.lit(number - 1))
+    """The text of the rule's second group or a later one."""
+    return F.get("fields", F.lit(0 if number == 2 else number - 1))
+
+
+def role_activity(daily: DataFrame) -> DataFrame:
+    """What player roles did, in one table: ``activity`` says which log a row comes from.
+
+    Logins and snapshots also tell the role's level.
+    """
+    def log(name: str, role: int, level: int | None = None) -> DataFrame:
+        rows = daily.where(F.col("log_name") == name).select(_group(role).alias("role"), "server_id", "log_date", "fields")
+        return (rows.withColumn("level", to_int(_group(level))) if level else rows).drop("fields")
+
+    return tagged_union({"login": log(LOGIN_LOG, 3, 6), "payment": log(PAY_LOG, 4), "message": log(CHAT_LOG, 3),
+                         "snapshot": log(SNAPSHOT_LOG, 2, 4)}, "activity")
+
+
+def role_profiles(activity: DataFrame) -> DataFrame:
+    """One row per role: how often it did what, on how many servers, its highest level, first and last day."""
+    times = lambda name: F.count_if(F.col("activity") == name)
+    day = F.when(F.try_to_date("log_date", "yyyy-MM-dd").isNotNull(), F.col("log_date"))
+    return activity.groupBy("role").agg(
+        times("login").alias("logins"), times("payment").alias("payments"), times("message").alias("messages"),
+        times("snapshot").alias("snapshots"), F.count_distinct("server_id").alias("servers"),
+        F.max("level").cast("bigint").alias("top_level"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
 
 
 def role_retention(daily: DataFrame) -> DataFrame:

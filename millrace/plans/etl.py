@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from millrace.catalog import table
 from millrace.fs import exists, write_file
+from millrace.functions.text import trim_control
 from millrace.operators import etl, players
+from millrace.operators.parsers import Parser, marked_values, parse_lines
 from millrace.session import run_dir
 from millrace.sources.sinks import rebalance, write_text
 from millrace.sources.text import scan_lines
@@ -139,7 +141,46 @@ def role_retention(spark, data_dir):
 
 def server_revenue_daily(spark, data_dir):
     """Each game server's daily revenue per currency, every payment counted once."""
-    return players.server_revenue(etl.merge_daily(_records(spark, data_dir)))
+    return run_server_revenue(etl.merge_daily(_records(spark, data_dir)), run_dir(spark, "server-revenue"))
+
+
+def run_player_profiles(daily: DataFrame, out: str) -> DataFrame:
+    """Write the roles' activity of all logs as one table under ``out/activity``, and return the profiles made from it."""
+    players.role_activity(daily).write.mode("overwrite").partitionBy("activity").parquet(f"{out}/activity")
+    schema = "role string, server_id string, log_date string, level bigint, activity string"
+    return players.role_profiles(daily.sparkSession.read.schema(schema).parquet(f"{out}/activity"))
+
+
+def player_profiles(spark, data_dir):
+    """One profile per player role from login, payment, chat and snapshot logs."""
+    return run_player_profiles(etl.merge_daily(_records(spark, data_dir)), run_dir(spark, "player-profiles"))
+
+
+def run_parser(lines: DataFrame, parser: Parser, out: str) -> DataFrame:
+    """Parse lines with a user's ``parser(line, file_path)``, and return the lines that it fails on.
+
+    The parser gets each line without spaces and control characters at its ends.
+    Records go to ``out/kind=record`` as lists of texts, rejected lines to
+    ``out/kind=rejected`` with file and error; both are written in one pass.
+    """
+    parsed = parse_lines(lines.withColumn("trimmed", trim_control(F.col("line"))), parser, ["trimmed", "file_path"])
+    kind = F.when(F.col("error").isNotNull(), "rejected").when(F.col("record").isNotNull(), "record")
+    (parsed.withColumn("kind", kind).where("kind is not null").drop("trimmed")
+        .write.mode("overwrite").partitionBy("kind").parquet(out))
+    schema = "file_path string, line string, error string, kind string"
+    return lines.sparkSession.read.schema(schema).parquet(out).where("kind = 'rejected'").drop("kind")
+
+
+def parser_rejected_lines(spark, data_dir):
+    """Server log lines that a user's parser fails on, with file and error."""
+    lines = table(spark, data_dir, "server_lines").select("file_path", "line")
+    return run_parser(lines, marked_values, run_dir(spark, "parser"))
+
+
+def run_server_revenue(daily: DataFrame, out: str) -> DataFrame:
+    """Each server's daily revenue; payments whose amount is no decimal number go to ``out/unreadable``."""
+    players.payments(daily).where("amount is null").drop("amount").write.mode("overwrite").parquet(f"{out}/unreadable")
+    return players.server_revenue(daily)
 
 
 # --- jobs over raw files -----------------------------------------------------
@@ -152,13 +193,20 @@ def run_hourly_etl(spark: SparkSession, paths: str | Iterable[str], out: str, ru
     written as text lines (fields joined by TAB, ``!``, mark) under
     ``records/file_hour=../log_date=../log_name=..``; a rerun replaces only the
     partitions it writes.  The per-log count report goes to ``counter/file``.
-    ``reducers`` sets the number of output tasks.  Returns the per-log counts.
+    ``reducers`` sets the number of output tasks.  With a ``parser`` in place of
+    the rules, the lines that it fails on go to ``rejected`` with file and error.
+    Returns the per-log counts.
     """
     lines = etl.label_server_lines(scan_lines(spark, paths))
     rule_list = etl.load_rules(rules)
-    records = etl.apply_parser(lines, parser) if parser else etl.extract_records(lines, rule_list)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    if parser:
+        held = parse_lines(lines, parser, etl.PARSER_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+        records = etl.parsed_records(held)
+    else:
+        held = records = etl.extract_records(lines, rule_list).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if parser:
+            held.where("error is not null").select("file_path", "line", "error").write.mode("overwrite").parquet(f"{out}/rejected")
         routed = etl.record_lines(etl.dedupe_hourly(records))
         if reducers:
             routed = routed.repartition(reducers, *ROUTE)
@@ -171,7 +219,7 @@ def run_hourly_etl(spark: SparkSession, paths: str | Iterable[str], out: str, ru
         write_count_report(counts, f"{out}/counter/file")
         return counts
     finally:
-        records.unpersist()
+        held.unpersist()
 
 
 def write_count_report(counts: DataFrame, path: str) -> None:

@@ -114,3 +114,16 @@ FROM ({LABELLED_LINES_SQL}) l LEFT JOIN ({ETL_RULES_SQL}) r USING (log_name)
 WHERE l.t <> ''
 GROUP BY l.log_name, l.file_day, l.file_hour
 """
+
+PLAYER_PROFILES_SQL = f"""
+WITH activity AS (
+  SELECT log_name, server_id, log_date,
+         CASE log_name WHEN 'game.pay' THEN fields[4] WHEN 'game.rolesnap' THEN fields[1] ELSE fields[3] END AS role,
+         CASE log_name WHEN 'game.login' THEN fields[6] WHEN 'game.rolesnap' THEN fields[4] END AS level,
+         CASE WHEN try_strptime(log_date, '%Y-%m-%d') IS NOT NULL THEN log_date END AS day
+  FROM {_DAILY} WHERE log_name IN ('game.login', 'game.pay', 'game.chat', 'game.rolesnap'))
+SELECT role, count(*) FILTER (log_name = 'game.login') AS logins, count(*) FILTER (log_name = 'game.pay') AS payments,
+       count(*) FILTER (log_name = 'game.chat') AS messages, count(*) FILTER (log_name = 'game.rolesnap') AS snapshots,
+       count(DISTINCT server_id) AS servers, max(TRY_CAST(level AS BIGINT)) AS top_level, min(day) AS first_day, max(day) AS last_day
+FROM activity GROUP BY role
+"""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import table
-from millrace.fs import exists
+from millrace.fs import exists, files_below
 from millrace.functions.paths import access_day
-from millrace.operators import combined, visitors, weblog
+from millrace.operators import activity, combined, visitors, weblog
 from millrace.session import run_dir
 from millrace.sources.sinks import key_value_text, rebalance, write_ordered_text, write_text
 from millrace.sources.text import scan_counts, scan_lines
@@ -247,6 +248,13 @@ def visitor_sessions(spark, data_dir):
     return visitors.sessions(_beacon(spark, data_dir))
 
 
+def active_addresses(spark, data_dir):
+    """Addresses active each day and over the seven days up to it, estimated from stored hourly summaries."""
+    path = run_dir(spark, "hourly-addresses")
+    activity.add_summaries(_beacon(spark, data_dir), path)
+    return activity.active_addresses(activity.read_summaries(spark, path))
+
+
 def client_error_profile(spark, data_dir):
     """Requests and errors of every client address over both kinds of log."""
     return visitors.error_profile(_beacon(spark, data_dir), _combined(spark, data_dir))
@@ -255,6 +263,7 @@ def client_error_profile(spark, data_dir):
 # --- incremental ingest of hour folders --------------------------------------
 
 INGEST_COLUMNS = ["file_path", "line", "valid", "day", "hour"]
+MANIFEST_SCHEMA = "folder string, state string, batch bigint"
 
 
 def folder_of(path_col):
@@ -262,6 +271,32 @@ def folder_of(path_col):
     return F.regexp_replace(path_col, "/[^/]*$", "")
 
 
+def land_lines(lines: DataFrame, path: str) -> None:
+    """Store lines by folder, so that a batch of folders reads only its own files."""
+    rebalance(lines.withColumn("folder", folder_of(F.col("file_path"))), ["folder"]).write.partitionBy("folder").parquet(path)
+
+
+def _load_hits(lines: DataFrame, table_path: str) -> None:
+    """Parse whole folders of lines into the hits table, in place of the folders' earlier rows."""
+    hits = weblog.parse_beacon_log(lines).select(*INGEST_COLUMNS, folder_of(F.col("file_path")).alias("folder"))
+    (rebalance(hits, ["folder"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("folder").parquet(f"{table_path}/hits"))
+
+
+def _record_folders(spark: SparkSession, table_path: str, folders: dict[str, str], batch_id: int) -> None:
+    """Note in ``<table>/_manifest`` which folders are loaded, with the state of their files."""
+    (spark.createDataFrame([(folder, state, batch_id) for folder, state in folders.items()], MANIFEST_SCHEMA)
+          .coalesce(1).write.mode("append").parquet(f"{table_path}/_manifest"))
+
+
+def _manifest(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The latest recorded state of each loaded folder (none for a new table)."""
+    if not exists(spark, f"{table_path}/_manifest"):
+        return {}
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table_path}/_manifest")
+    return {r["folder"]: r["state"] for r in rows.groupBy("folder").agg(F.max_by("state", "batch").alias("state")).collect()}
+
+
 def ingest_beacon_folders(spark: SparkSession, lines: DataFrame, table_path: str, folders: list[str],
                           batch_id: int) -> None:
     """Load whole hour folders into the hits table, replacing any earlier load of them.
@@ -270,27 +305,42 @@ def ingest_beacon_folders(spark: SparkSession, lines: DataFrame, table_path: str
     overwrite, so a folder sent again replaces its own rows instead of adding
     to them, and no other folder's.  The folders are then
     recorded in ``<table>/_manifest`` with the batch id, which tells a
-    restarted run what is already loaded.
+    restarted run what is already loaded.  Of lines stored by ``land_lines``,
+    only the files of these folders are read.
     """
-    folder = folder_of(F.col("file_path"))
-    batch = lines.where(folder.isin(folders))
-    hits = rebalance(weblog.parse_beacon_log(batch).select(*INGEST_COLUMNS, folder.alias("folder")), ["folder"])
-    (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("folder").parquet(f"{table_path}/hits"))
-    (spark.createDataFrame([(f, batch_id) for f in folders], "folder string, batch int")
-          .write.mode("append").parquet(f"{table_path}/_manifest"))
+    folder = F.col("folder") if "folder" in lines.columns else folder_of(F.col("file_path"))
+    _load_hits(lines.where(folder.isin(folders)), table_path)
+    _record_folders(spark, table_path, dict.fromkeys(folders, ""), batch_id)
+
+
+def ingest_beacon_files(spark: SparkSession, root: str, table_path: str) -> list[str]:
+    """Load the folders below ``root`` whose log files are new or changed, and return their names.
+
+    The manifest keeps the size and time of every loaded file, so a run lists all
+    files but opens only those of folders that it has to load.
+    """
+    known, found = _manifest(spark, table_path), {}
+    for file in sorted(files_below(spark, root)):
+        found.setdefault(file.folder, []).append(f"{file.name}:{file.length}:{file.modified}")
+    states = {folder: "\n".join(files) for folder, files in found.items()}
+    changed = {folder: state for folder, state in states.items() if known.get(folder) != state}
+    if changed:
+        _load_hits(scan_lines(spark, list(changed), recursive=False), table_path)
+        _record_folders(spark, table_path, changed, time.time_ns())
+    return sorted(changed)
 
 
 def loaded_folders(spark: SparkSession, table_path: str) -> set[str]:
     """Folders recorded as loaded (empty for a new table)."""
-    if not exists(spark, f"{table_path}/_manifest"):
-        return set()
-    return {r["folder"] for r in spark.read.parquet(f"{table_path}/_manifest").select("folder").distinct().collect()}
+    return set(_manifest(spark, table_path))
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return (spark.read.schema("file_path string, line string, valid boolean, day string, hour string")
-                 .parquet(f"{table_path}/hits").select(*INGEST_COLUMNS))
+    """The hits table; without rows if nothing is loaded yet."""
+    schema = "file_path string, line string, valid boolean, day string, hour string"
+    if not exists(spark, f"{table_path}/hits"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_path}/hits").select(*INGEST_COLUMNS)
 
 
 def incremental_beacon_ingest(spark, data_dir, table_path=None):
@@ -298,23 +348,21 @@ def incremental_beacon_ingest(spark, data_dir, table_path=None):
 
     With the ``table_path`` of an earlier run, folders that it has loaded are passed over.
     """
-    lines = _beacon(spark, data_dir)
     table_path = table_path or run_dir(spark, "incremental_beacon_ingest")
-    per_folder = (lines.select(folder_of(F.col("file_path")).alias("folder"),
-                               access_day(F.col("file_path")).alias("day")).distinct().collect())
-    days = sorted({r["day"] for r in per_folder})
-    batches = []
-    for i in range(0, len(days), 2):
-        chosen = set(days[i:i + 2])
-        batches.append(sorted(r["folder"] for r in per_folder if r["day"] in chosen))
-    if batches:
-        batches.append(batches[0])
+    landed = run_dir(spark, "landed-lines")
+    land_lines(_beacon(spark, data_dir), landed)
+    lines = spark.read.schema("file_path string, line string, folder string").parquet(landed)
+    days = {}
+    for row in lines.select("folder", access_day(F.col("file_path")).alias("day")).distinct().collect():
+        days.setdefault(row["day"], []).append(row["folder"])
+    order = sorted(days)
+    batches = [sorted(folder for day in order[i:i + 2] for folder in days[day]) for i in range(0, len(order), 2)]
     done = loaded_folders(spark, table_path)
-    for k, folders in enumerate(batches):
-        resend = k == len(batches) - 1
+    for number, folders in enumerate([*batches, *batches[:1]]):
+        resend = number == len(batches)
         todo = folders if resend else [f for f in folders if f not in done]
         if todo:
-            ingest_beacon_folders(spark, lines, table_path, todo, k)
+            ingest_beacon_folders(spark, lines, table_path, todo, number)
     return read_ingested(spark, table_path)
 
 

@@ -106,3 +106,20 @@ def test_top_ranked_order_and_ties(spark):
     ranks = spark.createDataFrame([(5, 0.2), (3, 0.5), (9, 0.2), (1, 0.1), (2, 0.5)], "id long, rank double")
     got = [tuple(r) for r in graph.top_ranked(ranks, 4).collect()]
     assert got == [(1, 2, 0.5), (2, 3, 0.5), (3, 5, 0.2), (4, 9, 0.2)]
+
+
+@pytest.mark.parametrize("nodes", [graph.BROADCAST_NODES, 0])
+def test_hub_pages_and_large_graphs(spark, monkeypatch, nodes):
+    monkeypatch.setattr(graph, "BROADCAST_NODES", nodes)
+    edges = [(1, i) for i in range(2, 90)] + [(i, 1) for i in range(2, 60)] + [(i, i + 1) for i in range(2, 50)]
+    g = graph.RankGraph(spark.createDataFrame(edges, "src long, dst long"))
+    got = {r.id: r.rank for r in graph.normalise(graph.run_steps(spark, g, 4, run_dir(spark, "hubs"))).collect()}
+    want = numpy_ranks(edges, 4)
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+    assert nodes or g.hubs.where("src = 1 and parts > 1").count() == 1
+
+
+def test_no_links_give_no_ranks(spark):
+    g = graph.RankGraph(spark.createDataFrame([], "src long, dst long"))
+    assert graph.normalise(graph.run_steps(spark, g, 2, run_dir(spark, "none"))).isEmpty()
+    assert graph.run_until_stable(spark, g, run_dir(spark, "none"))[0].isEmpty()

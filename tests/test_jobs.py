@@ -236,3 +236,32 @@ def test_dense_product_from_files_read_in_blocks(spark, tmp_out):
     _text_file(f"{tmp_out}/bad", "b.csv", ["1,0", "2,x"])
     with pytest.raises(ValueError):
         matrix_plans.run_dense_product_files(spark, f"{tmp_out}/a", f"{tmp_out}/bad", f"{tmp_out}/none")
+
+
+def test_only_new_and_changed_log_folders_are_loaded(spark, tmp_out):
+    root, table_path = f"{tmp_out}/logs", f"{tmp_out}/table"
+
+    def write(hour, name, text):
+        os.makedirs(f"{root}/26/03/02/{hour}", exist_ok=True)
+        with open(f"{root}/26/03/02/{hour}/{name}", "w") as file:
+            file.write(text)
+
+    loaded = lambda: [name[-2:] for name in weblog_plans.ingest_beacon_files(spark, root, table_path)]
+    lines = lambda: sorted((r.hour, r.line) for r in weblog_plans.read_ingested(spark, table_path).collect())
+    assert loaded() == [] and lines() == []
+    write("01", "a.log", "one\ntwo\n")
+    write("02", "a.log", "three\n")
+    assert loaded() == ["01", "02"] and loaded() == []
+    write("02", "b.log", "four\n")
+    write("03", "a.log", "five\n")
+    assert loaded() == ["02", "03"]
+    assert lines() == [("01", "one"), ("01", "two"), ("02", "four"), ("02", "three"), ("03", "five")]
+
+
+def test_unreadable_payments_are_set_apart(spark, tmp_out):
+    # made-up payment records
+    rows = [("2026-03-02", "game.pay", "7", ["t", "7", "order", "role", amount, "EUR"]) for amount in ("1.50", "2", "n/a", "")]
+    daily = spark.createDataFrame(rows, "log_date string, log_name string, server_id string, fields array<string>")
+    revenue = etl_plans.run_server_revenue(daily, tmp_out).collect()
+    assert [(r.payments, str(r.revenue)) for r in revenue] == [(2, "3.50")]
+    assert sorted(r.amount_text for r in spark.read.parquet(f"{tmp_out}/unreadable").collect()) == ["", "n/a"]
