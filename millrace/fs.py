@@ -56,6 +56,12 @@ def files_below(spark: SparkSession, path: str) -> list[StoredFile]:
     return found
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all its files; for folders that the caller has written itself."""
+    fs, p = _resolve(spark, path)
+    fs.delete(p, True)
+
+
 def write_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text as the file ``path``, in place of an earlier one."""
     fs, p = _resolve(spark, path)

@@ -69,8 +69,7 @@ def streaming_server_log_etl(spark, data_dir):
     """Incremental ETL of server lines read as a stream."""
     out, cp = _run(spark, "streaming_server_log_etl")
     jobs.server_log_etl(_lines(spark, data_dir, "server_lines"), _rules(spark, data_dir), out, cp)
-    return spark.read.schema("server_id string, mark string, fields array<string>, file_hour string, "
-                             "log_date string, log_name string").parquet(out).select(*etl.RECORD_KEY)
+    return jobs.read_server_log_etl(spark, out)
 
 
 def streaming_monthly_profit(spark, data_dir):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.fs import exists
 from millrace.functions.paths import access_path_hour
 from millrace.functions.times import day_text, from_seconds, seconds
 from millrace.operators import etl, ledger, weblog
@@ -158,28 +159,30 @@ def record_dedup(lines: DataFrame, rules: list[etl.Rule], out: str, checkpoint:
     return q
 
 
+ROUTE = ["file_hour", "log_date", "log_name"]
+
+
 def server_log_etl(lines: DataFrame, rules: list[etl.Rule], out: str, checkpoint: str,
-                   late: str = "48 hours", once: bool = True) -> StreamingQuery:
+                   late: str = "48 hours", once: bool = True) -> BatchPartitionSink:
     """Incremental hourly ETL: distinct records appended under file_hour/log_date/log_name.
 
     Duplicates are removed across micro-batches by a de-duplication whose
     keys are kept in the checkpoint for ``late`` of event time (file day and
-    hour), which bounds the state while covering re-sent copies.
+    hour), which bounds the state while covering re-sent copies.  A log that
+    makes up most of a batch is written by several tasks.
     """
     records = _record_time(etl.extract_records(etl.label_server_lines(lines), rules))
-    route = ["file_hour", "log_date", "log_name"]
-    # Cluster each micro-batch by route so every route folder gets files from
-    # one task, not one file per task and folder.
     unique = (records.withWatermark("et", late)
                      .dropDuplicatesWithinWatermark(etl.RECORD_KEY)
-                     .select(*etl.RECORD_KEY)
-                     .repartition(*route))
-    writer = (unique.writeStream.format("parquet").option("path", out).partitionBy(*route)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    q = (writer.trigger(availableNow=True) if once else writer).start()
-    if once:
-        q.awaitTermination()
-    return q
+                     .select(*etl.RECORD_KEY))
+    return _start(unique, BatchPartitionSink(out, ROUTE), checkpoint, "append", once)
+
+
+def read_server_log_etl(spark: SparkSession, out: str) -> DataFrame:
+    """All records written by ``server_log_etl``; without rows while there are none."""
+    schema = "server_id string, mark string, fields array<string>, file_hour string, log_date string, log_name string, batch bigint"
+    rows = spark.read.schema(schema).parquet(out) if exists(spark, out) else spark.createDataFrame([], schema)
+    return rows.select(*etl.RECORD_KEY)
 
 
 def monthly_profit(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> UpsertSink:
@@ -198,4 +201,4 @@ def monthly_profit(lines: DataFrame, out: str, checkpoint: str, once: bool = Tru
 
 
 __all__ = ["stream_lines", "page_views", "hourly_views", "daily_distinct_ips", "browser_hourly",
-           "read_browser_hourly", "etl_counts", "record_dedup", "server_log_etl", "monthly_profit"]
+           "read_browser_hourly", "etl_counts", "record_dedup", "server_log_etl", "read_server_log_etl", "monthly_profit"]

@@ -133,8 +133,8 @@ def test_upsert_sink_replace_add_and_replay(spark, tmp_out):
     def df(rows):
         return spark.createDataFrame(rows, "k string, n bigint")
 
-    replace = UpsertSink(f"{tmp_out}/r", ["k"], buckets=4, full_every=3)
-    add = UpsertSink(f"{tmp_out}/a", ["k"], mode="add", values=["n"], buckets=4, full_every=3)
+    replace = UpsertSink(f"{tmp_out}/r", ["k"])
+    add = UpsertSink(f"{tmp_out}/a", ["k"], mode="add", values=["n"])
     batches = [df([("a", 1), ("b", 2)]), df([("b", 5), (None, 7)]), df([("c", 1)]), df([("a", 2), (None, 1)])]
     for i, b in enumerate(batches):
         replace(b, i)
@@ -203,3 +203,37 @@ def test_late_addresses_count_for_their_own_day(spark, tmp_out):
     stream = jobs.stream_lines(spark, f"{tmp_out}/in", files_per_trigger=1)
     table = jobs.daily_distinct_ips(stream, f"{tmp_out}/out", f"{tmp_out}/state").read(spark)
     assert sorted((r.day, r.n) for r in table.collect()) == [("2026-03-02", 1), ("2026-03-03", 2)]
+
+
+def test_sink_writes_follow_the_batches_and_old_runs_go(spark, tmp_out):
+    from millrace.fs import files_below
+    from millrace.streaming.sinks import UpsertSink
+
+    sink, written = UpsertSink(tmp_out, ["k"]), []
+    os.makedirs(f"{tmp_out}/run-90-90")  # of a stopped writer: not complete, so no part of the table
+    expected = {}
+    for batch_id in range(12):
+        rows = {k: batch_id for k in (range(20000) if batch_id == 0 else range(batch_id * 7, batch_id * 7 + 9))}
+        expected |= rows
+        before = {file for file in files_below(spark, tmp_out)}
+        sink(spark.createDataFrame(list(rows.items()), "k long, n long"), batch_id)
+        written.append(sum(file.length for file in set(files_below(spark, tmp_out)) - before))
+        if batch_id == 5:  # another process goes on from here
+            sink = UpsertSink(tmp_out, ["k"])
+            sink(spark.createDataFrame([(1, 99)], "k long, n long"), 5)
+    assert {r.k: r.n for r in sink.read(spark).collect()} == expected
+    assert max(written[1:]) < written[0] / 2
+    assert len(sink.runs(spark)) <= 5 and os.path.isdir(f"{tmp_out}/run-90-90")
+    assert len(os.listdir(tmp_out)) < 14
+
+
+def test_a_dominant_partition_is_written_by_several_tasks(spark, tmp_out):
+    from millrace.streaming.sinks import BatchPartitionSink
+
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, concat('small', id % 3), 'large') as log", "id")
+    for _ in range(2):  # the second time as after a stop
+        BatchPartitionSink(tmp_out, ["log"])(rows, 4)
+    files = {log: [name for name in os.listdir(f"{tmp_out}/log={log}/batch=4") if name.endswith(".parquet")]
+             for log in ("large", "small1")}
+    assert len(files["large"]) > 1 and len(files["small1"]) == 1
+    assert spark.read.parquet(tmp_out).count() == 3000
