@@ -22,7 +22,7 @@ often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,11 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from millrace.llm.marks import mark_table, marked
 from millrace.llm.words import byte_view, filled, mixed, slices, word_hashes
 from millrace.session import run_dir
 
-# the marks of frequent pairs: 8 MB in all, sent to every task
-MARK_WORDS = 1 << 20
 # places over which the phrases that begin (or end) with one word are spread
 PLACES = 32
 
@@ -99,13 +98,8 @@ def frequent_pairs(documents: DataFrame, least_count: int) -> np.ndarray:
             pairs, counts = np.unique(_pair_hashes(found, batch.column("lang"))[found.goes_on[:-1]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
-    often = documents.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least_count)
-    marks = often.groupBy(F.pmod(F.shiftright("pair", 6), F.lit(MARK_WORDS)).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pair & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(MARK_WORDS, np.int64)
-    table[marks["at"].to_numpy()] = marks["bits"].to_numpy()
-    return table
+    often = documents.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return mark_table(often.where(F.col("n") >= least_count).select("pair"))
 
 
 def word_runs(documents: DataFrame, most_words: int, marks: np.ndarray) -> DataFrame:
@@ -120,7 +114,7 @@ def word_runs(documents: DataFrame, most_words: int, marks: np.ndarray) -> DataF
                 continue
             pairs = _pair_hashes(found, batch.column("lang")).view(np.int64)
             goes_on = found.goes_on.copy()
-            goes_on[:-1] &= (shared.value[(pairs >> 6) % MARK_WORDS] >> (pairs & 63)) & 1 == 1
+            goes_on[:-1] &= marked(shared.value, pairs)
             lang = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)[found.row]
             # rows of runs that are still growing, and a number for the words that each has so far
             at, key, size = np.arange(len(lang)), lang * len(found.names) + found.code, len(found.names) + 1
