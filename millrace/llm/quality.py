@@ -2,9 +2,10 @@
 
 A linear-chain conditional random field reads a document's lines in order;
 Viterbi decoding gives the jointly best labels.  The field is fitted on a
-bounded sample of documents marked good or bad, whose lines all take their
-document's mark.  Plain counts (too few words, too much repetition) reject a
-document before its lines are looked at.
+bounded sample of documents marked good or bad.  Only whole documents are marked,
+so the lines get labels of their own first: a line takes its document's mark
+unless it looks clearly like the lines of the other kind.  Plain counts (too few
+words, too much repetition) reject a document before its lines are looked at.
 
 Null, empty and blank texts have no words and are rejected.  Each input row
 gives one output row, repeated rows included.
@@ -32,6 +33,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_CONTENT_SHARE = 0.5
 SAMPLE_PER_CLASS = 1500
+# of the lines in a marked document, about three in four are taken to deserve its mark
+MARK_ODDS = np.log(3)
+LABEL_ROUNDS = 3
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VERDICT_SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -128,11 +132,16 @@ def _chains(owner: np.ndarray) -> tuple[np.ndarray, crf.Chains]:
     return present, crf.Chains(lengths)
 
 
+def boilerplate_lines(found: Measures, model: LineModel | None) -> np.ndarray:
+    """1 for each boilerplate line and 0 for each content line, of the lines with a word."""
+    if model is None or not len(found.lines):
+        return np.zeros(len(found.lines), np.int8)
+    return crf.viterbi(found.features @ model.weights, _chains(found.lines)[1], model.moves)
+
+
 def content_shares(found: Measures, model: LineModel | None, texts: int) -> np.ndarray:
     """The share of each text's words that stand in content lines; 0 without words."""
-    boilerplate = np.zeros(len(found.lines))
-    if model is not None and len(found.lines):
-        boilerplate = crf.viterbi(found.features @ model.weights, _chains(found.lines)[1], model.moves)
+    boilerplate = boilerplate_lines(found, model)
     total = np.bincount(found.lines, found.line_words, texts)
     return np.bincount(found.lines, found.line_words * (1 - boilerplate), texts) / np.maximum(1, total)
 
@@ -147,6 +156,19 @@ def verdicts(texts: pa.Array, model: LineModel | None) -> dict[str, np.ndarray]:
                            "content_share": share}
 
 
+def line_labels(features: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Which lines are boilerplate, from the marks of the documents that they stand in.
+
+    Lines are scored one by one, without their neighbours, and labelled again by
+    their score and their document's mark.
+    """
+    labels, alone = bad, crf.Chains(np.ones(len(bad)))
+    for _ in range(LABEL_ROUNDS):
+        weights, _ = crf.fit(crf.Dense(features), alone, labels)
+        labels = (features @ weights + np.where(bad, MARK_ODDS, -MARK_ODDS) > 0).astype(np.int64)
+    return labels
+
+
 def fit_line_model(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> LineModel | None:
     """Fit the field on up to ``per_class`` good and as many bad documents.
 
@@ -167,8 +189,8 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, per_class: int = SAM
         return None
     lines = lines.sort_values("doc_id", kind="stable")
     features = np.stack(lines["features"].to_numpy()).astype(np.float64)
-    good = lines["label"].to_numpy()
-    weights, moves = crf.fit(crf.Dense(features), _chains(lines["doc_id"].to_numpy())[1], 1 - good)
+    labels = line_labels(features, 1 - lines["label"].to_numpy())
+    weights, moves = crf.fit(crf.Dense(features), _chains(lines["doc_id"].to_numpy())[1], labels)
     return LineModel(weights, moves)
 
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from millrace.llm import quality
@@ -50,6 +51,23 @@ def test_held_out_decisions(spark, data_root):
     assert kept.count() == quality.judge(docs, model).where("kept").count()
 
 
+def test_content_inside_boilerplate_is_told_apart(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.fit_line_model(docs, labels)
+    good = [r.text.split("\n")[:6] for r in docs.join(labels, "doc_id").where("quality = 1 and lang = 'en'")
+            .where(F.size(F.split("text", "\n")) >= 6).orderBy("doc_id").limit(20).collect()]
+    # made-up menu and symbol lines around the text
+    menu = ["Home | About | Shop | Contact | Help | Terms", "BUY NOW!! CLICK HERE!! BEST PRICES!! CALL TODAY!!",
+            "win$$$ more### cash%%% each*** day&&& here### now$$$"] * 2
+    found = quality.measure(pa.array(["\n".join([*menu, *lines, *menu]) for lines in good]))
+    marks = quality.boilerplate_lines(found, model).astype(int)
+    inside = [mark for row in range(len(good)) for mark in marks[found.lines == row][6:-6]]
+    around = [mark for row in range(len(good)) for mark in [*marks[found.lines == row][:6], *marks[found.lines == row][-6:]]]
+    assert sum(inside) < 0.1 * len(inside) and sum(around) > 0.9 * len(around)
+    shares = quality.content_shares(found, model, len(good))
+    assert ((shares > 0.1) & (shares < 1)).all()
+
+
 def test_no_examples_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
