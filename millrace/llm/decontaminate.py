@@ -1,18 +1,19 @@
 """Benchmark decontamination: find benchmark items, or near copies of them, inside longer texts.
 
-Every window of a text gets a SimHash fingerprint of its words, in window
-lengths close to the items' own.  Items are indexed by blocks of the
-fingerprints of their first and last words, together with all values one bit
-away.  That finds every window within ``RADIUS`` bits.  Copies with changes that
-stand together can differ in more bits, so texts that hold enough of an item's
-shingles to be alike are searched wherever one of them stands.  The item-sized
+Every window of a text gets a SimHash fingerprint of its words.  Items are indexed
+by blocks of the fingerprints of their first and last words, in window lengths
+close to the items' own, together with all values one bit away.  That finds every
+window within ``RADIUS`` bits.  Copies with changes that stand together can differ
+in more bits, so longer items are also indexed by short windows all along: an
+alike copy changes so few places that it keeps one of these whole.  The item-sized
 window there is then compared by five-word shingles, each weighted by its letters.
 
 Words are in lower case without ASCII punctuation; words without anything else
-are passed over.  Items of fewer than five words have no shingle and are found
-nowhere, and neither is anything in null or blank texts.  An item found more
-than once in a text is reported at its best place, at the first of equals.
-Repeated rows are reported once for each row.
+are passed over.  Items of fewer than five words have no shingle; they are found
+where all their words stand in a row.  Items without words are found nowhere, and
+neither is anything in null or blank texts.  An item found more than once in a
+text is reported at its best place, at the first of equals.  Repeated rows are
+reported once for each row.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,8 @@ BITS, BLOCKS = 64, 4
 RADIUS = 2 * BLOCKS - 1
 # each is a power of two or a sum of two, so that window sums take one more addition
 LENGTHS = [5, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192]
+# a change costs five shingles, and one shingle in nine may change: of 45 words at least 20 in a row stay, and more of longer items
+PART_WORDS, PART_STEP = 12, 8
 INDEX_ITEMS = 20_000
 SLICE = 1 << 19
 PUNCTUATION = rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
@@ -81,15 +85,21 @@ def window_marks(hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int,
 
 @dataclass
 class Shelf:
-    """Fingerprints for one window length, with the item and the offset of the item's start."""
+    """Fingerprints for one window length, with the item and the window's offset in it.
 
+    With ``nearby``, block values one bit away are indexed too, which finds all
+    fingerprints within ``RADIUS`` bits; without, those within ``BLOCKS - 1``.
+    """
+
+    length: int
+    nearby: bool
     marks: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
 
     def __post_init__(self) -> None:
         parts = self.marks.view(np.uint16).reshape(-1, BLOCKS)
-        near = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
+        near = np.concatenate([[0], 1 << np.arange(16 if self.nearby else 0)]).astype(np.uint16)
         self.order, self.bounds = [], []
         for block in range(BLOCKS):
             values = (parts[:, block, None] ^ near).ravel()
@@ -98,8 +108,9 @@ class Shelf:
             self.bounds.append(np.searchsorted(values[order], np.arange((1 << 16) + 1)))
 
     def close(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``marks`` and fingerprints here that differ in at most ``RADIUS`` bits."""
+        """Places in ``marks`` and fingerprints here that differ in few enough bits."""
         parts, found = marks.view(np.uint16).reshape(-1, BLOCKS), []
+        radius = RADIUS if self.nearby else BLOCKS - 1
         for block in range(BLOCKS):
             filled_in = np.diff(self.bounds[block]) > 0
             places = np.flatnonzero(filled_in[parts[:, block]])
@@ -107,17 +118,17 @@ class Shelf:
             count = self.bounds[block][parts[places, block].astype(np.int64) + 1] - first
             place = np.repeat(places, count)
             row = self.order[block][np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)]
-            near = np.bitwise_count(marks[place] ^ self.marks[row]) <= RADIUS
+            near = np.bitwise_count(marks[place] ^ self.marks[row]) <= radius
             found.append(np.column_stack([place[near], row[near]]))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pairs[:, 0], pairs[:, 1]
 
 
-def shingle_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash of the shingle that starts at each word."""
-    rolled = np.zeros(max(0, len(hashes) - SHINGLE + 1), np.uint64)
+def shingle_hashes(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """A hash of the ``size`` words that start at each word."""
+    rolled = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
     with np.errstate(over="ignore"):
-        for step in range(SHINGLE):
+        for step in range(size):
             rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + hashes[step:step + len(rolled)]
     return rolled
 
@@ -149,23 +160,24 @@ class ItemIndex:
         self.weights = [shingle_weights(one) for one in self.words]
         self.sizes = np.diff(bounds)
         rolled = shingle_hashes(hashes)
-        at = np.flatnonzero(owner[:len(rolled)] == owner[SHINGLE - 1:])
-        at = at[np.argsort(rolled[at], kind="stable")]
-        self.shingles, self.first = np.unique(rolled[at], return_index=True)
-        self.first = np.append(self.first, len(at))
-        self.holder, self.offset = owner[at], at - bounds[owner[at]]
-        letters = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)])
-        self.letters = letters[at + SHINGLE] - letters[at]
-        self.least = SIMILARITY * np.bincount(self.holder, self.letters, len(items))
-        rows: dict[int, list[tuple[np.uint64, int, int]]] = {}
+        self.shingles = np.unique(rolled[owner[:len(rolled)] == owner[SHINGLE - 1:]])
+        self.short = {}
+        for size in set(self.sizes.tolist()) & set(range(1, SHINGLE)):
+            items = np.flatnonzero(self.sizes == size)
+            self.short[size] = pd.DataFrame({"mark": shingle_hashes(hashes, size)[bounds[items]], "item": items})
+        rows: dict[tuple[int, bool], list[tuple[np.uint64, int, int]]] = {}
         for item, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            if end - start >= SHINGLE:
-                length = max(size for size in LENGTHS if size <= end - start)
-                marks = next(window_marks(hashes[start:end], [length]))[1]
-                for offset in {0, int(end - start) - length}:
-                    rows.setdefault(length, []).append((marks[offset], item, offset))
-        self.shelves = {length: Shelf(*(np.array(column) for column in zip(*kept)))
-                        for length, kept in sorted(rows.items())}
+            size = int(end - start)
+            if size < SHINGLE:
+                continue
+            length = max(known for known in LENGTHS if known <= size)
+            windows = {(length, True): {0, size - length}}
+            if size >= PART_WORDS + PART_STEP:
+                windows[PART_WORDS, False] = {*range(0, size - PART_WORDS, PART_STEP), size - PART_WORDS}
+            for kind, offsets in windows.items():
+                marks = next(window_marks(hashes[start:end], [kind[0]]))[1]
+                rows.setdefault(kind, []).extend((marks[offset], item, offset) for offset in sorted(offsets))
+        self.shelves = [Shelf(*kind, *(np.array(column) for column in zip(*kept))) for kind, kept in sorted(rows.items())]
 
     def _sharing(self, rolled: np.ndarray, start: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Numbers of the windows that hold any shingle of the benchmark; the others are like no item."""
@@ -176,19 +188,15 @@ class ItemIndex:
         near = self.shingles[np.minimum(np.searchsorted(self.shingles, held), len(self.shingles) - 1)]
         return np.unique(window[near == held])
 
-    def _holding(self, rolled: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, item, start)`` by each shingle of an item in the texts that hold enough of them to be alike."""
-        shingle = np.minimum(np.searchsorted(self.shingles, rolled), len(self.shingles) - 1)
-        place = np.flatnonzero((self.shingles[shingle] == rolled) & (owner[:len(rolled)] == owner[SHINGLE - 1:]))
-        first, count = self.first[shingle[place]], np.diff(self.first)[shingle[place]]
-        row = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
-        place = np.repeat(place, count)
-        pair, of = np.unique(owner[place] * len(self.ids) + self.holder[row], return_inverse=True)
-        # a shingle that an item repeats counts each time, which only lets more texts through
-        enough = np.bincount(of, self.letters[row], len(pair)) >= self.least[pair % len(self.ids)] - 0.5
-        chosen = enough[of]
-        found = np.unique(np.column_stack([pair[of[chosen]], place[chosen] - self.offset[row[chosen]]]), axis=0)
-        return zip((found[:, 0] // len(self.ids)).tolist(), (found[:, 0] % len(self.ids)).tolist(), found[:, 1].tolist())
+    def _whole(self, words: pa.Array, hashes: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, start)`` of the first place of each item that is too short for shingles."""
+        for size, items in self.short.items():
+            rolled = shingle_hashes(hashes, size)
+            at = np.flatnonzero((owner[:len(rolled)] == owner[size - 1:]) & np.isin(rolled, items["mark"]))
+            places = pd.DataFrame({"text": owner[at], "mark": rolled[at], "start": at}).drop_duplicates(["text", "mark"])
+            for text, item, start in places.merge(items, on="mark")[["text", "item", "start"]].itertuples(index=False):
+                if words[start:start + size].to_pylist() == self.words[item]:
+                    yield text, item, start
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
         """``(text, item, first word, word after the last, similarity)`` of the best place of each item.
@@ -196,19 +204,23 @@ class ItemIndex:
         A window a word or two off has nearly the same fingerprint, so the
         places around a similar one are compared too.
         """
-        if not self.shelves:
+        if not self.shelves and not self.short:
             return []
         words, owner = plain_words(texts)
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         hashes = word_hashes(words)
-        rolled = shingle_hashes(hashes)
-        waiting = set(self._holding(rolled, owner)) if len(rolled) else set()
-        for length, marks in window_marks(hashes, list(self.shelves)):
-            place, row = self.shelves[length].close(marks)
-            item, start = self.shelves[length].items[row], place - self.shelves[length].offsets[row]
-            chosen = self._sharing(rolled, start, item)
-            waiting.update(zip(owner[place[chosen]].tolist(), item[chosen].tolist(), start[chosen].tolist()))
+        for text, item, start in self._whole(words, hashes, owner):
+            best[text, item] = (1.0, start, start + len(self.words[item]))
+        rolled, waiting = shingle_hashes(hashes), set()
+        for length, marks in window_marks(hashes, sorted({shelf.length for shelf in self.shelves})):
+            for shelf in self.shelves:
+                if shelf.length != length:
+                    continue
+                place, row = shelf.close(marks)
+                item, start = shelf.items[row], place - shelf.offsets[row]
+                chosen = self._sharing(rolled, start, item)
+                waiting.update(zip(owner[place[chosen]].tolist(), item[chosen].tolist(), start[chosen].tolist()))
         tried = set()
         while waiting:
             further = set()

@@ -19,7 +19,7 @@ def plain(text):
 def made_up():
     source = random.Random(4)
     word = lambda: "".join(source.choice("abcdefghij") for _ in range(source.randint(1, 7)))
-    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([3, 5, 7, 15, 20, 33, 59, 100, 250, 400])]
+    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([3, 0, 4, 5, 7, 15, 20, 33, 59, 100, 250, 400])]
     filler = lambda n: " ".join(word() for _ in range(n))
     texts = [None, "", "  \n", filler(3000)]
     for _, text in items:
@@ -44,6 +44,8 @@ def test_finds_all_that_a_full_comparison_finds(spark, made_up):
                     for at in range(max(1, len(words) - size + 1))]
             if want and max(near) >= leaks.SIMILARITY:
                 expected[doc, item] = max(near)
+            if 0 < size < leaks.SHINGLE and any(words[at:at + size] == plain(target) for at in range(len(words))):
+                expected[doc, item] = 1
     found = leaks.find_items(docs, bench).collect()
     assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)
     whole = {i: plain(t) for i, t in items}
@@ -79,9 +81,10 @@ def test_finds_copies_with_changed_passages():
 def test_all_fingerprints_within_the_radius_are_found():
     source = np.random.default_rng(2)
     marks = source.integers(0, 2 ** 63, 50).astype(np.uint64)
-    shelf = leaks.Shelf(marks, np.arange(50), np.zeros(50, int))
+    wide, narrow = (leaks.Shelf(5, nearby, marks, np.arange(50), np.zeros(50, int)) for nearby in (True, False))
     flips = [sum(1 << int(bit) for bit in source.choice(64, count, replace=False)) for count in range(12)]
     asked = np.array([int(mark) ^ flip for mark in marks for flip in flips], np.uint64)
-    expected = {(i, j) for i, one in enumerate(asked) for j, other in enumerate(marks)
-                if int(one ^ other).bit_count() <= leaks.RADIUS}
-    assert set(zip(*(side.tolist() for side in shelf.close(asked)))) == expected
+    for shelf, radius in ((wide, 7), (narrow, 3)):
+        expected = {(i, j) for i, one in enumerate(asked) for j, other in enumerate(marks)
+                    if int(one ^ other).bit_count() <= radius}
+        assert set(zip(*(side.tolist() for side in shelf.close(asked)))) == expected
