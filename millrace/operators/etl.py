@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.paths import server_file_day, server_file_hour, server_log_name
@@ -30,6 +30,9 @@ from millrace.operators.parsers import Parser, parse_lines
 RECORD_KEY = ["file_hour", "log_date", "log_name", "server_id", "mark", "fields"]
 DAILY_KEY = ["log_name", "log_date", "mark", "fields"]
 
+# What follows the log name in a properties file of rules.
+RULE_KEY = ".pattern.type"
+
 # The header line that opens the count report.
 REPORT_HEADER = "           contain         Analyze"
 
@@ -257,3 +260,31 @@ def apply_parser(labelled: DataFrame, parser: Parser) -> DataFrame:
     columns as ``extract_records``.
     """
     return parsed_records(parse_lines(labelled, parser, PARSER_INPUTS))
+
+
+def properties_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """Rules from a properties file with keys ``<log name>.pattern.type``; other keys say nothing."""
+    found = spark.sparkContext._jvm.java.util.Properties()
+    for row in spark.read.text(path, wholetext=True).collect():  # one file, written by hand
+        found.load(spark.sparkContext._jvm.java.io.StringReader(row["value"]))
+    names = sorted(key.removesuffix(RULE_KEY) for key in found.stringPropertyNames() if key.endswith(RULE_KEY))
+    return [Rule(name, pattern, count_groups(spark, pattern))
+            for name in names for pattern in [found.getProperty(name + RULE_KEY)]]
+
+
+def rule_preview(labelled: DataFrame, rules: list[Rule], proposed: list[Rule]) -> DataFrame:
+    """Per log name, how many lines give a record under the rules now and with the proposed ones in place.
+
+    A proposed rule replaces its log's rule or adds one.  ``changed`` lines give
+    a record both times, but with another mark or other fields.
+    """
+    replaced = {rule.log_name for rule in proposed}
+    later = [rule for rule in rules if rule.log_name not in replaced] + proposed
+    lines = labelled.select("log_name", trim_control(F.col("line")).alias("_text"))
+    for name, current in (("_old", rules), ("_new", later)):
+        groups = F.expr(f"if(_text <> '' and {MATCHED}, {GROUPS}, null)")
+        lines = with_once(attach_rules(lines, current), name, groups).drop("pattern", "groups")
+    old, new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    counts = {"lines": F.col("_text") != "", "before": old, "after": new, "gained": new & ~old, "lost": old & ~new,
+              "changed": old & new & (F.col("_old") != F.col("_new"))}
+    return lines.groupBy("log_name").agg(*(F.count_if(found).alias(name) for name, found in counts.items()))

@@ -72,6 +72,26 @@ def dangling_pages(links: DataFrame) -> DataFrame:
     return in_counts.join(sources, "id", "left_anti")
 
 
+def click_depths(links: DataFrame, starts: list[int], folder: str) -> DataFrame:
+    """``id, depth``: the fewest links that lead from any start page to each page, null if none do.
+
+    Each depth's pages are written below ``folder`` and only they are followed
+    further, so every link is followed once.
+    """
+    spark = links.sparkSession
+    links.select("src", "dst").where("src <> dst").distinct().write.parquet(f"{folder}/links")
+    steps, pages, depth = spark.read.parquet(f"{folder}/links"), node_ids(links), 0
+    newest = pages.where(F.col("id").isin(starts))
+    while True:
+        newest.write.parquet(f"{folder}/pages/depth={depth}")
+        found = spark.read.schema("id bigint, depth int").parquet(f"{folder}/pages")
+        last = found.where(F.col("depth") == depth).select(F.col("id").alias("src"))
+        if last.isEmpty():
+            return pages.join(found, "id", "left").select("id", "depth")
+        newest = steps.join(last, "src", "left_semi").select(F.col("dst").alias("id")).distinct().join(found, "id", "left_anti")
+        depth += 1
+
+
 class RankGraph:
     """Link weights and node set prepared once and kept for all rank steps.
 
@@ -85,11 +105,11 @@ class RankGraph:
     """
 
     def __init__(self, links: DataFrame, damping: float = 0.85, partitions: int | None = None,
-                 pages: DataFrame | None = None):
-        """``pages`` (``id``) adds nodes that no link names."""
+                 pages: DataFrame | None = None, weights: DataFrame | None = None):
+        """``pages`` (``id``) adds nodes that no link names; ``weights`` replaces those of ``transition_weights``."""
         spark = links.sparkSession
         self.damping = damping
-        weights = transition_weights(links).persist(StorageLevel.MEMORY_AND_DISK)
+        weights = (transition_weights(links) if weights is None else weights).persist(StorageLevel.MEMORY_AND_DISK)
         n_links = weights.count()
         # At least two hash partitions: a single one is planned as SinglePartition,
         # which the joins below would not recognise as co-partitioned.

@@ -71,3 +71,30 @@ def server_revenue(daily: DataFrame) -> DataFrame:
     return payments(daily).where("amount is not null").groupBy("log_date", "server_id", "currency").agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("role").alias("payers"),
         F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+
+
+def cohort_revenue(daily: DataFrame) -> DataFrame:
+    """What the roles first seen on a day have paid by each later day on which any of them paid.
+
+    Records without a real date and payments without a readable amount count
+    nowhere.  Each role is first reduced to one row per day and currency.
+    """
+    logins = daily.where(F.col("log_name") == LOGIN_LOG).select(_group(3).alias("role"), "log_date")
+    paid = payments(daily).where("amount is not null").select("role", "log_date", "currency", "amount")
+    days = (tagged_union({"login": logins, "payment": paid}, "activity")
+            .withColumn("day", F.try_to_date("log_date", "yyyy-MM-dd")).where("day is not null")
+            .groupBy("role", "activity", "currency", "day").agg(F.sum("amount").alias("amount")))
+    role, bought = Window.partitionBy("role"), Window.partitionBy("role", "activity", "currency")
+    marked = days.select(
+        "activity", "currency", "day", "amount", F.min("day").over(role).alias("cohort"),
+        (F.row_number().over(role.orderBy("day", "activity", "currency")) == 1).alias("new_role"),
+        (F.col("day") == F.min("day").over(bought)).alias("new_payer"))
+    totals = marked.groupBy("cohort", "activity", "currency", "day").agg(
+        F.count_if("new_role").alias("roles"), F.count_if("new_payer").alias("payers"), F.sum("amount").alias("revenue"))
+    sized = totals.withColumn("cohort_roles", F.sum("roles").over(Window.partitionBy("cohort")))
+    so_far = Window.partitionBy("cohort", "currency").orderBy("day")
+    return sized.where("activity = 'payment'").select(
+        F.col("cohort").cast("string").alias("cohort_day"), "currency", F.date_diff("day", "cohort").alias("days_since"),
+        "cohort_roles", F.sum("payers").over(so_far).alias("payers"),
+        F.sum("revenue").over(so_far).cast("decimal(38,2)").alias("revenue")).withColumn(
+        "revenue_per_role", F.col("revenue").cast("double") / F.col("cohort_roles"))

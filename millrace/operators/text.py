@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from millrace.functions.text import WORD_SEPARATORS
 from millrace.operators.frequent import exact_frequent
@@ -33,3 +34,22 @@ def frequent_words(df: DataFrame, col: str, share: float) -> DataFrame:
     broadcast and counted exactly in a second pass that also yields the total.
     """
     return exact_frequent(tokens(df, col), "word", share)
+
+
+def keywords(documents: DataFrame, group: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each document apart from the others with the same ``group``.
+
+    A word scores its occurrences times ``ln(documents / documents with the word)``.
+    Words that all documents of the group hold score nothing and are left out.
+    """
+    key = F.struct(group)  # a struct is never null, so documents without a group are one
+    words = documents.select("doc_id", key.alias("_group"), F.explode(F.split("text", WORD_SEPARATORS)).alias("word"))
+    counts = words.where("word <> ''").groupBy("_group", "doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    holding = counts.groupBy("_group", "word").agg(F.count(F.lit(1)).alias("docs"))
+    spoken = documents.where(F.col("text").rlike("[^ \\t\\n\\r\\f]"))
+    sizes = spoken.groupBy(key.alias("_group")).agg(F.count_distinct("doc_id").alias("all"))
+    scored = counts.join(holding.join(sizes, "_group"), ["_group", "word"]).where("docs < all").withColumn(
+        "score", F.round(F.col("n") * F.ln(F.col("all") / F.col("docs")), 9)).where("score > 0")
+    order = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+        "doc_id", "position", "word", "n", "docs", "score")

@@ -13,19 +13,26 @@ from millrace.operators.weblog import beacon_tokens, valid_hits
 PAUSE_SECONDS = 30 * 60
 
 
-def sessions(lines: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
-    """Visits of each address: a hit more than ``pause`` seconds after the last one starts another.
+def visit_hits(lines: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
+    """Hits per address, second and page, with their number ``n``, their ``visit`` and the page before in it.
 
-    Hits of one address, second and page are counted first, so repeated lines
-    don't reach the ordering.  Hits without a readable time are left out.
+    A hit more than ``pause`` seconds after the address's last one starts another
+    visit.  Equal hits are counted first, so repeated lines don't reach the
+    ordering.  Hits without a readable time are left out.
     """
     hits = (valid_hits(lines).where(F.col("ts").isNotNull()).groupBy("remote_addr", "ts", "page")
             .agg(F.count(F.lit(1)).alias("n")).withColumn("at", seconds(F.col("ts"))))
     order = Window.partitionBy("remote_addr").orderBy("at", "page")
     starts = F.coalesce((F.col("at") - F.lag("at").over(order) > pause).cast("int"), F.lit(0))
-    numbered = hits.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(order))
+    before = F.when(F.col("starts") == 0, F.lag("page").over(order))
+    return hits.withColumn("starts", starts).select(
+        "remote_addr", "ts", "page", "n", F.sum("starts").over(order).alias("visit"), before.alias("came_from"))
+
+
+def sessions(lines: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
+    """Visits of each address, with length, entry page and exit page."""
     place = F.struct("ts", "page")
-    return numbered.groupBy("remote_addr", "visit").agg(
+    return visit_hits(lines, pause).groupBy("remote_addr", "visit").agg(
         F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.sum("n").alias("hits"),
         F.count_distinct("page").alias("pages"), F.min(place)["page"].alias("entry_page"),
         F.max(place)["page"].alias("exit_page")).drop("visit")

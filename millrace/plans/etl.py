@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.catalog import table
 from millrace.fs import exists, write_file
+from millrace.functions.regex import count_groups
 from millrace.functions.text import trim_control
 from millrace.operators import etl, players
 from millrace.operators.parsers import Parser, marked_values, parse_lines
@@ -139,6 +140,31 @@ def role_retention(spark, data_dir):
     return players.role_retention(etl.merge_daily(_records(spark, data_dir)))
 
 
+def cohort_revenue(spark, data_dir):
+    """What each day's new player roles have paid by every later day."""
+    return players.cohort_revenue(etl.merge_daily(_records(spark, data_dir)))
+
+
+# Example of changed rules: richer logins and chats, and a rule for a log that has none.
+PROPOSED_RULES = {
+    "game.login": r"^(\S+) (.{19}),(\d+),(\d+),(\w+),(\d+)(;)$",
+    "game.chat": r"^(\S+) (.{19})\t(\d+)\t(\w+)\t([^\t]*)(.*)$",
+    "game.debug": r"^(DEBUG) (.{19}) (.*)()$",
+}
+
+
+def etl_rule_preview(spark, data_dir, proposed=None):
+    """What changed rules would do to each log's records, before they go live.
+
+    ``proposed`` maps log names to patterns, or is the path of a properties file.
+    """
+    lines, rules = _inputs(spark, data_dir)
+    if isinstance(proposed, str):
+        return etl.rule_preview(lines, rules, etl.properties_rules(spark, proposed))
+    patterns = PROPOSED_RULES if proposed is None else proposed
+    return etl.rule_preview(lines, rules, [etl.Rule(name, p, count_groups(spark, p)) for name, p in patterns.items()])
+
+
 def server_revenue_daily(spark, data_dir):
     """Each game server's daily revenue per currency, every payment counted once."""
     return run_server_revenue(etl.merge_daily(_records(spark, data_dir)), run_dir(spark, "server-revenue"))

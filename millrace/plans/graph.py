@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import table
-from millrace.operators import graph
+from millrace.operators import graph, visitors
 from millrace.session import run_dir
 from millrace.sources.sinks import write_text
 from millrace.sources.text import scan_delimited, scan_lines
@@ -98,6 +98,46 @@ def pagerank_converged(spark, data_dir):
     return ranks.select("id", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
+def click_depth(spark, data_dir, starts=(1,)):
+    """How many clicks each page lies from the start pages."""
+    return graph.click_depths(_links(spark, data_dir), list(starts), run_dir(spark, "click-depth"))
+
+
+def run_visit_ranks(lines: DataFrame, out: str, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+    """Rank pages by the moves between them in visits of beacon lines.
+
+    Moves and their counts go to ``out/moves`` as ``from_page, to_page, n``.
+    Pages are numbered for the rank steps; without moves all rank the same.
+    """
+    spark = lines.sparkSession
+    visitors.visit_hits(lines).select("page", "came_from").groupBy("page", "came_from").agg(
+        F.count(F.lit(1)).alias("n")).write.parquet(f"{out}/views")
+    views = spark.read.parquet(f"{out}/views")
+    views.where("came_from <> page").select(F.col("came_from").alias("from_page"), F.col("page").alias("to_page"), "n").write.parquet(
+        f"{out}/moves")
+    # numbers are stored, because another run of the same plan could give others
+    views.select("page").distinct().withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{out}/pages")
+    pages, moves = spark.read.parquet(f"{out}/pages"), spark.read.parquet(f"{out}/moves")
+    number = lambda column, name: pages.select(F.col("page").alias(column), F.col("id").alias(name))
+    links = moves.join(number("from_page", "src"), "from_page").join(number("to_page", "dst"), "to_page").select("src", "dst", "n")
+    leaving = links.groupBy("src").agg(F.sum("n").alias("all"))
+    weights = links.join(leaving, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("weight"))
+    g = graph.RankGraph(links, damping, pages=pages, weights=weights)
+    try:
+        ranks = graph.normalise(graph.run_steps(spark, g, steps, f"{out}/steps"))
+        arrivals = links.groupBy(F.col("dst").alias("id")).agg(F.sum("n").alias("moves_in"))
+        return pages.join(ranks, "id").join(arrivals, "id", "left").select(
+            "page", F.coalesce("moves_in", F.lit(0)).alias("moves_in"), F.coalesce("rank", F.lit(1 / max(1, g.n))).alias("rank"))
+    finally:
+        g.release()
+
+
+def visit_page_ranks(spark, data_dir):
+    """Pages ranked by how visitors move between them."""
+    lines = table(spark, data_dir, "beacon_lines").select("file_path", "line")
+    return run_visit_ranks(lines, run_dir(spark, "visit-ranks"))
+
+
 def write_ranks(ranks: DataFrame, out: str) -> None:
     """Write ``id,rank`` text lines."""
     write_text(ranks, out, F.concat_ws(",", F.col("id").cast("string"), F.col("rank").cast("string")),

@@ -19,6 +19,11 @@ def approx_top_words(spark, data_dir):
     return text.frequent_words(table(spark, data_dir, "documents").select("text"), "text", 0.001)
 
 
+def document_keywords(spark, data_dir):
+    """The ten words that set each document apart from the others in its language."""
+    return text.keywords(table(spark, data_dir, "documents").select("doc_id", "lang", "text"), "lang")
+
+
 def run_word_count(spark, df, col: str, out: str) -> None:
     """Write ``word<TAB>n`` lines."""
     write_text(text.word_count(df, col), out, key_value_text(F.col("word"), F.col("n")), mode="overwrite")
