@@ -31,8 +31,7 @@ def parse_ledger(lines: DataFrame) -> DataFrame:
     n = F.size(f)
     q, p, ident = to_long(F.get(f, 1), "-?"), to_long(F.get(f, 2), "-?"), to_long(F.get(f, 0), "-?")
     amount = to_long(F.get(f, 1), "-?")
-    # a line whose quantity times price exceeds 64 bits cannot be counted
-    trade_ok = (ledger.isin(TRADE_LEDGERS) & (n == 4) & ident.isNotNull() & F.try_multiply(q, p).isNotNull()
+    trade_ok = (ledger.isin(TRADE_LEDGERS) & (n == 4) & ident.isNotNull() & q.isNotNull() & p.isNotNull()
                 & _real_date(F.get(f, 3)))
     cost_ok = (ledger == F.lit(COST_LEDGER)) & (n == 2) & _real_date(F.get(f, 0)) & amount.isNotNull()
     good = F.coalesce(trade_ok | cost_ok, F.lit(False))
@@ -59,6 +58,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def money(rows: DataFrame) -> Column:
+    """A good line's money; null, and so in no total, if quantity times price exceeds 64 bits."""
     return F.when(F.col("ledger") == F.lit(COST_LEDGER), F.col("amount")) \
             .otherwise(F.try_multiply("quantity", "price"))
 

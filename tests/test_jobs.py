@@ -175,10 +175,12 @@ def test_folders_of_two_sites_do_not_replace_each_other(spark, tmp_out):
     assert sorted(r.line for r in found) == ["siteA", "siteB"]
 
 
-def test_amounts_beyond_64_bits_are_set_apart(spark):
+def test_amounts_beyond_64_bits_are_good_lines_outside_the_totals(spark):
     lines = spark.createDataFrame([("biz/sell/a.csv", f"1,{2 ** 40},{2 ** 40},2025-01-02"), ("biz/sell/a.csv", "2,3,4,2025-01-02"),
                                    ("biz/purchase/a.csv", "2,1,5,2025-01-02")], "file_path string, line string")
-    assert ledger.bad_lines(lines).count() == 1
+    assert ledger.bad_lines(lines).count() == 0 and ledger.ledger_rows(lines).count() == 3
+    assert {(r.ledger, r.rows, r.total) for r in ledger.ledger_totals(ledger.ledger_rows(lines)).collect()} == {
+        ("sell", 2, 12), ("purchase", 1, 5)}
     assert [tuple(r) for r in ledger.monthly_profit(lines).collect()] == [("2025-01", 12, 5, 0, 7)]
 
 
