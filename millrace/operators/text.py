@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from millrace.functions.text import WORD_SEPARATORS
 from millrace.operators.frequent import exact_frequent
+from millrace.session import shuffle_partitions
 
 
 def tokens(df: DataFrame, col: str) -> DataFrame:
@@ -43,7 +44,10 @@ def keywords(documents: DataFrame, group: str, k: int = 10) -> DataFrame:
     Words that all documents of the group hold score nothing and are left out.
     """
     key = F.struct(group)  # a struct is never null, so documents without a group are one
-    words = documents.select("doc_id", key.alias("_group"), F.explode(F.split("text", WORD_SEPARATORS)).alias("word"))
+    # texts are shuffled before they are cut, because they are much smaller than rows of single words
+    texts = documents.select("doc_id", key.alias("_group"), "text").repartition(
+        shuffle_partitions(documents.sparkSession), "_group", "doc_id")
+    words = texts.select("doc_id", "_group", F.explode(F.split("text", WORD_SEPARATORS)).alias("word"))
     counts = words.where("word <> ''").groupBy("_group", "doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
     holding = counts.groupBy("_group", "word").agg(F.count(F.lit(1)).alias("docs"))
     spoken = documents.where(F.col("text").rlike("[^ \\t\\n\\r\\f]"))

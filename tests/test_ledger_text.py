@@ -1,5 +1,7 @@
 """Ledger parsing and profit, word counts."""
 
+import re
+
 from millrace.operators import ledger, text
 
 
@@ -36,3 +38,11 @@ def test_frequent_words_exact_counts(spark):
     docs = spark.createDataFrame([("x " * 40 + "y " * 20 + " ".join(f"w{i}" for i in range(300)),)], "text string")
     got = {r.word: r.n for r in text.frequent_words(docs, "text", 0.05).collect()}
     assert got == {"x": 40, "y": 20}
+
+
+def test_keywords_shuffle_texts_and_not_their_single_words(spark, capsys):
+    docs = spark.createDataFrame([(1, "en", "a b b"), (2, "en", "a c"), (3, None, "d")], "doc_id long, lang string, text string")
+    found = text.keywords(docs, "lang")
+    assert sorted((r.doc_id, r.word, r.n) for r in found.collect()) == [(1, "b", 2), (2, "c", 1)]
+    found.explain()
+    assert not re.search(r"Exchange hashpartitioning\(_group#\d+, doc_id#\d+L, word#", capsys.readouterr().out)
