@@ -1,6 +1,8 @@
 """Quality counts against a plain count, and decisions against held-out marks."""
 
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -73,3 +75,15 @@ def test_no_examples_and_no_documents(spark):
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     assert quality.fit_line_model(docs, labels) is None
     assert quality.judge(docs.limit(0), None).count() == 0
+
+
+def test_memory_is_bounded_for_large_batches():
+    # made-up texts, 7 MB in one batch
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{n % 97}" for n in range(at, at + 2500)) for at in range(750)]})
+    run = quality.keep_good(SimpleNamespace(schema=None, mapInArrow=lambda run, schema: run), None)
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in run(iter([batch]))) == 0
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
